@@ -73,21 +73,25 @@ def move_to_end(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.select(*rest, *[n for n in names if n in df.columns])
 
 
-def clean_flights(history: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+def clean_flights(
+    history: DataFrame, keys: Sequence[str] = KEYS, optional: Sequence[str] = ()
+) -> DataFrame:
     """The cleaned flights of a history table.
 
     Forbidden and identifier columns go first, then cancelled flights and the
     cancellation columns; a missing taxi-out becomes 0; route and total
     departure delay are added; last, rows missing any remaining model column
     are dropped.  Columns dropped earlier cost no rows.  Repeated rows stay
-    repeated.  Key columns are carried at the end and never filtered on.
+    repeated.  Key columns are carried at the end and never filtered on;
+    ``optional`` columns (such as a label of flights still to be scored) may
+    stay NULL.
     """
     df = drop_identifiers(drop_forbidden(history))
     df = keep_operated(df)
     df = impute_constant(df, "TaxiOut", 0)
     df = add_route_and_total_delay(df)
     df = move_to_end(df, list(keys))
-    required = [c for c in df.columns if c not in keys]
+    required = [c for c in df.columns if c not in keys and c not in optional]
     return complete_cases(df, required)
 
 

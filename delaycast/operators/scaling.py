@@ -81,7 +81,7 @@ class ScaleFactors:
         return spark.createDataFrame(rows, schema)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.table(spark).coalesce(1).write.mode("overwrite").parquet(path)
+        self.table(spark).coalesce(1).write.mode("errorifexists").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ScaleFactors":
