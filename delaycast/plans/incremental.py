@@ -1,0 +1,32 @@
+"""Batch-by-batch ingest of deliveries with a durable ledger.
+
+Deliveries are taken in arrival order, a few at a time; every batch is
+committed to an append-only state (see ``streaming.state``), so the job may
+stop anywhere and resume, and the final table equals a full ingest.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from delaycast.plans.ingest import read_deliveries
+from delaycast.plans.store import new_run_dir
+from delaycast.streaming.state import DeliveryState
+
+DELIVERIES_PER_BATCH = 4
+
+
+def ingest_incrementally(
+    spark: SparkSession, files: DataFrame, lines: DataFrame, state_root: str, batch_size: int = DELIVERIES_PER_BATCH
+) -> DeliveryState:
+    """Commit every delivery of ``files`` not yet in the state's ledger."""
+    state = DeliveryState(spark, state_root)
+    state.process(files, lines, batch_size)
+    return state
+
+
+def incremental_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight table after ingesting all deliveries batch by batch."""
+    d = read_deliveries(spark, data_dir)
+    root = new_run_dir(spark, data_dir, "incremental")
+    return ingest_incrementally(spark, d.files, d.lines, f"{root}/state").flights()

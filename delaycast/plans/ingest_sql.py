@@ -153,3 +153,18 @@ SELECT p.source_file, p.line_no, p.delivery_id,
     (SELECT index FROM idx WHERE column_name = 'Route' AND value = p.Origin || p.Dest),
     (SELECT spare FROM spares WHERE column_name = 'Route')) END AS Route_index
 FROM parsed p"""
+
+STREAMING_CLEANING_COUNTS_SQL = f"""WITH {SOURCES_CTE},
+parsed AS ({_ROWS.format(extra="", cond="chosen")}),
+operated AS (SELECT * FROM parsed WHERE Cancelled = 0),
+complete AS (
+  SELECT * FROM operated
+  WHERE Month IS NOT NULL AND DayofMonth IS NOT NULL AND DayOfWeek IS NOT NULL
+    AND DepTime IS NOT NULL AND CRSDepTime IS NOT NULL AND CRSArrTime IS NOT NULL
+    AND UniqueCarrier IS NOT NULL AND CRSElapsedTime IS NOT NULL AND DepDelay IS NOT NULL
+    AND Origin IS NOT NULL AND Dest IS NOT NULL AND Distance IS NOT NULL
+)
+SELECT 'parsed' AS stage, count(*) AS flights FROM parsed
+UNION ALL SELECT 'operated', count(*) FROM operated
+UNION ALL SELECT 'complete', count(*) FROM complete
+UNION ALL SELECT 'labelled', count(*) FROM complete WHERE ArrDelay IS NOT NULL"""

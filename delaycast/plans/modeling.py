@@ -507,19 +507,21 @@ def scorable(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cleaned.where(in_range), cleaned.where(~in_range)
 
 
-def score(models: SavedModels, flights: DataFrame, model_name: str) -> DataFrame:
-    """Predictions of one saved model: keys, label and prediction."""
+def score(
+    models: SavedModels, flights: DataFrame, model_name: str, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Predictions of one saved model: keys, label, prediction, carried columns."""
     df = flights.withColumn("DepTimePeriod", encoding.departure_period("CRSDepTime")).withColumn(
         "features_scaled", models.factors.scale_columns(FEATURES)
     )
     if model_name == "lr":
         pred = models.lr.predict(scaled_entries())
-        return df.select(*DELIVERY_KEYS, LABEL, pred.alias("prediction"))
+        return df.select(*DELIVERY_KEYS, LABEL, pred.alias("prediction"), *carry)
     if model_name == "lr_pca":
         scores = models.pca.scores(scaled_entries())
-        return df.select(*DELIVERY_KEYS, LABEL, models.lr_pca.predict(scores).alias("prediction"))
+        return df.select(*DELIVERY_KEYS, LABEL, models.lr_pca.predict(scores).alias("prediction"), *carry)
     out = tree.predict(models.dt, df, "features_scaled")
-    return out.select(*DELIVERY_KEYS, LABEL, "prediction")
+    return out.select(*DELIVERY_KEYS, LABEL, "prediction", *carry)
 
 
 def check_model_name(model_name: str) -> None:

@@ -1,0 +1,229 @@
+"""Append-only state of an incremental delivery ingest.
+
+Folders below the state root (all parquet, appended, never rewritten):
+
+``rows``        accepted flight rows of every processed source
+``quarantine``  lines set aside, with reasons
+``sources``     one row per processed CSV source: identity, base name,
+                precedence, header check and stage counts
+``predictions`` (optional) scored rows
+``deliveries``  the commit ledger: one row per processed delivery
+
+Each batch writes under a fresh attempt id and appends its ledger rows
+last; readers only see attempts named in the ledger.  A stop at any point
+therefore loses nothing and duplicates nothing: an unfinished attempt is
+invisible and its deliveries are processed again.  Which source counts for
+a base name is decided when reading, over all committed sources, so the
+result does not depend on batch sizes or arrival order.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from delaycast.layout import LABEL, LAYOUT_NAMES
+from delaycast.sources import delivered
+
+# Columns that must be present for a parsed flight to count as complete
+# (the label may still be missing).
+COMPLETE_COLUMNS = [
+    "Month",
+    "DayofMonth",
+    "DayOfWeek",
+    "DepTime",
+    "CRSDepTime",
+    "CRSArrTime",
+    "UniqueCarrier",
+    "CRSElapsedTime",
+    "DepDelay",
+    "Origin",
+    "Dest",
+    "Distance",
+]
+
+MANIFEST_SCHEMA = "delivery_id bigint, path string, form string, delivered_at timestamp, size_bytes bigint"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+@dataclass
+class DeliveryState:
+    spark: SparkSession
+    root: str
+
+    def path(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
+
+    def _read(self, name: str, schema: str | None = None) -> DataFrame | None:
+        p = self.path(name)
+        if not _exists(self.spark, p):
+            return None
+        return self.spark.read.parquet(p)
+
+    def committed(self) -> DataFrame:
+        """``(delivery_id, attempt)`` of every committed delivery."""
+        led = self._read("deliveries")
+        if led is None:
+            return self.spark.createDataFrame([], "delivery_id bigint, attempt string")
+        return led.select("delivery_id", "attempt")
+
+    def _visible(self, name: str) -> DataFrame | None:
+        df = self._read(name)
+        if df is None:
+            return None
+        attempts = self.committed().select("attempt").distinct()
+        return df.join(F.broadcast(attempts), "attempt", "left_semi")
+
+    def chosen_sources(self) -> DataFrame | None:
+        """Committed sources with the choice made over all of them."""
+        src = self._visible("sources")
+        if src is None:
+            return None
+        return delivered.choose_sources(src).where(F.col("chosen"))
+
+    def _of_chosen(self, name: str) -> DataFrame | None:
+        df = self._visible(name)
+        chosen = self.chosen_sources()
+        if df is None or chosen is None:
+            return None
+        keys = chosen.select("delivery_id", "member_key")
+        # One row per source: bounded by the number of delivered files.
+        return df.join(F.broadcast(keys), ["delivery_id", "member_key"], "left_semi")
+
+    def flights(self) -> DataFrame:
+        """The current flight table: rows of the chosen source per name."""
+        rows = self._of_chosen("rows")
+        if rows is None:
+            return self.spark.createDataFrame([], _flight_schema())
+        return rows.select(*delivered.FLIGHT_COLUMNS)
+
+    def quarantine(self) -> DataFrame:
+        q = self._of_chosen("quarantine")
+        if q is None:
+            return self.spark.createDataFrame(
+                [], "delivery_id bigint, member string, source_file string, line_no int, line string, reason string"
+            )
+        return q.select("delivery_id", "member", "source_file", "line_no", "line", "reason")
+
+    def predictions(self) -> DataFrame:
+        p = self._of_chosen("predictions")
+        if p is None:
+            return self.spark.createDataFrame(
+                [], "source_file string, line_no int, delivery_id bigint, ArrDelay int, prediction double"
+            )
+        return p.select("source_file", "line_no", "delivery_id", LABEL, "prediction")
+
+    def stage_counts(self) -> DataFrame:
+        """Parsed, operated, complete and labelled rows of chosen sources."""
+        chosen = self.chosen_sources()
+        stages = ["parsed", "operated", "complete", "labelled"]
+        if chosen is None:
+            rows = [(s, 0) for s in stages]
+            return self.spark.createDataFrame(rows, "stage string, flights bigint")
+        totals = chosen.agg(*[F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in stages])
+        entries = ", ".join(f"'{s}', {s}" for s in stages)
+        return totals.selectExpr(f"stack(4, {entries}) as (stage, flights)").select(
+            "stage", F.col("flights").cast("bigint")
+        )
+
+    def process(
+        self,
+        manifest: DataFrame,
+        lines: DataFrame,
+        batch_size: int | None = None,
+        scorer: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> int:
+        """Ingest the not yet committed deliveries of ``manifest``.
+
+        Deliveries are taken in ``delivered_at`` order, ``batch_size`` at a
+        time (all at once when None); each chunk is one committed attempt.
+        Returns the number of deliveries committed.
+        """
+        fresh = manifest.join(self.committed().select("delivery_id"), "delivery_id", "left_anti")
+        # Delivery ids of this batch only: bounded by the batch handed in.
+        order = [
+            (r["delivery_id"], r["delivered_at"])
+            for r in fresh.select("delivery_id", "delivered_at").orderBy("delivered_at", "delivery_id").collect()
+        ]
+        ids = [i for i, _ in order]
+        step = batch_size or max(1, len(ids))
+        for start in range(0, len(ids), step):
+            chunk = ids[start : start + step]
+            self._commit_chunk(fresh.where(F.col("delivery_id").isin(chunk)), lines, chunk, scorer)
+        return len(ids)
+
+    def _commit_chunk(
+        self,
+        files: DataFrame,
+        lines: DataFrame,
+        chunk: list[int],
+        scorer: Callable[[DataFrame], DataFrame] | None,
+    ) -> None:
+        attempt = f"{uuid.uuid4().hex}"
+        chunk_lines = lines.where(F.col("delivery_id").isin(chunk))
+        sources = delivered.with_headers(delivered.csv_sources(files, chunk_lines), chunk_lines)
+        sources = sources.checkpoint(eager=True)
+        classified = delivered.classify_lines(chunk_lines, sources.withColumn("chosen", F.lit(True)))
+        rows = delivered.flight_rows(classified, ("member_key",)).withColumn("attempt", F.lit(attempt))
+        rows = _write(rows, self.path("rows"), attempt)
+        counts = rows.groupBy("delivery_id", "member_key").agg(
+            F.count(F.lit(1)).alias("parsed"),
+            F.count_if(F.coalesce(F.col("Cancelled") == 0, F.lit(False))).alias("operated"),
+            F.count_if(_complete()).alias("complete"),
+            F.count_if(_complete() & F.col(LABEL).isNotNull()).alias("labelled"),
+        )
+        ledger = (
+            sources.join(counts, ["delivery_id", "member_key"], "left")
+            .fillna(0, subset=["parsed", "operated", "complete", "labelled"])
+            .select(
+                "delivery_id", "member", "member_key", "base_name", "form", "delivered_at",
+                "form_rank", "header_ok", "parsed", "operated", "complete", "labelled",
+                F.lit(attempt).alias("attempt"),
+            )
+        )
+        _write(
+            delivered.quarantined_lines(classified)
+            .withColumn("member_key", F.coalesce(F.col("member"), F.lit("\u0000")))
+            .withColumn("attempt", F.lit(attempt)),
+            self.path("quarantine"),
+            attempt,
+        )
+        if scorer is not None:
+            scored = scorer(rows.select(*delivered.FLIGHT_COLUMNS, "member_key"))
+            _write(scored.withColumn("attempt", F.lit(attempt)), self.path("predictions"), attempt)
+        _write(ledger, self.path("sources"), attempt)
+        commit = files.select("delivery_id", F.lit(attempt).alias("attempt"))
+        commit.coalesce(1).write.mode("append").parquet(self.path("deliveries"))
+
+
+def _complete():
+    cond = F.coalesce(F.col("Cancelled") == 0, F.lit(False))
+    for c in COMPLETE_COLUMNS:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
+def _write(df: DataFrame, path: str, attempt: str) -> DataFrame:
+    """Append one attempt's rows and return exactly those rows read back."""
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).where(F.col("attempt") == attempt)
+
+
+def _flight_schema() -> str:
+    from delaycast.layout import LAYOUT
+
+    cols = [f"{n} {'int' if k == 'int' else 'string'}" for n, k in LAYOUT]
+    return ", ".join(cols + ["source_file string", "line_no int", "delivery_id bigint"])
+
+
+__all__ = ["DeliveryState", "MANIFEST_SCHEMA", "LAYOUT_NAMES"]

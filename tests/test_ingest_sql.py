@@ -28,3 +28,9 @@ def test_matches_sql(spark, mid_dir, job, query):
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, job, query):
     assert_same_rows(job(spark, odd_dir), odd_dir, query)
+
+
+def test_streaming_counts_sql(spark, mid_dir):
+    from delaycast.streaming.jobs import streaming_cleaning_counts
+
+    assert_same_rows(streaming_cleaning_counts(spark, mid_dir), mid_dir, sql.STREAMING_CLEANING_COUNTS_SQL)
