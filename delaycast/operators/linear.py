@@ -28,69 +28,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-@dataclass
-class Moments:
-    """Count, means and population covariance of ``[x_1..x_d, y]``."""
-
-    n: float
-    mean: np.ndarray
-    cov: np.ndarray
-
-    @property
-    def d(self) -> int:
-        return len(self.mean) - 1
-
-    def combine(self, other: "Moments") -> "Moments":
-        """Moments of the union of two disjoint row sets."""
-        if self.n == 0:
-            return other
-        if other.n == 0:
-            return self
-        n = self.n + other.n
-        delta = other.mean - self.mean
-        mean = self.mean + delta * (other.n / n)
-        cov = (self.n * self.cov + other.n * other.cov) / n + np.outer(delta, delta) * (
-            self.n * other.n / (n * n)
-        )
-        return Moments(n, mean, cov)
-
-    @staticmethod
-    def empty(d: int) -> "Moments":
-        return Moments(0.0, np.zeros(d + 1), np.zeros((d + 1, d + 1)))
+from delaycast.operators import stats
+from delaycast.operators.stats import Moments
 
 
 def grouped_moments(
     df: DataFrame, features: Sequence[Column], label: Column, group: Column | None = None
 ) -> dict[object, Moments]:
-    """Moments of features and label per group value, from one aggregate.
+    """Moments of ``[features..., label]`` per group value, from one pass.
 
-    Rows with a NULL feature or label are left out.  Covariances use Spark's
-    numerically stable streaming updates, merged across partitions.
+    Rows with a NULL or NaN feature or label are left out.
     """
-    cols = [c.cast("double") for c in features] + [label.cast("double")]
-    names = [f"v{i}" for i in range(len(cols))]
-    base = df.select(
-        *([group.alias("g")] if group is not None else [F.lit(0).alias("g")]),
-        *[c.alias(n) for c, n in zip(cols, names)],
-    )
-    cond = F.lit(True)
-    for n in names:
-        cond = cond & F.col(n).isNotNull() & ~F.isnan(F.col(n))
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(n).alias(f"m{i}") for i, n in enumerate(names)]
-    for i in range(len(names)):
-        for j in range(i, len(names)):
-            aggs.append(F.covar_pop(names[i], names[j]).alias(f"c{i}_{j}"))
-    rows = base.where(cond).groupBy("g").agg(*aggs).collect()
-    out: dict[object, Moments] = {}
-    k = len(names)
-    for r in rows:
-        cov = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                cov[i, j] = cov[j, i] = r[f"c{i}_{j}"]
-        out[r["g"]] = Moments(float(r["n"]), np.array([r[f"m{i}"] for i in range(k)], float), cov)
-    return out
+    return stats.grouped_moments(df, list(features) + [label], group)
 
 
 def _soft(z: float, t: float) -> float:
@@ -244,14 +193,14 @@ def cross_validate(
     """
     folds = sorted(fold_moments)
     d = len(terms)
-    total = Moments.empty(d)
+    total = Moments.empty(d + 1)
     for f in folds:
         total = total.combine(fold_moments[f])
     scores: list[float | None] = []
     for reg, alpha in candidates:
         values = []
         for f in folds:
-            train = Moments.empty(d)
+            train = Moments.empty(d + 1)
             for g in folds:
                 if g != f:
                     train = train.combine(fold_moments[g])

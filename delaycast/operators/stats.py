@@ -7,40 +7,120 @@ results come back as DataFrames, never as driver-side matrices.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Rows read to pick the shift of each column before the moment pass.
+PILOT_ROWS = 10_000
+
+
+@dataclass
+class Moments:
+    """Count, means and population covariance of a set of columns."""
+
+    n: float
+    mean: np.ndarray
+    cov: np.ndarray
+
+    @property
+    def d(self) -> int:
+        return len(self.mean) - 1
+
+    def combine(self, other: "Moments") -> "Moments":
+        """Moments of the union of two disjoint row sets."""
+        if self.n == 0:
+            return other
+        if other.n == 0:
+            return self
+        n = self.n + other.n
+        delta = other.mean - self.mean
+        mean = self.mean + delta * (other.n / n)
+        cov = (self.n * self.cov + other.n * other.cov) / n + np.outer(delta, delta) * (
+            self.n * other.n / (n * n)
+        )
+        return Moments(n, mean, cov)
+
+    @staticmethod
+    def empty(k: int) -> "Moments":
+        return Moments(0.0, np.zeros(k), np.zeros((k, k)))
+
+
+def complete_rows(df: DataFrame, exprs: Sequence[Column], group: Column | None = None) -> DataFrame:
+    """``g`` plus ``v0..`` (doubles), keeping rows with no NULL or NaN value."""
+    base = df.select(
+        (group if group is not None else F.lit(0)).alias("g"),
+        *[e.cast("double").alias(f"v{i}") for i, e in enumerate(exprs)],
+    )
+    cond = F.lit(True)
+    for i in range(len(exprs)):
+        cond = cond & F.col(f"v{i}").isNotNull() & ~F.isnan(F.col(f"v{i}"))
+    return base.where(cond)
+
+
+def grouped_moments(
+    df: DataFrame, exprs: Sequence[Column], group: Column | None = None
+) -> dict[object, Moments]:
+    """Count, means and population covariance per group, in one pass.
+
+    Each column is shifted by a value taken from the data (the approximate
+    median of a small leading sample), then plain sums of the shifted values
+    and their pairwise products are aggregated -- one buffer slot per sum,
+    partial aggregation before the shuffle.  Shifting by a central value
+    keeps the sums well conditioned; a constant column gives exactly zero
+    variance.  Only (k+1)(k+2)/2 numbers per group reach the driver.
+    """
+    k = len(exprs)
+    rows = complete_rows(df, exprs, group)
+    pilot = rows.limit(PILOT_ROWS).agg(
+        *[F.percentile_approx(f"v{i}", 0.5, 100).alias(f"k{i}") for i in range(k)]
+    ).first()
+    shift = [float(pilot[f"k{i}"]) if pilot and pilot[f"k{i}"] is not None else 0.0 for i in range(k)]
+    z = [F.col(f"v{i}") - F.lit(shift[i]) for i in range(k)]
+    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(z[i]).alias(f"s{i}") for i in range(k)]
+    for i in range(k):
+        for j in range(i, k):
+            aggs.append(F.sum(z[i] * z[j]).alias(f"p{i}_{j}"))
+    out: dict[object, Moments] = {}
+    result = rows.groupBy("g").agg(*aggs) if group is not None else rows.agg(F.lit(0).alias("g"), *aggs)
+    for r in result.collect():
+        n = float(r["n"])
+        if n == 0:
+            continue
+        centre = np.array([r[f"s{i}"] / n for i in range(k)])
+        cov = np.zeros((k, k))
+        for i in range(k):
+            for j in range(i, k):
+                cov[i, j] = cov[j, i] = r[f"p{i}_{j}"] / n - centre[i] * centre[j]
+        for i in range(k):
+            cov[i, i] = max(cov[i, i], 0.0)
+        out[r["g"]] = Moments(n, centre + np.array(shift), cov)
+    return out
+
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, long form.
 
     ``(col_a, col_b, corr)`` with ``len(columns)**2`` rows.  The diagonal is
-    1.0 and a pair with a constant column (or fewer than two rows) is NULL.
-    One scan computes every covariance with numerically stable updates.
+    1.0; a pair with a constant column, or any pair over fewer than two
+    rows, is NULL.  Rows with a NULL or NaN in any listed column are left
+    out.  One pass of shifted sums (see ``grouped_moments``); only the d x d
+    matrix reaches the driver.
     """
     cols = list(columns)
-    x = {c: F.col(c).cast("double") for c in cols}
-    aggs = [F.stddev_pop(x[c]).alias(f"s{i}") for i, c in enumerate(cols)]
-    for i in range(len(cols)):
-        for j in range(i + 1, len(cols)):
-            aggs.append(F.covar_pop(x[cols[i]], x[cols[j]]).alias(f"c{i}_{j}"))
-    wide = df.agg(*aggs)
-    entries = []
+    m = grouped_moments(df, [F.col(c) for c in cols]).get(0)
+    rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            if i == j:
-                value = f"CASE WHEN s{i} > 0 THEN 1.0D END"
-            else:
-                lo, hi = min(i, j), max(i, j)
-                value = (
-                    f"CASE WHEN s{i} > 0 AND s{j} > 0 THEN "
-                    f"greatest(-1.0D, least(1.0D, c{lo}_{hi} / (s{i} * s{j}))) END"
+            v = None
+            if m is not None and m.n >= 2 and m.cov[i, i] > 0 and m.cov[j, j] > 0:
+                v = 1.0 if i == j else float(
+                    max(-1.0, min(1.0, m.cov[i, j] / np.sqrt(m.cov[i, i] * m.cov[j, j])))
                 )
-            entries.append(f"'{a}', '{b}', {value}")
-    return wide.selectExpr(
-        f"stack({len(entries)}, {', '.join(entries)}) as (col_a, col_b, corr)"
-    ).select("col_a", "col_b", F.col("corr").cast("double"))
+            rows.append((a, b, v))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
 def regression_quality(

@@ -254,7 +254,7 @@ def embedding_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_fit(df: DataFrame, entries: list[Column], terms: list[str], reg: float, alpha: float) -> linear.LinearModel:
     m = linear.grouped_moments(df, entries, F.col(LABEL))
-    moments = m.get(0, linear.Moments.empty(len(entries)))
+    moments = m.get(0, linear.Moments.empty(len(entries) + 1))
     return linear.LinearModel.fit(moments, terms, reg, alpha)
 
 
@@ -285,8 +285,8 @@ def linear_search(df: DataFrame, entries: list[Column], terms: list[str]) -> lin
     part = F.when(F.col("is_test"), F.lit(-1)).otherwise(F.col("fold"))
     moments = linear.grouped_moments(df, entries, F.col(LABEL), part)
     d = len(entries)
-    folds = {f: moments.get(f, linear.Moments.empty(d)) for f in range(NUM_FOLDS)}
-    return linear.cross_validate(folds, terms, LINEAR_GRID, moments.get(-1, linear.Moments.empty(d)))
+    folds = {f: moments.get(f, linear.Moments.empty(d + 1)) for f in range(NUM_FOLDS)}
+    return linear.cross_validate(folds, terms, LINEAR_GRID, moments.get(-1, linear.Moments.empty(d + 1)))
 
 
 @dataclass
