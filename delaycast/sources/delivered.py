@@ -130,13 +130,12 @@ def source_table(files: DataFrame, lines: DataFrame) -> DataFrame:
     return with_headers(choose_sources(csv_sources(files, lines)), lines).checkpoint(eager=True)
 
 
-def parse_fields(text: Column) -> dict[str, Column]:
-    """Split a line (carriage return already removed) into checked fields.
+def parse_fields(fields: Column) -> dict[str, Column]:
+    """Check and type the comma-separated fields of a line.
 
     Returns expressions for ``n_fields``, ``valid`` (the line rule) and one
     typed value per layout column.
     """
-    fields = F.split(text, ",", -1)
     n = F.size(fields)
     get = {name: F.try_element_at(fields, F.lit(i + 1)) for i, name in enumerate(LAYOUT_NAMES)}
     ints_ok = F.lit(True)
@@ -148,6 +147,20 @@ def parse_fields(text: Column) -> dict[str, Column]:
     return out
 
 
+def split_once(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``text`` (one trailing carriage return removed) and ``fields``.
+
+    The split runs inside a one-row generator, so ``fields`` is a column of
+    its own: filters and projections that test or type individual fields
+    read it instead of re-splitting the line for every reference (a filter
+    would otherwise be pushed below the projection with the split inlined
+    into each of its ~100 references).
+    """
+    text = strip_one_cr(F.col(line))
+    parts = F.struct(text.alias("text"), F.split(text, ",", -1).alias("fields"))
+    return df.select("*", F.inline(F.array(parts)))
+
+
 def classify_lines(lines: DataFrame, sources: DataFrame) -> DataFrame:
     """Join every line to its source and evaluate the header and line rules.
 
@@ -160,9 +173,8 @@ def classify_lines(lines: DataFrame, sources: DataFrame) -> DataFrame:
         "delivery_id", "member_key", "base_name", "form", "chosen", "header_ok"
     )
     keyed = lines.withColumn("member_key", _member_key(F.col("member")))
-    joined = lookup_join(keyed, src, ["delivery_id", "member_key"], "inner")
-    text = strip_one_cr(F.col("line"))
-    parsed = parse_fields(F.col("text"))
+    joined = split_once(lookup_join(keyed, src, ["delivery_id", "member_key"], "inner"))
+    parsed = parse_fields(F.col("fields"))
     is_data = (F.col("line_no") >= 2) & (F.col("text") != "")
     reason = (
         F.when((F.col("line_no") == 1) & ~F.col("header_ok"), F.lit("header"))
@@ -170,8 +182,7 @@ def classify_lines(lines: DataFrame, sources: DataFrame) -> DataFrame:
         .when(F.col("header_ok") & F.col("is_data") & ~F.col("valid"), F.lit("bad_number"))
     )
     return (
-        joined.withColumn("text", text)
-        .withColumns({"is_data": is_data, "n_fields": parsed["n_fields"], "valid": parsed["valid"]})
+        joined.withColumns({"is_data": is_data, "n_fields": parsed["n_fields"], "valid": parsed["valid"]})
         .withColumn("reason", reason)
         .withColumns({name: parsed[name] for name in LAYOUT_NAMES})
     )
