@@ -105,7 +105,7 @@ def stage_counts(history: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Rows before cleaning, after the cancellation filter and after the
     completeness filter, from one scan: ``(stage, flights)``."""
     operated = F.coalesce(F.col("Cancelled") == 0, F.lit(False))
-    complete = F.coalesce(_complete_condition(history, keys), F.lit(False))
+    complete = F.coalesce(complete_condition(history, keys), F.lit(False))
     wide = history.agg(
         F.count(F.lit(1)).alias("input"),
         F.count_if(operated).alias("operated"),
@@ -116,7 +116,7 @@ def stage_counts(history: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     )
 
 
-def _complete_condition(history: DataFrame, keys: Sequence[str]):
+def complete_condition(history: DataFrame, keys: Sequence[str] = KEYS):
     """The row condition of ``clean_flights`` as one boolean expression."""
     dropped = set(FORBIDDEN_COLUMNS) | set(IDENTIFIER_COLUMNS) | set(CANCELLATION_COLUMNS)
     cond = F.col("Cancelled") == 0

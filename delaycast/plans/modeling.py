@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from delaycast.layout import (
     CATEGORY_COLUMNS,
+    DISTANCE_BUCKETS,
     FEATURES,
     KEYS,
     LABEL,
@@ -29,6 +30,7 @@ from delaycast.layout import (
     LINEAR_REG_PARAMS,
     NUM_FOLDS,
     PCA_COMPONENTS,
+    QUANTILE_RELATIVE_ERROR,
     TEST_FRACTION,
     TREE_MAX_BINS,
     TREE_MAX_DEPTHS,
@@ -94,15 +96,62 @@ def encode(cleaned: DataFrame, index: encoding.FrequencyIndex, cuts: list[float]
     return coded.select(*NUMERIC_COLUMNS)
 
 
-def encoded_flights(history: DataFrame) -> DataFrame:
-    """Fit the category indexes and distance deciles on the cleaned history
-    and encode it."""
+def encoded_flights(history: DataFrame, cuts: list[float] | None = None) -> DataFrame:
+    """Fit the category indexes (and, unless given, the distance deciles)
+    on the cleaned history and encode it."""
     cleaned = cleaning.clean_flights(history)
     index = encoding.FrequencyIndex(encoding.fit_frequency_index(cleaned, CATEGORY_COLUMNS))
-    cuts = encoding.quantile_cuts(cleaned, "Distance")
+    if cuts is None:
+        cuts = encoding.quantile_cuts(cleaned, "Distance")
     return encode(cleaned, index, cuts)
 
 
+@dataclass
+class HistoryStatistics:
+    """Everything ``prepare`` fits by global aggregation, from one scan."""
+
+    counts: list[tuple[str, int]]
+    cuts: list[float]
+    factors: ScaleFactors
+
+
+def history_statistics(history: DataFrame) -> HistoryStatistics:
+    """Stage counts, distance cut points and feature scale factors.
+
+    All are global aggregates over one scan of the history: the counts over
+    every row, the others over cleaned rows only (conditional aggregates,
+    NULL elsewhere).  Partial aggregation keeps the shuffle to one row per
+    task.
+    """
+    cleaned_cond = F.coalesce(cleaning.complete_condition(history), F.lit(False))
+    operated = F.coalesce(F.col("Cancelled") == 0, F.lit(False))
+    featured = {
+        "DepTime": F.col("DepTime"),
+        "CRSDepTime": F.col("CRSDepTime"),
+        "CRSArrTime": F.col("CRSArrTime"),
+        "TotalDepDelay": fn.total_departure_delay(),
+        "DepTimePeriod": encoding.departure_period("CRSDepTime"),
+    }
+    probs = [j / DISTANCE_BUCKETS for j in range(1, DISTANCE_BUCKETS)]
+    accuracy = int(round(1 / QUANTILE_RELATIVE_ERROR))
+    aggs = [
+        F.count(F.lit(1)).alias("input"),
+        F.count_if(operated).alias("operated"),
+        F.count_if(cleaned_cond).alias("complete"),
+        F.percentile_approx(F.when(cleaned_cond, F.col("Distance").cast("double")), probs, accuracy).alias("cuts"),
+    ]
+    for i, name in enumerate(FEATURES):
+        x = F.when(cleaned_cond, featured[name].cast("double"))
+        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}")]
+    row = history.agg(*aggs).first()
+    counts = [(stage, int(row[stage])) for stage in ("input", "operated", "complete")]
+    cuts = sorted(set(float(v) for v in row["cuts"])) if row["cuts"] else []
+    factors = ScaleFactors(
+        list(FEATURES), [row[f"m{i}"] for i in range(len(FEATURES))], [row[f"s{i}"] for i in range(len(FEATURES))]
+    )
+    return HistoryStatistics(counts, cuts, factors)
+
+
 def scaled_features(factors: ScaleFactors) -> dict[str, Column]:
     return {"features": assemble(FEATURES), "features_scaled": factors.scale_columns(FEATURES)}
 
@@ -127,15 +176,16 @@ def prepare(
     the cleaned rows, fits and saves the scaler (or, with ``reuse``, loads
     the newest saved one) and writes the prepared table.
     """
-    counts = write_table(cleaning.stage_counts(history), f"{out_dir}/counts")
-    encoded = encoded_flights(history)
+    fitted = history_statistics(history)
+    counts = write_table(spark.createDataFrame(fitted.counts, "stage string, flights bigint"), f"{out_dir}/counts")
+    encoded = encoded_flights(history, fitted.cuts)
     if reuse:
         path = store.latest("scaler")
         if path is None:
             raise FileNotFoundError("no saved scaler to reuse")
         factors = ScaleFactors.load(spark, path)
     else:
-        factors = ScaleFactors.fit(with_calendar(cleaning.clean_flights(history)), FEATURES)
+        factors = fitted.factors
         store.save("scaler", lambda p: factors.save(spark, p))
     table = write_table(encoded.withColumns(scaled_features(factors)), f"{out_dir}/prepared")
     return Prepared(table, factors, counts)
