@@ -36,8 +36,6 @@ def regressor(label: str, max_depth: int, max_bins: int, seed: int = 0) -> Decis
         minInstancesPerNode=1,
         impurity="variance",
         seed=seed,
-        cacheNodeIds=True,
-        maxMemoryInMB=512,
     )
 
 

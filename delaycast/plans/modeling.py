@@ -400,6 +400,18 @@ def holdout_error_by_departure_period(spark: SparkSession, data_dir: str) -> Dat
     return stats.regression_quality(test, LABEL, "prediction", group_by=["DepTimePeriod"])
 
 
+def holdout_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-row R2 and RMSE of the tuned linear model per flight month.
+
+    A month whose error stands out points at seasonal effects the five
+    features do not carry, or at drift between history and new data.
+    """
+    prepared = with_split(prepared_flights(spark, data_dir))
+    search = linear_search(prepared, scaled_entries(), FEATURES)
+    test = prepared.where(F.col("is_test")).withColumn("prediction", search.model.predict(scaled_entries()))
+    return stats.regression_quality(test, LABEL, "prediction", group_by=["Month"])
+
+
 def _pca_scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ArtifactStore]:
     prepared = prepared_flights(spark, data_dir)
     store = _store(spark, data_dir)
