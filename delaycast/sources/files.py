@@ -148,4 +148,6 @@ def flight_file_rows(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     lines = text_lines(spark, manifest).unionByName(zip_lines(spark, manifest))
     sources = delivered.source_table(manifest, lines)
     rows = delivered.flight_rows(delivered.classify_lines(lines, sources), ("form", "member"))
-    return rows.join(F.broadcast(manifest.select("delivery_id", "path")), "delivery_id")
+    from delaycast.operators.joins import lookup_join
+
+    return lookup_join(rows, manifest.select("delivery_id", "path"), "delivery_id", "inner")

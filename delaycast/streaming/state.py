@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.layout import LABEL, LAYOUT_NAMES
+from delaycast.operators.joins import lookup_join
 from delaycast.sources import delivered
 
 # Columns that must be present for a parsed flight to count as complete
@@ -82,7 +83,7 @@ class DeliveryState:
         if df is None:
             return None
         attempts = self.committed().select("attempt").distinct()
-        return df.join(F.broadcast(attempts), "attempt", "left_semi")
+        return lookup_join(df, attempts, "attempt", "left_semi")
 
     def chosen_sources(self) -> DataFrame | None:
         """Committed sources with the choice made over all of them."""
@@ -97,8 +98,7 @@ class DeliveryState:
         if df is None or chosen is None:
             return None
         keys = chosen.select("delivery_id", "member_key")
-        # One row per source: bounded by the number of delivered files.
-        return df.join(F.broadcast(keys), ["delivery_id", "member_key"], "left_semi")
+        return lookup_join(df, keys, ["delivery_id", "member_key"], "left_semi")
 
     def flights(self) -> DataFrame:
         """The current flight table: rows of the chosen source per name."""
