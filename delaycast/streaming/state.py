@@ -173,7 +173,7 @@ class DeliveryState:
         chunk_lines = lines.where(F.col("delivery_id").isin(chunk))
         sources = delivered.with_headers(delivered.csv_sources(files, chunk_lines), chunk_lines)
         sources = sources.checkpoint(eager=True)
-        classified = delivered.classify_lines(chunk_lines, sources.withColumn("chosen", F.lit(True)))
+        classified = delivered.classify_lines(chunk_lines, sources.withColumn("chosen", F.lit(True))).persist()
         rows = delivered.flight_rows(classified, ("member_key",)).withColumn("attempt", F.lit(attempt))
         rows = _write(rows, self.path("rows"), attempt)
         counts = rows.groupBy("delivery_id", "member_key").agg(
@@ -202,6 +202,7 @@ class DeliveryState:
             scored = scorer(rows.select(*delivered.FLIGHT_COLUMNS, "member_key"))
             _write(scored.withColumn("attempt", F.lit(attempt)), self.path("predictions"), attempt)
         _write(ledger, self.path("sources"), attempt)
+        classified.unpersist()
         commit = files.select("delivery_id", F.lit(attempt).alias("attempt"))
         commit.coalesce(1).write.mode("append").parquet(self.path("deliveries"))
 
