@@ -1,7 +1,7 @@
 """The airline on-time layout and the fixed settings of the delay workflow.
 
-Values here must match the published 29-column on-time layout and the
-settings of the original delay study, so they are stated plainly.
+The column list follows the public 29-column airline on-time layout; the
+bucket edges, grids and split sizes are the workflow's fixed settings.
 """
 
 from __future__ import annotations

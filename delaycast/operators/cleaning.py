@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from delaycast.functions import route_key, total_departure_delay
 from delaycast.layout import (
@@ -174,8 +173,3 @@ def repeated_rows(df: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
 def preview(df: DataFrame, order_by: Sequence[str] = KEYS, n: int = 10) -> DataFrame:
     """The first ``n`` rows in key order: a distributed top-n, not a sort."""
     return df.orderBy(*order_by).limit(n)
-
-
-def numeric_type(kind: T.DataType) -> bool:
-    """True for the numeric Spark types."""
-    return isinstance(kind, T.NumericType)

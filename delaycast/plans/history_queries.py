@@ -8,7 +8,6 @@ parameters of bounded size (cut points, scale factors).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from delaycast import functions as fn
 from delaycast.layout import CATEGORY_COLUMNS, FEATURES, KEYS, LABEL

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.layout import CATEGORY_COLUMNS, LAYOUT_NAMES
+from delaycast.layout import CATEGORY_COLUMNS
 from delaycast.operators import encoding
 from delaycast.operators.joins import lookup_join
 from delaycast.plans import history_queries
@@ -172,17 +172,3 @@ def index_with_unseen_categories(spark: SparkSession, data_dir: str) -> DataFram
         "source_file", "line_no", "delivery_id", *[f"{c}_index" for c in CATEGORY_COLUMNS]
     )
 
-
-__all__ = [
-    "LAYOUT_NAMES",
-    "clock_value_range_check",
-    "index_with_unseen_categories",
-    "ingest_flight_directory",
-    "merge_deliveries_into_history",
-    "pick_one_file_form",
-    "quarantine_bad_flight_lines",
-    "read_bz2_flight_files",
-    "read_zipped_flight_files",
-    "scan_flight_csv",
-    "validate_flight_files",
-]

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -626,5 +625,3 @@ def scoring_metrics_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
         result = result.unionByName(p)
     return result
 
-
-__all__ = ["np"]

@@ -8,7 +8,6 @@ every delivery is processed and returns the current result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from delaycast.plans import modeling
 from delaycast.plans.store import new_run_dir
@@ -60,5 +59,3 @@ def stream_score_arriving_flights(spark: SparkSession, data_dir: str) -> DataFra
     models = modeling.saved_models(spark, data_dir)
     return _run(spark, data_dir, "stream_score", lr_scorer(models)).predictions()
 
-
-__all__ = ["F"]

@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.layout import LABEL, LAYOUT_NAMES
+from delaycast.layout import LABEL
 from delaycast.operators.joins import lookup_join
 from delaycast.sources import delivered
 
@@ -226,5 +226,3 @@ def _flight_schema() -> str:
     cols = [f"{n} {'int' if k == 'int' else 'string'}" for n, k in LAYOUT]
     return ", ".join(cols + ["source_file string", "line_no int", "delivery_id bigint"])
 
-
-__all__ = ["DeliveryState", "MANIFEST_SCHEMA", "LAYOUT_NAMES"]

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from delaycast import functions as fn
@@ -149,5 +148,3 @@ def test_regression_quality_undefined_for_constant_label(spark):
     row = stats.regression_quality(df, "y", "p").first()
     assert row["r2"] is None and row["rmse"] == pytest.approx(np.sqrt(2.5))
 
-
-__all__ = ["PySparkException"]
