@@ -5,12 +5,17 @@ line table that delivered files are stored as, and then parsed by the
 rules in ``sources.delivered``, so headers, malformed lines and NULLs are
 treated identically whatever the container.
 
-* Plain and bzip2 files are read with Spark's text source in whole-file
-  mode (Hadoop decodes bzip2), then split into numbered lines.  One file is
-  one row, so a single file must stay below 2 GiB of text.
-* Zip archives are read with the ``binaryFile`` source and opened on the
-  executors (``mapInPandas``); members are decoded one at a time and emitted
-  in bounded batches.  Member names are never used as paths.
+* Plain and bzip2 files are read with Spark's line reader, which splits
+  large files across tasks (Hadoop's bzip2 codec is splittable).  Exact line
+  numbers come from the split each line was read from: one aggregate gives
+  every split's row count and first row id, cumulative counts per file give
+  each split's offset.  Lines end at ``\n`` only, so a carriage return
+  stays part of its line.
+* Zip archives are opened on the executors (``mapInPandas``) straight from
+  storage through Arrow's file systems; members are decompressed as
+  streams and emitted in bounded batches, so neither an archive nor a
+  member is held in memory whole.  Only paths are shuffled, one archive per
+  task.  Member names are never used as paths.
 * A directory is listed without reading file contents; each file gets a
   delivery id from its path.  Within a directory a file name present in
   several forms counts once: zip over bzip2 over plain.
@@ -24,7 +29,7 @@ import zipfile
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaycast.plans.ingest import Deliveries, IngestResult, ingest
@@ -70,63 +75,99 @@ def list_flight_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     )
 
 
-def _split_lines(text):
-    # Lines keep a carriage return; the final newline opens no extra line.
-    body = F.when(text.endswith("\n"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
-    return F.posexplode(F.split(body, "\n", -1))
-
-
 def text_lines(spark: SparkSession, manifest: DataFrame) -> DataFrame:
     """Numbered lines of the plain and bzip2 files of a manifest."""
+    from delaycast.operators.joins import lookup_join
+
     paths = [r["path"] for r in manifest.where(F.col("form").isin("csv", "csv.bz2")).select("path").collect()]
     if not paths:
         return spark.createDataFrame([], LINES_SCHEMA)
-    whole = spark.read.text(paths, wholetext=True).withColumn("path", F.col("_metadata.file_path"))
-    return whole.select(
+
+    def scan() -> DataFrame:
+        return spark.read.option("lineSep", "\n").text(paths).select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row_id"),
+            F.col("value").alias("line"),
+        )
+
+    # Rows of one split are read in order into one partition, so the row id
+    # minus the split's first row id is the line's position in the split.
+    splits = scan().groupBy("path", "block").agg(
+        F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("rows")
+    )
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("offset", F.coalesce(F.sum("rows").over(earlier), F.lit(0))).checkpoint(
+        eager=True
+    )
+    numbered = lookup_join(scan(), splits.select("path", "block", "first_id", "offset"), ["path", "block"], "inner")
+    return numbered.select(
         _delivery_id(F.col("path")).alias("delivery_id"),
         F.lit(None).cast("string").alias("member"),
-        _split_lines(F.col("value")).alias("pos", "line"),
-    ).select("delivery_id", "member", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+        (F.col("offset") + F.col("row_id") - F.col("first_id") + 1).cast("int").alias("line_no"),
+        "line",
+    )
+
+
+def _open_input(path: str):
+    """A seekable input stream for a storage path, through Arrow."""
+    from pyarrow import fs as pafs
+
+    if path.startswith("file:"):
+        local = "/" + path[len("file:") :].lstrip("/")
+        return pafs.LocalFileSystem().open_input_file(local)
+    filesystem, inner = pafs.FileSystem.from_uri(path)
+    return filesystem.open_input_file(inner)
+
+
+def _member_lines(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[str]:
+    stream = archive.open(info)
+    if info.filename.endswith(".bz2"):
+        stream = bz2.BZ2File(stream)
+    text = io.TextIOWrapper(stream, encoding="utf-8", errors="replace", newline="\n")
+    for line in text:
+        yield line[:-1] if line.endswith("\n") else line
 
 
 def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Lines of every member of each zip archive in the batch."""
     for batch in batches:
-        for delivery_id, content in zip(batch["delivery_id"], batch["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for delivery_id, path in zip(batch["delivery_id"], batch["path"]):
+            with _open_input(path) as handle, zipfile.ZipFile(handle) as archive:
                 for info in archive.infolist():
                     if info.is_dir():
                         continue
-                    raw = archive.read(info)
-                    if info.filename.endswith(".bz2"):
-                        raw = bz2.decompress(raw)
-                    text = raw.decode("utf-8", errors="replace")
-                    if text.endswith("\n"):
-                        text = text[:-1]
-                    lines = text.split("\n")
-                    for start in range(0, len(lines), _ROWS_PER_BATCH):
-                        chunk = lines[start : start + _ROWS_PER_BATCH]
-                        yield pd.DataFrame(
-                            {
-                                "delivery_id": delivery_id,
-                                "member": info.filename,
-                                "line_no": range(start + 1, start + 1 + len(chunk)),
-                                "line": chunk,
-                            }
-                        ).astype({"delivery_id": "int64", "line_no": "int32"})
+                    chunk: list[str] = []
+                    start = 1
+                    for line in _member_lines(archive, info):
+                        chunk.append(line)
+                        if len(chunk) == _ROWS_PER_BATCH:
+                            yield _frame(delivery_id, info.filename, start, chunk)
+                            start += len(chunk)
+                            chunk = []
+                    if chunk:
+                        yield _frame(delivery_id, info.filename, start, chunk)
+
+
+def _frame(delivery_id: int, member: str, start: int, lines: list[str]) -> pd.DataFrame:
+    return pd.DataFrame(
+        {
+            "delivery_id": delivery_id,
+            "member": member,
+            "line_no": range(start, start + len(lines)),
+            "line": lines,
+        }
+    ).astype({"delivery_id": "int64", "line_no": "int32"})
 
 
 def zip_lines(spark: SparkSession, manifest: DataFrame) -> DataFrame:
     """Numbered lines of every member of the zip files of a manifest."""
-    paths = [r["path"] for r in manifest.where(F.col("form") == "zip").select("path").collect()]
-    if not paths:
+    archives = manifest.where(F.col("form") == "zip").select("delivery_id", "path")
+    count = archives.count()
+    if count == 0:
         return spark.createDataFrame([], LINES_SCHEMA)
-    archives = spark.read.format("binaryFile").load(paths).select(
-        _delivery_id(F.col("path")).alias("delivery_id"), "content"
-    )
-    # One archive per task: archives are the unit of work.
-    archives = archives.repartition(max(1, len(paths)), "delivery_id")
-    return archives.mapInPandas(_archive_lines, LINES_SCHEMA)
+    # One archive per task; only the paths move in this shuffle.
+    return archives.repartition(count, "delivery_id").mapInPandas(_archive_lines, LINES_SCHEMA)
 
 
 def read_flight_files(spark: SparkSession, paths: str | Sequence[str], out_dir: str | None = None) -> IngestResult:

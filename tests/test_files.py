@@ -79,3 +79,24 @@ def test_bad_header_file_yields_nothing(spark, scratch):
     result = read_flight_files(spark, scratch)
     assert result.flights.count() == 0
     assert [r["reason"] for r in result.quarantine.collect()] == ["header"]
+
+
+def test_line_numbers_exact_across_splits(spark, scratch):
+    template = GOOD[0].split(",")
+    lines = []
+    for i in range(1, 30001):
+        fields = list(template)
+        fields[9] = str(i)
+        lines.append(",".join(fields))
+    with open(os.path.join(scratch, "long.csv"), "w") as f:
+        f.write(_text(lines, crlf=True))
+    with open(os.path.join(scratch, "long2.csv.bz2"), "wb") as f:
+        f.write(bz2.compress(_text(lines).encode()))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        rows = read_flight_files(spark, scratch).flights.select("source_file", "line_no", "FlightNum").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == 60000
+    assert all(r["line_no"] == r["FlightNum"] + 1 for r in rows)
