@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from delaycast.plans.ingest import read_deliveries
-from delaycast.plans.store import new_run_dir
+from delaycast.plans.store import new_run_dir, write_table
 from delaycast.streaming.state import DeliveryState
 
 DELIVERIES_PER_BATCH = 4
@@ -29,4 +29,6 @@ def incremental_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight table after ingesting all deliveries batch by batch."""
     d = read_deliveries(spark, data_dir)
     root = new_run_dir(spark, data_dir, "incremental")
-    return ingest_incrementally(spark, d.files, d.lines, f"{root}/state").flights()
+    state = ingest_incrementally(spark, d.files, d.lines, f"{root}/state")
+    write_table(state.quarantine(), f"{root}/quarantine")
+    return write_table(state.flights(), f"{root}/flights")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from delaycast.plans import modeling
-from delaycast.plans.store import new_run_dir
+from delaycast.plans.store import new_run_dir, write_table
 from delaycast.session import table_path
 from delaycast.streaming.deliveries import manifest_stream, run_delivery_stream
 from delaycast.streaming.state import DeliveryState
@@ -19,7 +19,7 @@ from delaycast.streaming.state import DeliveryState
 DELIVERIES_PER_COMMIT = 4
 
 
-def _run(spark: SparkSession, data_dir: str, job: str, scorer=None) -> DeliveryState:
+def _run(spark: SparkSession, data_dir: str, job: str, scorer=None) -> tuple[DeliveryState, str]:
     root = new_run_dir(spark, data_dir, job)
     stream = manifest_stream(spark, data_dir.rstrip("/"), "delivered_files.parquet")
     run_delivery_stream(
@@ -30,17 +30,20 @@ def _run(spark: SparkSession, data_dir: str, job: str, scorer=None) -> DeliveryS
         DELIVERIES_PER_COMMIT,
         scorer,
     )
-    return DeliveryState(spark, f"{root}/state")
+    return DeliveryState(spark, f"{root}/state"), root
 
 
 def stream_ingest_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed flight table kept current as deliveries stream in."""
-    return _run(spark, data_dir, "stream_ingest").flights()
+    """Typed flight table kept current as deliveries stream in; the current
+    table and quarantine are written once the stream has caught up."""
+    state, root = _run(spark, data_dir, "stream_ingest")
+    write_table(state.quarantine(), f"{root}/quarantine")
+    return write_table(state.flights(), f"{root}/flights")
 
 
 def streaming_cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed, operated, complete and labelled delivered flights, current."""
-    return _run(spark, data_dir, "stream_counts").stage_counts()
+    return _run(spark, data_dir, "stream_counts")[0].stage_counts()
 
 
 def lr_scorer(models: modeling.SavedModels):
@@ -57,5 +60,6 @@ def lr_scorer(models: modeling.SavedModels):
 def stream_score_arriving_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the saved linear model, current as files arrive."""
     models = modeling.saved_models(spark, data_dir)
-    return _run(spark, data_dir, "stream_score", lr_scorer(models)).predictions()
+    state, root = _run(spark, data_dir, "stream_score", lr_scorer(models))
+    return write_table(state.predictions(), f"{root}/predictions")
 
