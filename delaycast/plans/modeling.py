@@ -411,6 +411,26 @@ def holdout_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.regression_quality(test, LABEL, "prediction", group_by=["Month"])
 
 
+def holdout_error_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-row R2 and RMSE of the tuned linear model per route.
+
+    Errors are grouped by the route's index (partial aggregation first, so a
+    hub route is one row per task before the shuffle) and the index is then
+    mapped back to the route text through the fitted frequency index.
+    """
+    from delaycast.operators.joins import lookup_join
+
+    prepared = with_split(prepared_flights(spark, data_dir))
+    search = linear_search(prepared, scaled_entries(), FEATURES)
+    test = prepared.where(F.col("is_test")).withColumn("prediction", search.model.predict(scaled_entries()))
+    quality = stats.regression_quality(test, LABEL, "prediction", group_by=["Route_index"])
+    cleaned = cleaning.clean_flights(_history(spark, data_dir))
+    routes = encoding.fit_frequency_index(cleaned, ["Route"]).select(
+        F.col("value").alias("Route"), F.col("index").alias("Route_index")
+    )
+    return lookup_join(quality, routes, "Route_index", "left").select("Route", "flights", "r2", "rmse")
+
+
 def _pca_scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ArtifactStore]:
     prepared = prepared_flights(spark, data_dir)
     store = _store(spark, data_dir)

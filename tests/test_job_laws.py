@@ -149,3 +149,11 @@ def test_error_by_month_covers_every_test_row(spark, small_dir):
     rows = modeling.holdout_error_by_month(spark, small_dir).collect()
     assert sum(r["flights"] for r in rows) == prepared.where("is_test").count()
     assert all(r["rmse"] >= 0 for r in rows)
+
+
+def test_error_by_route_names_every_route(spark, small_dir):
+    prepared = modeling.with_split(modeling.prepared_flights(spark, small_dir))
+    rows = modeling.holdout_error_by_route(spark, small_dir).collect()
+    assert all(r["Route"] is not None for r in rows)
+    assert sum(r["flights"] for r in rows) == prepared.where("is_test").count()
+    assert len({r["Route"] for r in rows}) == len(rows)
