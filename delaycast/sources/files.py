@@ -25,15 +25,21 @@ from __future__ import annotations
 
 import bz2
 import io
+import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaycast.plans.ingest import Deliveries, IngestResult, ingest
 
+# The archive reader runs in Python workers; shipping this module's
+# functions by value means workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINES_SCHEMA = "delivery_id bigint, member string, line_no int, line string"
 _ROWS_PER_BATCH = 50_000
 
