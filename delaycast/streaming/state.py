@@ -136,6 +136,30 @@ class DeliveryState:
             "stage", F.col("flights").cast("bigint")
         )
 
+    def compact(self, new_root: str) -> "DeliveryState":
+        """Rewrite what is visible into a new state folder and return it.
+
+        Superseded sources can never count again (a name's winner only ever
+        changes to a source of higher precedence), so their rows, lines and
+        predictions are left behind; the ledger of processed deliveries is
+        kept whole so nothing is processed twice.  The ledger is written
+        last, as in ``process``.  The old folder is not touched; its owner
+        may remove it once readers have moved to the new one.
+        """
+        new = DeliveryState(self.spark, new_root)
+        attempt = f"compacted-{uuid.uuid4().hex}"
+        for name in ("rows", "quarantine", "predictions"):
+            part = self._of_chosen(name)
+            if part is not None:
+                _write(part.withColumn("attempt", F.lit(attempt)), new.path(name), attempt)
+        chosen = self.chosen_sources()
+        if chosen is not None:
+            kept = chosen.drop("chosen", "sources").withColumn("attempt", F.lit(attempt))
+            _write(kept, new.path("sources"), attempt)
+        ledger = self.committed().select("delivery_id").distinct().withColumn("attempt", F.lit(attempt))
+        ledger.coalesce(1).write.mode("append").parquet(new.path("deliveries"))
+        return new
+
     def process(
         self,
         manifest: DataFrame,

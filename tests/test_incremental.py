@@ -118,3 +118,15 @@ def test_streamed_predictions_match_batch_scoring(spark, small_dir, scratch):
     assert len(got) == len(expected)
     for g, e in zip(got, expected):
         assert g[:4] == e[:4] and abs(g[4] - e[4]) < 1e-9
+
+
+def test_compaction_keeps_the_current_table_and_resumes(spark, small_dir, scratch, full):
+    d = batch.read_deliveries(spark, small_dir)
+    first = d.files.orderBy("delivered_at").limit(8)
+    state = ingest_incrementally(spark, first, d.lines, f"{scratch}/state", 3)
+    before = _rows(state.flights())
+    compacted = state.compact(f"{scratch}/compacted")
+    assert _rows(compacted.flights()) == before
+    assert sorted(map(tuple, compacted.stage_counts().collect())) == sorted(map(tuple, state.stage_counts().collect()))
+    resumed = ingest_incrementally(spark, d.files, d.lines, f"{scratch}/compacted", 3)
+    assert _rows(resumed.flights()) == full
