@@ -97,11 +97,17 @@ class FrequencyIndex:
 
     table: DataFrame
     count_name: str = "flights"
+    _sizes: dict[str, int] | None = None
 
     def sizes(self) -> dict[str, int]:
-        """Distinct fitted values per column (the spare index of that column)."""
-        rows = self.table.groupBy("column_name").count().collect()
-        return {r["column_name"]: int(r["count"]) for r in rows}
+        """Distinct fitted values per column (the spare index of that column).
+
+        One small aggregate over the fitted table, computed once.
+        """
+        if self._sizes is None:
+            rows = self.table.groupBy("column_name").count().collect()
+            self._sizes = {r["column_name"]: int(r["count"]) for r in rows}
+        return self._sizes
 
     def apply(
         self,

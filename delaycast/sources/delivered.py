@@ -112,10 +112,14 @@ def choose_sources(sources: DataFrame) -> DataFrame:
 
 def with_headers(sources: DataFrame, lines: DataFrame) -> DataFrame:
     """Add ``header_line`` (line 1 as stored) and ``header_ok``."""
-    firsts = lines.where(F.col("line_no") == 1).select(
-        "delivery_id",
-        _member_key(F.col("member")).alias("member_key"),
-        F.col("line").alias("header_line"),
+    firsts = (
+        lines.where(F.col("line_no") == 1)
+        .select(
+            "delivery_id",
+            _member_key(F.col("member")).alias("member_key"),
+            F.col("line").alias("header_line"),
+        )
+        .dropDuplicates(["delivery_id", "member_key"])
     )
     return sources.join(firsts, ["delivery_id", "member_key"], "left").withColumn(
         "header_ok", F.coalesce(strip_one_cr(F.col("header_line")) == F.lit(HEADER_LINE), F.lit(False))
