@@ -155,3 +155,45 @@ def test_embedding_projection(spark, small_dir):
     share = out[0]["share"]
     assert len(share) == 8 and all(share[i] >= share[i + 1] for i in range(7)) and sum(share) <= 1 + 1e-9
     assert all(len(r["pca"]) == 8 for r in out)
+
+
+def _fista_elastic_net(x, y, lam, alpha, iterations=20000):
+    """Brute-force elastic net by proximal gradient on standardized features."""
+    s, sy = x.std(0), y.std()
+    live = s > 0
+    xt = (x[:, live] - x[:, live].mean(0)) / s[live]
+    yt = y - y.mean()
+    n = len(y)
+    gram = xt.T @ xt / n + lam * (1 - alpha) / sy * np.eye(xt.shape[1])
+    corr = xt.T @ yt / n
+    step = 1.0 / np.linalg.eigvalsh(gram).max()
+    g = np.zeros(xt.shape[1])
+    z, t = g.copy(), 1.0
+    for _ in range(iterations):
+        grad = gram @ z - corr
+        w = z - step * grad
+        new = np.sign(w) * np.maximum(np.abs(w) - step * lam * alpha, 0.0)
+        t_next = (1 + np.sqrt(1 + 4 * t * t)) / 2
+        z = new + (t - 1) / t_next * (new - g)
+        g, t = new, t_next
+    beta = np.zeros(x.shape[1])
+    beta[live] = g / s[live]
+    return y.mean() - x.mean(0) @ beta, beta
+
+
+def test_cross_validated_r2_matches_brute_force(spark, small_dir, prepared):
+    rows = modeling.with_split(prepared).select("features_scaled", "ArrDelay", "is_test", "fold").collect()
+    x = np.array([r[0] for r in rows])
+    y = np.array([r[1] for r in rows], float)
+    test = np.array([r[2] for r in rows])
+    fold = np.array([r[3] for r in rows])
+    table = modeling.cross_validate_linear(spark, small_dir).orderBy("candidate").collect()
+    for r in table:
+        scores = []
+        for f in range(3):
+            train = ~test & (fold != f)
+            held = ~test & (fold == f)
+            b, beta = _fista_elastic_net(x[train], y[train], r["reg_param"], r["elastic_net"])
+            resid = y[held] - b - x[held] @ beta
+            scores.append(1 - (resid @ resid) / ((y[held] - y[held].mean()) ** 2).sum())
+        assert r["mean_r2"] == pytest.approx(np.mean(scores), abs=1e-7)
