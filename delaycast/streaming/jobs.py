@@ -15,8 +15,9 @@ from delaycast.session import table_path
 from delaycast.streaming.deliveries import manifest_stream, run_delivery_stream
 from delaycast.streaming.state import DeliveryState
 
-# Deliveries committed together inside one micro-batch.
-DELIVERIES_PER_COMMIT = 4
+# Deliveries committed together; None commits each micro-batch as a whole,
+# the natural unit of work of a stream.
+DELIVERIES_PER_COMMIT: int | None = None
 
 
 def _run(spark: SparkSession, data_dir: str, job: str, scorer=None) -> tuple[DeliveryState, str]:
