@@ -65,7 +65,7 @@ class DeliveryState:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def _read(self, name: str, schema: str | None = None) -> DataFrame | None:
+    def _read(self, name: str) -> DataFrame | None:
         p = self.path(name)
         if not _exists(self.spark, p):
             return None
