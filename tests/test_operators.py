@@ -148,3 +148,34 @@ def test_regression_quality_undefined_for_constant_label(spark):
     row = stats.regression_quality(df, "y", "p").first()
     assert row["r2"] is None and row["rmse"] == pytest.approx(np.sqrt(2.5))
 
+
+
+def test_range_flags_one_row_per_offending_column(spark):
+    from delaycast.plans.ingest import out_of_range
+
+    df = spark.createDataFrame(
+        [("f", 2, 2500, 32, 3), ("f", 3, None, 5, None), ("f", 4, 2400, 31, 7), ("f", 5, -5, 0, 8)],
+        "source_file string, line_no int, CRSDepTime int, DayofMonth int, DayOfWeek int",
+    )
+    got = sorted(tuple(r) for r in out_of_range(df).collect())
+    assert got == [
+        ("f", 2, "CRSDepTime", 2500),
+        ("f", 2, "DayofMonth", 32),
+        ("f", 5, "CRSDepTime", -5),
+        ("f", 5, "DayOfWeek", 8),
+        ("f", 5, "DayofMonth", 0),
+    ]
+
+
+def test_upsert_is_idempotent(spark, small_dir):
+    from delaycast.plans import ingest
+    from delaycast.sources.history import read_history
+
+    parsed = ingest.ingest(ingest.read_deliveries(spark, small_dir)).flights
+    history = read_history(spark, f"{small_dir}/ontime_rows.parquet")
+    once = ingest.merge_into_history(history, parsed)
+    twice = ingest.merge_into_history(once.drop("delivery_id"), parsed)
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    assert sorted(map(tuple, once.collect()), key=key) == sorted(map(tuple, twice.collect()), key=key)
+    untouched = history.join(parsed.select("source_file").distinct(), "source_file", "left_anti")
+    assert untouched.count() == once.where("delivery_id IS NULL").count()
