@@ -645,3 +645,24 @@ def scoring_metrics_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
         result = result.unionByName(p)
     return result
 
+
+
+def scoring_metrics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """R2 and RMSE of each saved model per flight month of the labelled
+    delivered flights: a month whose error grows shows when retraining is
+    due."""
+    models = saved_models(spark, data_dir)
+    out = new_run_dir(spark, data_dir, "score_by_month")
+    flights = ingest(read_deliveries(spark, data_dir), f"{out}/ingest").flights
+    ready = write_table(scorable(flights)[0], f"{out}/ready")
+    parts = [
+        stats.regression_quality(
+            score(models, ready, name, carry=("Month",)), LABEL, "prediction",
+            group_by=["Month"], count_name="labelled_flights",
+        ).select(F.lit(name).alias("model"), "*")
+        for name in MODEL_NAMES
+    ]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result

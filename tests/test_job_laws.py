@@ -157,3 +157,10 @@ def test_error_by_route_names_every_route(spark, small_dir):
     assert all(r["Route"] is not None for r in rows)
     assert sum(r["flights"] for r in rows) == prepared.where("is_test").count()
     assert len({r["Route"] for r in rows}) == len(rows)
+
+
+def test_monthly_scoring_adds_up_to_the_totals(spark, small_dir):
+    totals = {r["model"]: r["labelled_flights"] for r in modeling.scoring_metrics_by_model(spark, small_dir).collect()}
+    monthly = modeling.scoring_metrics_by_month(spark, small_dir).collect()
+    for name, n in totals.items():
+        assert sum(r["labelled_flights"] for r in monthly if r["model"] == name) == n
