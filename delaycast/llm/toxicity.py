@@ -178,7 +178,7 @@ def _graded(model: Grades):
     return run
 
 
-def grade_toxicity(docs: DataFrame, model: Grades, reject: float = 0.3) -> DataFrame:
+def grade_toxicity(docs: DataFrame, model: Grades, reject: float = 0.4) -> DataFrame:
     """One row per document: doc_id, grade, expected_severity (0 to 2), toxic_probability and toxic.
 
     A document is toxic if the probability of a grade above 0 is at least
@@ -190,7 +190,7 @@ def grade_toxicity(docs: DataFrame, model: Grades, reject: float = 0.3) -> DataF
     return graded.withColumn("toxic", F.col("toxic_probability") >= reject)
 
 
-def drop_toxic(docs: DataFrame, model: Grades, reject: float = 0.3) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: Grades, reject: float = 0.4) -> DataFrame:
     """The documents that aren't toxic, with all their columns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
