@@ -38,10 +38,10 @@ TAIL = "<QQQ4s"
 MAGIC = b"PFR1"
 # Bits that an outlier takes: its place and its value.
 OUTLIER_BITS = 48
-# Texts are tokenized in slices of this many bytes, which share the work on repeated words.
+# Texts are tokenized in slices of this many bytes; each word of a slice is tokenized once.
 TEXT_BYTES = 16 << 20
-# Words whose ids a task remembers before it starts anew.
-KNOWN_WORDS = 1_000_000
+# Words tokenized as one text.
+JOINED_WORDS = 50
 # Ids read at a time.
 READ_IDS = 1 << 20
 
@@ -158,27 +158,55 @@ def word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     ascii_end = (one > 0x20) & (one < 0x80)
     two_bytes = (one >= 0x80) & (two >= 0xC3) & (two < 0xE0)
     three_bytes = (one >= 0x80) & (two >= 0x80) & (two < 0xC0) & ((three == 0xE0) | (three >= 0xE4) & (three < 0xF0))
-    return np.unique(np.concatenate([bounds, at[ascii_end | two_bytes | three_bytes]]))
+    cut = np.zeros(len(data) + 1, bool)
+    cut[at[ascii_end | two_bytes | three_bytes]] = True
+    cut[bounds] = True
+    return np.flatnonzero(cut)
 
 
 class TextEncoder:
-    """Whole texts to ids, tokenizing each word of a task once."""
+    """Whole texts to ids, tokenizing each word of a batch once."""
 
     def __init__(self, tokenizer: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.end = array("I", [end_id]).tobytes()
-        self.known: dict[str, bytes] = {}
-
-    def _words(self, words: list[str]) -> list[bytes]:
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = array("I", found.ids).tobytes()
-        return [self.known[w] for w in words]
+        self.end_id = end_id
+        # Bytes of text that each id stands for; a byte-level token has one character for each.
+        sizes = {k: len(token) for token, k in self.tokenizer.get_vocab().items()}
+        sizes |= {k: len(token.content.encode()) for k, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.id_bytes = np.zeros(max(sizes) + 1, np.int64)
+        self.id_bytes[list(sizes)] = list(sizes.values())
+
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        flat = array("I")
+        for ids in found:
+            flat.extend(ids)
+        return np.array(flat, np.uint32), [len(ids) for ids in found]
+
+    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words and then the end id; and for each of these where its ids start and how many it has.
+
+        Words with white space only at their front are tokenized many at a time,
+        which is faster and gives the same ids.
+        """
+        texts = words.to_numpy(zero_copy_only=False).tolist()
+        joins = np.array([w[0] in " \n\t\r\v\f" and ("!" <= w[-1] <= "~" or w[-1].isalnum()) for w in texts], bool)
+        plain, other = np.flatnonzero(joins), np.flatnonzero(~joins)
+        runs = ["".join(texts[i] for i in plain[k : k + JOINED_WORDS].tolist()) for k in range(0, len(plain), JOINED_WORDS)]
+        ids, _ = self._ids(runs)
+        more, counts = self._ids([texts[i] for i in other.tolist()])
+        word_bytes = np.diff(text_bytes(words)[1])
+        ends = np.searchsorted(np.cumsum(self.id_bytes[ids]), np.cumsum(word_bytes[plain])) + 1
+        lengths = np.ones(len(texts) + 1, np.int64)
+        lengths[plain] = np.diff(ends, prepend=0)
+        lengths[other] = counts
+        order = np.concatenate([plain, other, [len(texts)]])
+        firsts = np.zeros_like(lengths)
+        firsts[order] = np.cumsum(lengths[order]) - lengths[order]
+        return np.concatenate([ids, more, np.array([self.end_id], np.uint32)]), firsts, lengths
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by the end id, and the number of ids of each."""
@@ -186,15 +214,14 @@ class TextEncoder:
         cuts = word_cuts(data, bounds)
         parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = parts.dictionary_encode()
-        found = [*self._words(coded.dictionary.to_pylist()), self.end]
-        flat = np.frombuffer(b"".join(found), np.uint32)
-        lengths = np.array([len(x) // 4 for x in found], np.int64)
-        firsts = np.cumsum(lengths) - lengths
+        flat, firsts, lengths = self._words(coded.dictionary)
         ends = np.searchsorted(cuts, bounds[1:])
-        order = np.insert(coded.indices.to_numpy().astype(np.int64), ends, len(found) - 1)
+        order = np.insert(coded.indices.to_numpy(), ends, len(lengths) - 1)
         sizes = lengths[order]
         upto = np.concatenate([[0], np.cumsum(sizes)])
-        ids = flat[np.repeat(firsts[order] - upto[:-1], sizes) + np.arange(upto[-1])]
+        place = np.repeat((firsts[order] - upto[:-1]).astype(np.int32), sizes)
+        place += np.arange(upto[-1], dtype=np.int32)
+        ids = flat[place]
         after = upto[ends + np.arange(1, len(ends) + 1)]
         return ids, np.diff(after, prepend=0)
 
@@ -258,5 +285,5 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_token_files(files: DataFrame, doc_id_type: str = "long") -> DataFrame:
     """The documents of token files: doc_id, start, n_tokens and ids (little-endian 32-bit integers)."""
-    spread = files.select("path", "first").repartition("path")
+    spread = files.select("path", "first").repartition(max(files.count(), 1))
     return spread.mapInArrow(_read, f"doc_id {doc_id_type}, start long, n_tokens long, ids binary")
