@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.llm.rows import written
+from delaycast.operators.joins import lookup_join
 
 
 def _toward_least(pairs: DataFrame) -> DataFrame:
-    """Each pair (node, other) with the least of the node and all its others."""
-    least = pairs.groupBy("node").agg(F.min("other").alias("least"))
-    return pairs.join(least, "node").withColumn("least", F.least("node", "least"))
+    """Each pair (node, other) with the least of the node and all its others; a node may have very many."""
+    least = written(pairs.groupBy("node").agg(F.min("other").alias("least")), "least-neighbours")
+    return lookup_join(pairs, least, "node").withColumn("least", F.least("node", "least"))
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def copy_groups(docs: DataFrame, fields: tuple = FIELDS) -> DataFrame:
     further = []
     texts = lookup_join(docs.mapInArrow(_printed(fields, True), f"{key}, text string"), shared, PRINT, "inner")
     while True:
-        one = texts.groupBy(PRINT).agg(F.min(F.coalesce("text", F.lit(""))).alias("other"))
+        # Written first, so that the join below can split a fingerprint that very many texts share.
+        one = written(texts.groupBy(PRINT).agg(F.min(F.coalesce("text", F.lit(""))).alias("other")), "first-texts")
         pairs = texts.join(one, PRINT).select("doc_id", "row_key", *PRINT, "text", "other")
         compared = written(pairs.mapInArrow(_compared, f"{key}, same boolean, text string"), "compared-texts")
         if further:
