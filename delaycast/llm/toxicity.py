@@ -66,7 +66,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def telling_features(docs: DataFrame, n: int = FEATURES) -> np.ndarray:
-    """Features by how much more often toxic documents have them than others, over all labelled documents."""
+    """Features by how much more often the toxic documents of a labelled sample have them than the others."""
     counts = docs.select("label", "text").mapInArrow(_counted, "feature long, other long, toxic long")
     summed = counts.groupBy("feature").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
     ratio = F.log((F.col("toxic") + 0.5) / (F.col("other") + 0.5))
@@ -134,26 +134,26 @@ def fit_cumulative_link(model: Grades, text: np.ndarray, place: np.ndarray, valu
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS) -> Grades:
     """Fit three grades: 0 other documents, 1 toxic ones, 2 those dense with telling words.
 
-    ``labels.toxic`` marks toxic documents.  Telling features are counted over
-    all labelled documents, weights are fitted on up to ``rows_per_class``
-    documents of each label.  Of the toxic documents in the sample, those with
-    more telling features for their length than the median have grade 2.
+    ``labels.toxic`` marks toxic documents.  Features are chosen and weights
+    fitted on up to ``rows_per_class`` documents of each label.  Of the toxic
+    documents in the sample, those with more telling features for their length
+    than the median have grade 2.
     """
-    marks = written(usable_labels(labels, "toxic"), "toxic-labels")
-    known = docs.select("doc_id", "text").join(marks, "doc_id")
-    chosen = telling_features(known)
+    rows = with_labels(docs, written(sample(usable_labels(labels, "toxic"), rows_per_class), "toxic-sample"))
+    chosen = telling_features(rows)
     model = Grades(chosen, np.zeros(len(chosen)), np.array([2.0, 4.0]))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             text, place, value = model.inputs(batch.column("text"))
             at = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(pa.array(at), pa.array(x)) for x in (place, value)]
+            small = place.astype(np.int32), value.astype(np.float32)
+            lists = [pa.ListArray.from_arrays(pa.array(at), pa.array(x)) for x in small]
             yield pa.record_batch([batch.column("doc_id"), batch.column("label"), *lists], ["doc_id", "label", "place", "value"])
 
-    rows = with_labels(docs, sample(marks, rows_per_class)).select("doc_id", "label", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    found = rows.mapInArrow(measured, f"doc_id {kind}, label int, place array<long>, value array<double>").toArrow()
+    schema = f"doc_id {kind}, label int, place array<int>, value array<float>"
+    found = rows.select("doc_id", "label", "text").mapInArrow(measured, schema).toArrow()
     found = found.sort_by("doc_id").combine_chunks()
     label = found.column("label").to_numpy().astype(np.int64)
     if not len(chosen) or len(np.unique(label)) < 2:
