@@ -81,14 +81,14 @@ def int_token_ok(token: str | Column) -> Column:
     return (
         t.isNull()
         | t.isin("NA", "")
-        | (t.rlike("^-?[0-9]+$") & t.try_cast("int").isNotNull())
+        | (t.rlike(r"^-?[0-9]+\z") & t.try_cast("int").isNotNull())
     )
 
 
 def int_token(token: str | Column) -> Column:
     """The int value of a text field; NA, empty and invalid text give NULL."""
     t = _col(token)
-    return F.when(t.rlike("^-?[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^-?[0-9]+\z"), t.try_cast("int"))
 
 
 def text_token(token: str | Column) -> Column:

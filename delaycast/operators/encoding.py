@@ -65,7 +65,8 @@ def rank_by_frequency(counts: DataFrame, count_name: str = "flights") -> DataFra
     order = [F.col("column_name"), F.col(count_name).desc(), F.col("value")]
     ranged = counts.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
     local = Window.partitionBy("_part", "column_name").orderBy(F.col(count_name).desc(), "value")
-    numbered = ranged.withColumn("_pos", F.row_number().over(local))
+    # Partitions are counted and numbered from one and the same range split.
+    numbered = ranged.withColumn("_pos", F.row_number().over(local)).checkpoint(eager=True)
     sizes = numbered.groupBy("column_name", "_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy("column_name").orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1

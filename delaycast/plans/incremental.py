@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from delaycast.plans.ingest import read_deliveries
 from delaycast.plans.store import new_run_dir, write_table
+from delaycast.session import dataset_dir
 from delaycast.streaming.state import DeliveryState
 
 DELIVERIES_PER_BATCH = 4
@@ -26,9 +27,13 @@ def ingest_incrementally(
 
 
 def incremental_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flight table after ingesting all deliveries batch by batch."""
+    """The flight table after ingesting all deliveries batch by batch.
+
+    The state of an input folder lasts, so a later run takes up where the one
+    before it ended and reads only new deliveries.
+    """
     d = read_deliveries(spark, data_dir)
+    state = ingest_incrementally(spark, d.files, d.lines, dataset_dir(spark, data_dir, "incremental-state"))
     root = new_run_dir(spark, data_dir, "incremental")
-    state = ingest_incrementally(spark, d.files, d.lines, f"{root}/state")
     write_table(state.quarantine(), f"{root}/quarantine")
     return write_table(state.flights(), f"{root}/flights")

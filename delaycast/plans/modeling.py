@@ -207,6 +207,20 @@ def scaled_entries(vector: str = "features_scaled") -> list[Column]:
     return [F.col(vector)[i] for i in range(len(FEATURES))]
 
 
+def model_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys, label, scaled features and the columns that reports group by.
+
+    Nothing is indexed or written, so a job scans only the columns that it
+    uses, once for each of its passes.
+    """
+    history = _history(spark, data_dir)
+    factors = history_statistics(history).factors
+    cleaned = cleaning.clean_flights(history)
+    featured = cleaned.withColumn("DepTimePeriod", encoding.departure_period("CRSDepTime"))
+    scaled = factors.scale_columns(FEATURES).alias("features_scaled")
+    return featured.select(*KEYS, LABEL, "Month", "DepTimePeriod", "Route", scaled)
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -215,14 +229,17 @@ def clean_numeric_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded_flights(_history(spark, data_dir))
 
 
-def prepare_flight_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The encoded table with the raw and scaled five-feature vectors."""
-    return prepared_flights(spark, data_dir)
+def prepare_flight_features(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
+    """The encoded table with the raw and scaled five-feature vectors.
+
+    With ``reuse`` the newest saved scaler is applied instead of a new one.
+    """
+    return prepared_flights(spark, data_dir, reuse)
 
 
 def select_features_and_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model input: keys, scaled features and label."""
-    return prepared_flights(spark, data_dir).select(*KEYS, "features_scaled", LABEL)
+    return model_flights(spark, data_dir).select(*KEYS, "features_scaled", LABEL)
 
 
 def numeric_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +256,8 @@ def with_split(df: DataFrame) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """About 10% of prepared flights held out, keyed and reproducible."""
-    return prepared_flights(spark, data_dir).select(*KEYS, splits.is_test(KEYS, TEST_FRACTION).alias("is_test"))
+    cleaned = cleaning.clean_flights(_history(spark, data_dir))
+    return cleaned.select(*KEYS, splits.is_test(KEYS, TEST_FRACTION).alias("is_test"))
 
 
 # -------------------------------------------------------------------- PCA
@@ -259,20 +277,20 @@ def fitted_flight_pca(spark: SparkSession, prepared: DataFrame, store: ArtifactS
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncentred scores of each prepared flight on the five principal axes."""
-    prepared = prepared_flights(spark, data_dir)
+    prepared = model_flights(spark, data_dir)
     pca = fitted_flight_pca(spark, prepared, _store(spark, data_dir))
     return project(prepared, pca).select(*KEYS, *PCA_COLUMNS, LABEL)
 
 
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loading of each scaled feature on each principal axis."""
-    prepared = prepared_flights(spark, data_dir)
+    prepared = model_flights(spark, data_dir)
     return FittedPCA.fit(prepared, "features_scaled", PCA_COMPONENTS).loadings_table(spark, FEATURES)
 
 
 def pca_variance_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of total variance carried by each principal component."""
-    prepared = prepared_flights(spark, data_dir)
+    prepared = model_flights(spark, data_dir)
     return FittedPCA.fit(prepared, "features_scaled", PCA_COMPONENTS).shares_table(spark)
 
 
@@ -309,13 +327,13 @@ def linear_fit(df: DataFrame, entries: list[Column], terms: list[str], reg: floa
 
 def ridge_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge (penalty 0.001) on the five scaled features of all flights."""
-    prepared = prepared_flights(spark, data_dir)
+    prepared = model_flights(spark, data_dir)
     return linear_fit(prepared, scaled_entries(), FEATURES, 0.001, 0.0).table(spark)
 
 
 def elastic_net_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic net (penalty 0.1, even L1/L2 mix) on the scaled features."""
-    prepared = prepared_flights(spark, data_dir)
+    prepared = model_flights(spark, data_dir)
     return linear_fit(prepared, scaled_entries(), FEATURES, 0.1, 0.5).table(spark)
 
 
@@ -367,7 +385,7 @@ def tune_linear(
 
 
 def _tuned_linear(spark: SparkSession, data_dir: str) -> Tuned:
-    prepared = with_split(prepared_flights(spark, data_dir))
+    prepared = with_split(model_flights(spark, data_dir))
     store = _store(spark, data_dir)
     out = new_run_dir(spark, data_dir, "tune_linear")
     tuned = tune_linear(spark, prepared, scaled_entries(), FEATURES, store, "lr")
@@ -377,7 +395,7 @@ def _tuned_linear(spark: SparkSession, data_dir: str) -> Tuned:
 
 def cross_validate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 3-fold R2 of the nine linear candidates; the winner marked."""
-    prepared = with_split(prepared_flights(spark, data_dir))
+    prepared = with_split(model_flights(spark, data_dir))
     return linear_search(prepared.where(~F.col("is_test")), scaled_entries(), FEATURES).table(spark)
 
 
@@ -393,7 +411,7 @@ def linear_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_error_by_departure_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-row R2 and RMSE of the tuned linear model per departure period."""
-    prepared = with_split(prepared_flights(spark, data_dir))
+    prepared = with_split(model_flights(spark, data_dir))
     search = linear_search(prepared, scaled_entries(), FEATURES)
     test = prepared.where(F.col("is_test")).withColumn("prediction", search.model.predict(scaled_entries()))
     return stats.regression_quality(test, LABEL, "prediction", group_by=["DepTimePeriod"])
@@ -405,7 +423,7 @@ def holdout_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     A month whose error stands out points at seasonal effects the five
     features do not carry, or at drift between history and new data.
     """
-    prepared = with_split(prepared_flights(spark, data_dir))
+    prepared = with_split(model_flights(spark, data_dir))
     search = linear_search(prepared, scaled_entries(), FEATURES)
     test = prepared.where(F.col("is_test")).withColumn("prediction", search.model.predict(scaled_entries()))
     return stats.regression_quality(test, LABEL, "prediction", group_by=["Month"])
@@ -414,25 +432,16 @@ def holdout_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_error_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-row R2 and RMSE of the tuned linear model per route.
 
-    Errors are grouped by the route's index (partial aggregation first, so a
-    hub route is one row per task before the shuffle) and the index is then
-    mapped back to the route text through the fitted frequency index.
+    Partial aggregation makes a hub route one row per task before the shuffle.
     """
-    from delaycast.operators.joins import lookup_join
-
-    prepared = with_split(prepared_flights(spark, data_dir))
+    prepared = with_split(model_flights(spark, data_dir))
     search = linear_search(prepared, scaled_entries(), FEATURES)
     test = prepared.where(F.col("is_test")).withColumn("prediction", search.model.predict(scaled_entries()))
-    quality = stats.regression_quality(test, LABEL, "prediction", group_by=["Route_index"])
-    cleaned = cleaning.clean_flights(_history(spark, data_dir))
-    routes = encoding.fit_frequency_index(cleaned, ["Route"]).select(
-        F.col("value").alias("Route"), F.col("index").alias("Route_index")
-    )
-    return lookup_join(quality, routes, "Route_index", "left").select("Route", "flights", "r2", "rmse")
+    return stats.regression_quality(test, LABEL, "prediction", group_by=["Route"])
 
 
 def _pca_scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ArtifactStore]:
-    prepared = prepared_flights(spark, data_dir)
+    prepared = model_flights(spark, data_dir)
     store = _store(spark, data_dir)
     pca = fitted_flight_pca(spark, prepared, store)
     return with_split(project(prepared, pca)), store
@@ -458,13 +467,13 @@ def tree_search(train: DataFrame) -> tree.TreeSearch:
 
 def cross_validate_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 3-fold R2 of each tree depth; the winner marked."""
-    prepared = with_split(prepared_flights(spark, data_dir))
+    prepared = with_split(model_flights(spark, data_dir))
     return tree_search(prepared.where(~F.col("is_test"))).table(spark)
 
 
 def tune_tree_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned tree's prediction for every prepared flight."""
-    prepared = with_split(prepared_flights(spark, data_dir))
+    prepared = with_split(model_flights(spark, data_dir))
     search = tree_search(prepared.where(~F.col("is_test")))
     store = _store(spark, data_dir)
     store.save("dt", search.model.save)
@@ -478,7 +487,7 @@ def tune_tree_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One depth-15, 32-bin tree on all prepared flights and its predictions."""
-    prepared = prepared_flights(spark, data_dir)
+    prepared = model_flights(spark, data_dir)
     model = tree.fit_tree(prepared, "features_scaled", LABEL, 15, TREE_MAX_BINS)
     return tree.predict(model, prepared, "features_scaled").select(*KEYS, LABEL, "prediction")
 
@@ -510,7 +519,7 @@ def train_and_compare(spark: SparkSession, data_dir: str) -> tuple[DataFrame, st
 
     lr = linear_search(prepared, scaled_entries(), FEATURES)
     lr_pca = linear_search(scored, [F.col(c) for c in PCA_COLUMNS], PCA_COLUMNS)
-    train = prepared.where(~F.col("is_test")).persist()
+    train = prepared.where(~F.col("is_test")).select("features_scaled", LABEL, "fold").persist()
     dt = tree_search(train)
     train.unpersist()
     dt_quality = stats.regression_quality(
@@ -624,9 +633,9 @@ def score_deliveries(spark: SparkSession, data_dir: str, model_name: str = "lr")
     return preds
 
 
-def score_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered flights scored with the saved linear model."""
-    return score_deliveries(spark, data_dir, "lr")
+def score_flight_files(spark: SparkSession, data_dir: str, model_name: str = "lr") -> DataFrame:
+    """Delivered flights scored with a saved model, the linear one by default."""
+    return score_deliveries(spark, data_dir, model_name)
 
 
 def scoring_metrics_by_model(spark: SparkSession, data_dir: str) -> DataFrame:

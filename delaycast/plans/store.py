@@ -12,6 +12,7 @@ import time
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +62,9 @@ class ArtifactStore:
     def latest(self, kind: str) -> str | None:
         try:
             reg = self.spark.read.parquet(self.registry)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         row = (
             reg.where(F.col("kind") == kind)

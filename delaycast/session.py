@@ -15,7 +15,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     On a cluster, build the session with the launcher instead and keep the
     same SQL settings; ``spark.checkpoint.dir`` must then name shared storage.
     """
-    return (
+    session = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("delaycast")
         .config("spark.ui.enabled", "false")
@@ -26,6 +26,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
+    shared_dir(session)  # jobs cut lineage below it
+    return session
 
 
 def shared_dir(spark: SparkSession) -> str:

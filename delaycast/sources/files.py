@@ -26,6 +26,7 @@ from __future__ import annotations
 import bz2
 import io
 import sys
+import uuid
 import zipfile
 from collections.abc import Iterator, Sequence
 
@@ -35,6 +36,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaycast.plans.ingest import Deliveries, IngestResult, ingest
+from delaycast.plans.store import write_table
+from delaycast.session import shared_dir
 
 # The archive reader runs in Python workers; shipping this module's
 # functions by value means workers need no installed copy of the package.
@@ -53,6 +56,7 @@ def _form_of(path):
 
 
 def _delivery_id(path):
+    """Id of a file, from its path as Spark's metadata column has it."""
     return F.abs(F.xxhash64(path))
 
 
@@ -66,13 +70,13 @@ def list_flight_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(paths if isinstance(paths, str) else list(paths))
-        .select("path", "length")
+        .select("path", "length", _delivery_id(F.col("_metadata.file_path")).alias("delivery_id"))
     )
     return (
         listing.withColumn("form", _form_of(F.col("path")))
         .where(F.col("form").isNotNull())
         .select(
-            _delivery_id(F.col("path")).alias("delivery_id"),
+            "delivery_id",
             "path",
             "form",
             F.lit("1970-01-01 00:00:00").cast("timestamp").alias("delivered_at"),
@@ -89,26 +93,31 @@ def text_lines(spark: SparkSession, manifest: DataFrame) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], LINES_SCHEMA)
 
-    def scan() -> DataFrame:
-        return spark.read.option("lineSep", "\n").text(paths).select(
-            F.col("_metadata.file_path").alias("path"),
+    # Written once: how files are split can differ from scan to scan.
+    scanned = write_table(
+        spark.read.option("lineSep", "\n").text(paths).select(
+            _delivery_id(F.col("_metadata.file_path")).alias("delivery_id"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line"),
-        )
+        ),
+        f"{shared_dir(spark)}/text-lines-{uuid.uuid4().hex}",
+    )
 
     # Rows of one split are read in order into one partition, so the row id
     # minus the split's first row id is the line's position in the split.
-    splits = scan().groupBy("path", "block").agg(
+    splits = scanned.groupBy("delivery_id", "block").agg(
         F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("rows")
     )
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("delivery_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("rows").over(earlier), F.lit(0))).checkpoint(
         eager=True
     )
-    numbered = lookup_join(scan(), splits.select("path", "block", "first_id", "offset"), ["path", "block"], "inner")
+    numbered = lookup_join(
+        scanned, splits.select("delivery_id", "block", "first_id", "offset"), ["delivery_id", "block"], "inner"
+    )
     return numbered.select(
-        _delivery_id(F.col("path")).alias("delivery_id"),
+        "delivery_id",
         F.lit(None).cast("string").alias("member"),
         (F.col("offset") + F.col("row_id") - F.col("first_id") + 1).cast("int").alias("line_no"),
         "line",

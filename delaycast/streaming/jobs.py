@@ -1,8 +1,9 @@
 """Streaming jobs over the delivered files of an input folder.
 
 Each job streams the delivery manifest table of the folder, keeps its
-state and checkpoint in a fresh folder below the shared folder, runs until
-every delivery is processed and returns the current result.
+state and checkpoint in one lasting folder per input folder, runs until every
+delivery is processed and returns the current result.  A job that was stopped
+goes on with the deliveries that are still missing.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from delaycast.plans import modeling
 from delaycast.plans.store import new_run_dir, write_table
-from delaycast.session import table_path
+from delaycast.session import dataset_dir, table_path
 from delaycast.streaming.deliveries import manifest_stream, run_delivery_stream
 from delaycast.streaming.state import DeliveryState
 
@@ -21,17 +22,17 @@ DELIVERIES_PER_COMMIT: int | None = None
 
 
 def _run(spark: SparkSession, data_dir: str, job: str, scorer=None) -> tuple[DeliveryState, str]:
-    root = new_run_dir(spark, data_dir, job)
+    lasting = dataset_dir(spark, data_dir, f"{job}-state")
     stream = manifest_stream(spark, data_dir.rstrip("/"), "delivered_files.parquet")
     run_delivery_stream(
         stream,
         table_path(data_dir, "delivered_lines"),
-        f"{root}/state",
-        f"{root}/checkpoint",
+        f"{lasting}/state",
+        f"{lasting}/checkpoint",
         DELIVERIES_PER_COMMIT,
         scorer,
     )
-    return DeliveryState(spark, f"{root}/state"), root
+    return DeliveryState(spark, f"{lasting}/state"), new_run_dir(spark, data_dir, job)
 
 
 def stream_ingest_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:

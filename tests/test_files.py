@@ -7,7 +7,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from delaycast.layout import HEADER_LINE
-from delaycast.sources.files import read_flight_files
+from delaycast.sources.files import list_flight_files, read_flight_files, text_lines
 
 # Made-up flight lines for the test.
 GOOD = [
@@ -100,3 +100,24 @@ def test_line_numbers_exact_across_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(rows) == 60000
     assert all(r["line_no"] == r["FlightNum"] + 1 for r in rows)
+
+
+def test_names_with_spaces_and_percent_signs_keep_their_lines(spark, scratch):
+    for name in ("f 01.csv", "f%2002.csv", "f_03.csv"):
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write(_text(GOOD))
+    assert read_flight_files(spark, scratch).flights.count() == 3 * len(GOOD)
+
+
+def test_line_numbers_hold_when_files_are_split_anew(spark, scratch):
+    with open(os.path.join(scratch, "long.csv"), "w") as f:
+        f.writelines(f"line {k}\n" for k in range(1, 100_001))
+    manifest = list_flight_files(spark, scratch)
+    setting = "spark.sql.leafNodeDefaultParallelism"
+    try:
+        spark.conf.set(setting, 3)
+        lines = text_lines(spark, manifest)
+        spark.conf.set(setting, 7)
+        assert lines.where(F.concat(F.lit("line "), "line_no") == F.col("line")).count() == 100_000
+    finally:
+        spark.conf.unset(setting)

@@ -179,3 +179,23 @@ def test_upsert_is_idempotent(spark, small_dir):
     assert sorted(map(tuple, once.collect()), key=key) == sorted(map(tuple, twice.collect()), key=key)
     untouched = history.join(parsed.select("source_file").distinct(), "source_file", "left_anti")
     assert untouched.count() == once.where("delivery_id IS NULL").count()
+
+
+def test_numbers_followed_by_a_carriage_return_are_rejected(spark):
+    from delaycast.functions.scalars import int_token, int_token_ok
+
+    rows = spark.createDataFrame([("12",), ("-3",), ("12\r",), ("12\r\r",), ("12\n",)], "t string")
+    found = rows.select(int_token_ok("t"), int_token("t")).collect()
+    assert [tuple(r) for r in found] == [(True, 12), (True, -3), (False, None), (False, None), (False, None)]
+
+
+def test_ranking_by_frequency_over_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(encoding, "_VALUES_PER_PARTITION", 500)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        values = spark.range(20_000).selectExpr("'c' AS column_name", "cast(id AS string) AS value", "id % 7 AS flights")
+        ranked = encoding.rank_by_frequency(values).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    expected = sorted(ranked, key=lambda r: (-r["flights"], r["value"]))
+    assert [r["index"] for r in expected] == list(range(20_000))
