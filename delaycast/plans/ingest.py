@@ -46,18 +46,15 @@ class IngestResult:
 def ingest(deliveries: Deliveries, out_dir: str | None = None) -> IngestResult:
     """Typed flights and quarantined lines of the chosen source per name.
 
-    With ``out_dir`` both tables are written there (``flights``,
-    ``quarantine``) and returned read back.
+    With ``out_dir`` every line is parsed once into one table there
+    (``parsed``), and both results are read from it.
     """
     sources = delivered.source_table(deliveries.files, deliveries.lines)
     chosen = sources.where(F.col("chosen"))
     classified = delivered.classify_lines(deliveries.lines, chosen)
-    flights = delivered.flight_rows(classified)
-    quarantine = delivered.quarantined_lines(classified)
     if out_dir is not None:
-        flights = write_table(flights, f"{out_dir}/flights")
-        quarantine = write_table(quarantine, f"{out_dir}/quarantine")
-    return IngestResult(flights, quarantine, sources)
+        classified = write_table(delivered.parsed_lines(classified), f"{out_dir}/parsed")
+    return IngestResult(delivered.flight_rows(classified), delivered.quarantined_lines(classified), sources)
 
 
 def ingest_flight_directory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,9 +192,34 @@ def classify_lines(lines: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
+def accepted() -> Column:
+    """Whether a line becomes a flight row: good header, data line, valid fields."""
+    return F.col("header_ok") & F.col("is_data") & F.col("valid")
+
+
 def accepted_rows(classified: DataFrame) -> DataFrame:
-    """Lines that become flight rows: good header, data line, valid fields."""
-    return classified.where(F.col("header_ok") & F.col("is_data") & F.col("valid"))
+    """Lines that become flight rows."""
+    return classified.where(accepted())
+
+
+def parsed_lines(classified: DataFrame) -> DataFrame:
+    """What flight rows and quarantined lines need, to be written once.
+
+    Lines that are neither are left out, and the text is kept only where it
+    is quarantined.
+    """
+    return classified.where(accepted() | F.col("reason").isNotNull()).select(
+        *LAYOUT_NAMES,
+        "delivery_id",
+        "member",
+        "base_name",
+        "line_no",
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        "reason",
+        "header_ok",
+        "is_data",
+        "valid",
+    )
 
 
 def flight_rows(classified: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
