@@ -10,12 +10,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows read to pick the shift of each column before the moment pass.
-PILOT_ROWS = 10_000
-
 
 @dataclass
 class Moments:
@@ -65,38 +64,35 @@ def grouped_moments(
 ) -> dict[object, Moments]:
     """Count, means and population covariance per group, in one pass.
 
-    Each column is shifted by a value taken from the data (the approximate
-    median of a small leading sample), then plain sums of the shifted values
-    and their pairwise products are aggregated -- one buffer slot per sum,
-    partial aggregation before the shuffle.  Shifting by a central value
-    keeps the sums well conditioned; a constant column gives exactly zero
-    variance.  Only (k+1)(k+2)/2 numbers per group reach the driver.
+    Plain sums of the values and of their pairwise products are aggregated:
+    one buffer slot per sum, partial aggregation before the shuffle.  This is
+    exact enough for columns whose mean is not far larger than their
+    deviation, as with scaled features; a variance below 1e-12 of the mean
+    square counts as zero.  Only (k+1)(k+2)/2 numbers per group reach the
+    driver.
     """
     k = len(exprs)
     rows = complete_rows(df, exprs, group)
-    pilot = rows.limit(PILOT_ROWS).agg(
-        *[F.percentile_approx(f"v{i}", 0.5, 100).alias(f"k{i}") for i in range(k)]
-    ).first()
-    shift = [float(pilot[f"k{i}"]) if pilot and pilot[f"k{i}"] is not None else 0.0 for i in range(k)]
-    z = [F.col(f"v{i}") - F.lit(shift[i]) for i in range(k)]
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(z[i]).alias(f"s{i}") for i in range(k)]
+    v = [F.col(f"v{i}") for i in range(k)]
+    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(v[i]).alias(f"s{i}") for i in range(k)]
     for i in range(k):
         for j in range(i, k):
-            aggs.append(F.sum(z[i] * z[j]).alias(f"p{i}_{j}"))
+            aggs.append(F.sum(v[i] * v[j]).alias(f"p{i}_{j}"))
     out: dict[object, Moments] = {}
     result = rows.groupBy("g").agg(*aggs) if group is not None else rows.agg(F.lit(0).alias("g"), *aggs)
     for r in result.collect():
         n = float(r["n"])
         if n == 0:
             continue
-        centre = np.array([r[f"s{i}"] / n for i in range(k)])
+        mean = np.array([r[f"s{i}"] / n for i in range(k)])
         cov = np.zeros((k, k))
         for i in range(k):
             for j in range(i, k):
-                cov[i, j] = cov[j, i] = r[f"p{i}_{j}"] / n - centre[i] * centre[j]
+                cov[i, j] = cov[j, i] = r[f"p{i}_{j}"] / n - mean[i] * mean[j]
         for i in range(k):
-            cov[i, i] = max(cov[i, i], 0.0)
-        out[r["g"]] = Moments(n, centre + np.array(shift), cov)
+            if cov[i, i] <= 1e-12 * r[f"p{i}_{i}"] / n:
+                cov[i, :] = cov[:, i] = 0.0
+        out[r["g"]] = Moments(n, mean, cov)
     return out
 
 
@@ -106,20 +102,26 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``(col_a, col_b, corr)`` with ``len(columns)**2`` rows.  The diagonal is
     1.0; a pair with a constant column, or any pair over fewer than two
     rows, is NULL.  Rows with a NULL or NaN in any listed column are left
-    out.  One pass of shifted sums (see ``grouped_moments``); only the d x d
-    matrix reaches the driver.
+    out.  The vectors are kept for MLlib's passes; only the d x d matrix
+    reaches the driver.
     """
     cols = list(columns)
-    m = grouped_moments(df, [F.col(c) for c in cols]).get(0)
+    complete = complete_rows(df, [F.col(c) for c in cols])
+    values = F.array(*[F.col(f"v{i}") for i in range(len(cols))])
+    vectors = complete.select(array_to_vector(values).alias("v")).persist()
+    try:
+        seen = vectors.select(Summarizer.metrics("count", "min", "max").summary(F.col("v")).alias("s")).first()["s"]
+        varies = np.zeros(len(cols), bool)
+        if seen["count"] >= 2:
+            varies = seen["max"].toArray() > seen["min"].toArray()
+        corr = Correlation.corr(vectors, "v").first()[0].toArray() if varies.any() else None
+    finally:
+        vectors.unpersist()
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            v = None
-            if m is not None and m.n >= 2 and m.cov[i, i] > 0 and m.cov[j, j] > 0:
-                v = 1.0 if i == j else float(
-                    max(-1.0, min(1.0, m.cov[i, j] / np.sqrt(m.cov[i, i] * m.cov[j, j])))
-                )
-            rows.append((a, b, v))
+            known = varies[i] and varies[j] and not np.isnan(corr[i, j])
+            rows.append((a, b, float(np.clip(corr[i, j], -1.0, 1.0)) if known else None))
     return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
