@@ -13,6 +13,7 @@ is written below the shared folder and registered only once complete.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.regression import DecisionTreeRegressionModel
@@ -500,15 +501,19 @@ REPORT_SCHEMA = (
 )
 
 
-def train_and_compare(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+def train_and_compare(
+    spark: SparkSession, data_dir: str, history: DataFrame | None = None
+) -> tuple[DataFrame, str]:
     """Tune lr, dt and lr_pca over one holdout; save them as one bundle.
 
+    Flights come from the folder's history table unless ``history`` is given.
     Returns the comparison report and the bundle folder, which holds the
     scaler, the PCA and the three winning models.
     """
     store = _store(spark, data_dir)
     out = new_run_dir(spark, data_dir, "train")
-    prep = prepare(spark, _history(spark, data_dir), store, f"{out}/prepare")
+    history = _history(spark, data_dir) if history is None else history
+    prep = prepare(spark, history, store, f"{out}/prepare")
     prepared = with_split(prep.table)
     write_table(
         stats.correlation_matrix(prep.table, CORRELATION_COLUMNS), f"{out}/numeric_correlation"
@@ -570,11 +575,13 @@ class SavedModels:
         )
 
 
-def saved_models(spark: SparkSession, data_dir: str) -> SavedModels:
-    """The newest saved bundle; trained first when none exists yet."""
+def saved_models(
+    spark: SparkSession, data_dir: str, history: Callable[[], DataFrame | None] = lambda: None
+) -> SavedModels:
+    """The newest saved bundle; trained first, on ``history()``, when none exists yet."""
     path = _store(spark, data_dir).latest("delay_models")
     if path is None:
-        path = train_and_compare(spark, data_dir)[1]
+        path = train_and_compare(spark, data_dir, history())[1]
     return SavedModels.load(spark, path)
 
 
@@ -620,12 +627,17 @@ def check_model_name(model_name: str) -> None:
 
 
 def score_deliveries(spark: SparkSession, data_dir: str, model_name: str = "lr") -> DataFrame:
-    """Score delivered flights with a saved model; write predictions, the
-    count of flights left out for range, and R2/RMSE over labelled rows."""
+    """Score the delivered flights of a folder of tables with a saved model."""
     check_model_name(model_name)
     models = saved_models(spark, data_dir)
     out = new_run_dir(spark, data_dir, f"score_{model_name}")
     flights = ingest(read_deliveries(spark, data_dir), f"{out}/ingest").flights
+    return write_scores(models, flights, model_name, out)
+
+
+def write_scores(models: SavedModels, flights: DataFrame, model_name: str, out: str) -> DataFrame:
+    """Write predictions, the count of flights left out for range, and
+    R2/RMSE over labelled rows; return the predictions."""
     ready, left_out = scorable(flights)
     write_table(left_out.agg(F.count(F.lit(1)).alias("left_out_for_range")), f"{out}/left_out")
     preds = write_table(score(models, ready, model_name), f"{out}/predictions")
@@ -655,7 +667,6 @@ def scoring_metrics_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
-
 def scoring_metrics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """R2 and RMSE of each saved model per flight month of the labelled
     delivered flights: a month whose error grows shows when retraining is

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from delaycast.layout import FEATURES, LINEAR_ELASTIC_NET_PARAMS, LINEAR_REG_PARAMS, TREE_MAX_DEPTHS
-from delaycast.operators import linear
+from delaycast.operators import linear, stats, tree
 from delaycast.plans import modeling
 
 
@@ -121,6 +121,46 @@ def test_tree_predictions_obey_leaf_laws(spark, small_dir, prepared):
     assert len(set(p)) <= 2**depth
 
 
+def test_tree_cross_validation_equals_separate_fits(spark, small_dir):
+    first = modeling.cross_validate_tree(spark, small_dir).orderBy("candidate").first()
+    train = modeling.with_split(modeling.model_flights(spark, small_dir)).where(~F.col("is_test"))
+    scores = []
+    for k in range(3):
+        model = tree.fit_tree(
+            train.where(F.col("fold") != k), "features_scaled", "ArrDelay", first["max_depth"], first["max_bins"]
+        )
+        held = tree.predict(model, train.where(F.col("fold") == k), "features_scaled")
+        scores.append(stats.regression_quality(held, "ArrDelay", "prediction").first()["r2"])
+    assert first["mean_r2"] == pytest.approx(np.mean(scores), abs=1e-6)
+
+
+def test_fitted_tree_predicts_the_mean_label_of_each_leaf(spark, small_dir):
+    leaves = modeling.regression_tree_fit(spark, small_dir).groupBy("prediction").agg(F.avg("ArrDelay").alias("mean"))
+    rows = leaves.collect()
+    assert 1 < len(rows) <= 2**15
+    assert [r["prediction"] for r in rows] == pytest.approx([r["mean"] for r in rows], abs=1e-6)
+
+
+def test_tuned_component_model_equals_a_refit_on_training_scores(spark, small_dir):
+    keys = ["source_file", "line_no"]
+    preds = modeling.tune_pca_delay_model(spark, small_dir)
+    scores = modeling.with_split(modeling.pca_projection(spark, small_dir))
+    z = np.array([r[:] for r in scores.where(~F.col("is_test")).select(*modeling.PCA_COLUMNS, "ArrDelay").collect()], float)
+    first = preds.first()
+    moments = linear.Moments(len(z), z.mean(0), np.cov(z.T, bias=True))
+    b, beta = linear.solve_elastic_net(moments, first["reg_param"], first["elastic_net"])
+    rows = preds.join(scores.select(*keys, *modeling.PCA_COLUMNS).dropDuplicates(keys), keys).collect()
+    assert len(rows) == scores.count()
+    want = [b + np.array([r[c] for c in modeling.PCA_COLUMNS]) @ beta for r in rows]
+    assert [r["prediction"] for r in rows] == pytest.approx(want, rel=1e-4, abs=1e-4)
+
+
+def test_model_input_equals_the_prepared_table(spark, small_dir, prepared):
+    got = modeling.select_features_and_label(spark, small_dir)
+    want = prepared.select(*got.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_train_compare_and_reload(spark, mid_dir):
     report, bundle = modeling.train_and_compare(spark, mid_dir)
     rows = {r["model"]: r for r in report.collect()}
