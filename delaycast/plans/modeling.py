@@ -219,7 +219,7 @@ def model_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = cleaning.clean_flights(history)
     featured = cleaned.withColumn("DepTimePeriod", encoding.departure_period("CRSDepTime"))
     scaled = factors.scale_columns(FEATURES).alias("features_scaled")
-    return featured.select(*KEYS, LABEL, "Month", "DepTimePeriod", "Route", scaled)
+    return featured.select(*KEYS, LABEL, "Month", "DepTimePeriod", "Origin", "Dest", "Route", scaled)
 
 
 # ---------------------------------------------------------------- queries
@@ -345,13 +345,15 @@ def principal_component_regression(spark: SparkSession, data_dir: str) -> DataFr
     return linear_fit(scores, entries, PCA_COLUMNS, 0.001, 0.0).table(spark)
 
 
-def linear_search(df: DataFrame, entries: list[Column], terms: list[str]) -> linear.LinearSearch:
+def linear_search(
+    df: DataFrame, entries: list[Column], terms: list[str], label: str = LABEL
+) -> linear.LinearSearch:
     """Grid search over ``LINEAR_GRID`` from one aggregate of fold moments.
 
     ``df`` carries ``is_test`` and ``fold``; test rows form group -1.
     """
     part = F.when(F.col("is_test"), F.lit(-1)).otherwise(F.col("fold"))
-    moments = linear.grouped_moments(df, entries, F.col(LABEL), part)
+    moments = linear.grouped_moments(df, entries, F.col(label), part)
     d = len(entries)
     folds = {f: moments.get(f, linear.Moments.empty(d + 1)) for f in range(NUM_FOLDS)}
     return linear.cross_validate(folds, terms, LINEAR_GRID, moments.get(-1, linear.Moments.empty(d + 1)))
@@ -369,19 +371,27 @@ def _holdout_table(spark: SparkSession, r2, rmse, n) -> DataFrame:
 
 
 def tune_linear(
-    spark: SparkSession, df: DataFrame, entries: list[Column], terms: list[str], store: ArtifactStore, kind: str
+    spark: SparkSession,
+    df: DataFrame,
+    entries: list[Column],
+    terms: list[str],
+    store: ArtifactStore,
+    kind: str,
+    label: str = LABEL,
 ) -> Tuned:
-    search = linear_search(df, entries, terms)
+    """Search, refit and save a linear model of any label; predict every row."""
+    search = linear_search(df, entries, terms, label)
+    search.model.params["label"] = label
     store.save(kind, lambda p: search.model.save(spark, p))
     preds = df.select(
         *KEYS,
         "is_test",
-        LABEL,
+        label,
         search.model.predict(entries).alias("prediction"),
         F.lit(search.model.params["reg_param"]).cast("double").alias("reg_param"),
         F.lit(search.model.params["elastic_net"]).cast("double").alias("elastic_net"),
     )
-    holdout = stats.regression_quality(preds.where(F.col("is_test")), LABEL, "prediction")
+    holdout = stats.regression_quality(preds.where(F.col("is_test")), label, "prediction")
     return Tuned(preds, search, holdout)
 
 
@@ -502,15 +512,16 @@ REPORT_SCHEMA = (
 
 
 def train_and_compare(
-    spark: SparkSession, data_dir: str, history: DataFrame | None = None
+    spark: SparkSession, data_dir: str, history: DataFrame | None = None, store: ArtifactStore | None = None
 ) -> tuple[DataFrame, str]:
     """Tune lr, dt and lr_pca over one holdout; save them as one bundle.
 
-    Flights come from the folder's history table unless ``history`` is given.
+    Flights come from the folder's history table unless ``history`` is given,
+    and models go to the folder's own store unless ``store`` is.
     Returns the comparison report and the bundle folder, which holds the
     scaler, the PCA and the three winning models.
     """
-    store = _store(spark, data_dir)
+    store = store or _store(spark, data_dir)
     out = new_run_dir(spark, data_dir, "train")
     history = _history(spark, data_dir) if history is None else history
     prep = prepare(spark, history, store, f"{out}/prepare")
@@ -588,6 +599,15 @@ def saved_models(
 DELIVERY_KEYS = ["source_file", "line_no", "delivery_id"]
 
 
+def in_range() -> Column:
+    """Whether a flight's clock and calendar values lie within the bucket edges."""
+    return (
+        F.col("CRSDepTime").between(0, 2400)
+        & F.col("DayofMonth").between(1, 31)
+        & F.col("DayOfWeek").between(1, 7)
+    )
+
+
 def scorable(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Delivered flights ready to score, and those left out for range.
 
@@ -596,12 +616,7 @@ def scorable(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
     set aside instead of stopping the job.
     """
     cleaned = cleaning.clean_flights(flights, DELIVERY_KEYS, optional=[LABEL])
-    in_range = (
-        F.col("CRSDepTime").between(0, 2400)
-        & F.col("DayofMonth").between(1, 31)
-        & F.col("DayOfWeek").between(1, 7)
-    )
-    return cleaned.where(in_range), cleaned.where(~in_range)
+    return cleaned.where(in_range()), cleaned.where(~in_range())
 
 
 def score(
