@@ -248,10 +248,10 @@ def numeric_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.correlation_matrix(encoded_flights(_history(spark, data_dir)), CORRELATION_COLUMNS)
 
 
-def with_split(df: DataFrame) -> DataFrame:
+def with_split(df: DataFrame, test_fraction: float = TEST_FRACTION) -> DataFrame:
     """Add the shared holdout flag and the training fold."""
     return df.withColumns(
-        {"is_test": splits.is_test(KEYS, TEST_FRACTION), "fold": splits.fold(KEYS, NUM_FOLDS)}
+        {"is_test": splits.is_test(KEYS, test_fraction), "fold": splits.fold(KEYS, NUM_FOLDS)}
     )
 
 
@@ -512,7 +512,11 @@ REPORT_SCHEMA = (
 
 
 def train_and_compare(
-    spark: SparkSession, data_dir: str, history: DataFrame | None = None, store: ArtifactStore | None = None
+    spark: SparkSession,
+    data_dir: str,
+    history: DataFrame | None = None,
+    store: ArtifactStore | None = None,
+    test_fraction: float = TEST_FRACTION,
 ) -> tuple[DataFrame, str]:
     """Tune lr, dt and lr_pca over one holdout; save them as one bundle.
 
@@ -525,7 +529,7 @@ def train_and_compare(
     out = new_run_dir(spark, data_dir, "train")
     history = _history(spark, data_dir) if history is None else history
     prep = prepare(spark, history, store, f"{out}/prepare")
-    prepared = with_split(prep.table)
+    prepared = with_split(prep.table, test_fraction)
     write_table(
         stats.correlation_matrix(prep.table, CORRELATION_COLUMNS), f"{out}/numeric_correlation"
     )
@@ -542,14 +546,8 @@ def train_and_compare(
         tree.predict(dt.model, prepared.where(F.col("is_test")), "features_scaled"), LABEL, "prediction"
     ).first()
 
-    def write_bundle(path: str) -> None:
-        prep.factors.save(spark, f"{path}/scaler")
-        pca.save(f"{path}/pca")
-        lr.model.save(spark, f"{path}/lr")
-        dt.model.save(f"{path}/dt")
-        lr_pca.model.save(spark, f"{path}/lr_pca")
-
-    bundle = store.save("delay_models", write_bundle)
+    models = SavedModels(prep.factors, pca, lr.model, dt.model, lr_pca.model)
+    bundle = store.save("delay_models", lambda p: models.save(spark, p))
     rows = [
         ("lr", lr.model.params["reg_param"], lr.model.params["elastic_net"], None, None, *lr.holdout),
         ("dt", None, None, dt.depths[dt.best], TREE_MAX_BINS, dt_quality["r2"], dt_quality["rmse"]),
@@ -585,6 +583,13 @@ class SavedModels:
             linear.LinearModel.load(spark, f"{path}/lr_pca"),
         )
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.factors.save(spark, f"{path}/scaler")
+        self.pca.save(f"{path}/pca")
+        self.lr.save(spark, f"{path}/lr")
+        self.dt.save(f"{path}/dt")
+        self.lr_pca.save(spark, f"{path}/lr_pca")
+
 
 def saved_models(
     spark: SparkSession, data_dir: str, history: Callable[[], DataFrame | None] = lambda: None
