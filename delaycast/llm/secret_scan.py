@@ -72,7 +72,9 @@ def linked_spans(text: str, plain: list[Span]) -> list[Span]:
     if not weak and not plain:
         return []
     weak += [(m.start(), 4, m.end()) for m in RANDOM.finditer(text) if _random_looking(m[0])]
-    weak = [w for w in weak if not any(p[0] < w[2] and w[0] < p[2] for p in _around(plain, w))]
+    # Spans of one kind don't overlap each other, so the neighbours of that kind tell.
+    plain_kinds = [[p for p in plain if p[1] == k] for k in range(3)]
+    weak = [w for w in weak if not any(p[0] < w[2] and w[0] < p[2] for found in plain_kinds for p in _around(found, w))]
     by_kind = {name: sorted(s for s in (*plain, *weak) if s[1] == k) for k, name in enumerate(KINDS)}
     return [w for w in weak if any(_in_scope(text, w, o) for kind in COMPLEMENTS[KINDS[w[1]]] for o in _around(by_kind[kind], w))]
 

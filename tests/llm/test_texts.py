@@ -85,6 +85,8 @@ def test_parts_of_credentials_count_only_together():
     assert kinds("user: somebody\n\nkey Xy12Zt90Qw34Er56Ab78") == []
     assert kinds("see https://example.org/page for more") == []
     assert kinds('api_key = "abcdef" at https://example.org') == ["assign", "endpoint"]
+    inside = "secret=" + "ab12" * 6 + ".Xy12Zt90Qw34Er56"
+    assert kinds("user: somebody " + inside) == ["account", "assign", "hex"]
     assert kinds("secret:token:abcdef") == [] and kinds("secret:abc") == []
 
 
