@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +28,28 @@ def usable_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def sample(labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS) -> DataFrame:
-    """Up to ``rows_per_class`` documents of each label, chosen by the hash of their id."""
+    """Up to ``rows_per_class`` documents of each label, chosen by the hash of their id.
+
+    ``weight`` is the number of labelled documents that each one stands for, so
+    that weighted rows keep the labels' shares however large the input is.
+    """
     by_hash = F.xxhash64("doc_id")
-    parts = [labels.where(F.col("label") == k).orderBy(by_hash, "doc_id").limit(rows_per_class) for k in (0, 1)]
+    counts = {r.label: r["count"] for r in labels.groupBy("label").count().collect()}
+    parts = [
+        labels.where(F.col("label") == k)
+        .orderBy(by_hash, "doc_id")
+        .limit(rows_per_class)
+        .withColumn("weight", F.lit(max(counts.get(k, 0) / rows_per_class, 1.0)))
+        for k in (0, 1)
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
+def even(weights: np.ndarray) -> np.ndarray:
+    """Weights with a mean of 1: a sample counts as many rows as it has."""
+    return weights / weights.mean() if len(weights) else weights
+
+
 def with_labels(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The texts of sampled documents with their labels; a sample is small enough to broadcast."""
+    """The texts of sampled documents with their labels and weights; a sample is small enough to broadcast."""
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from delaycast.llm.labelled import sample, usable_labels, with_labels
+from delaycast.llm.labelled import even, sample, usable_labels, with_labels
 from delaycast.llm.quality_trees import SYMBOLS
 from delaycast.llm.texts import repeats, slices, span_hashes, spans, text_bytes, totals, windows
 
@@ -141,8 +141,8 @@ class Field(NamedTuple):
             labels[past[: len(at)]] = came[at, labels[at]]
         return labels
 
-    def expected(self, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
-        """Probability of content for every line, and expected numbers of neighbouring labels."""
+    def expected(self, lines: Lines, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of content for every line, and expected numbers of neighbouring labels, by the lines' weights."""
         scores, steps = self.steps(lines)
         ahead, behind = scores.copy(), np.zeros_like(scores)
         for past, at in zip(steps, steps[1:]):
@@ -154,22 +154,22 @@ class Field(NamedTuple):
             behind[past] = np.logaddexp.reduce(self.next + later[:, None, :], axis=2)
             both = ahead[past][:, :, None] + self.next + later[:, None, :]
             both -= np.logaddexp.reduce(both.reshape(len(at), 4), axis=1)[:, None, None]
-            pairs += np.exp(both).sum(0)
+            pairs += np.tensordot(weights[at], np.exp(both), 1)
         total = ahead + behind
         return 1 / (1 + np.exp(np.clip(total[:, 0] - total[:, 1], -60, 60))), pairs
 
 
-def fit_field(lines: Lines, labels: np.ndarray) -> Field:
-    """Maximum penalised likelihood of the lines' labels by gradient steps (Adam)."""
+def fit_field(lines: Lines, labels: np.ndarray, weights: np.ndarray) -> Field:
+    """Maximum penalised likelihood of the lines' labels by gradient steps (Adam); a text's lines weigh the same."""
     same_text = lines.text[1:] == lines.text[:-1]
     seen = np.zeros((2, 2))
-    np.add.at(seen, (labels[:-1][same_text], labels[1:][same_text]), 1)
+    np.add.at(seen, (labels[:-1][same_text], labels[1:][same_text]), weights[1:][same_text])
     width = lines.looks.shape[1]
     x = np.zeros(width + 4)
     mean, square = np.zeros_like(x), np.zeros_like(x)
     for step in range(1, STEPS + 1):
-        content, pairs = Field(x[:width], x[width:].reshape(2, 2)).expected(lines)
-        slope = np.concatenate([lines.looks.T @ (content - labels), (pairs - seen).ravel()]) / len(labels) + PENALTY * x
+        content, pairs = Field(x[:width], x[width:].reshape(2, 2)).expected(lines, weights)
+        slope = np.concatenate([lines.looks.T @ (weights * (content - labels)), (pairs - seen).ravel()]) / weights.sum() + PENALTY * x
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         x = x - 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return Field(x[:width], x[width:].reshape(2, 2))
@@ -180,7 +180,7 @@ def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, lines = measure(batch.column("text"))
         at = np.searchsorted(lines.text, np.arange(batch.num_rows + 1)) * LOOKS
         looks = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(lines.looks.ravel()))
-        yield pa.record_batch([batch.column("doc_id"), batch.column("label"), looks], ["doc_id", "label", "looks"])
+        yield pa.record_batch([*(batch.column(c) for c in ("doc_id", "label", "weight")), looks], ["doc_id", "label", "weight", "looks"])
 
 
 def fit_lines(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS) -> Field:
@@ -189,16 +189,16 @@ def fit_lines(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER
     Lines of documents with quality 1 are taken as content, those of the others
     as boilerplate.  Without both labels all lines are content.
     """
-    rows = with_labels(docs, sample(usable_labels(labels, "quality"), rows_per_class)).select("doc_id", "label", "text")
+    rows = with_labels(docs, sample(usable_labels(labels, "quality"), rows_per_class)).select("doc_id", "label", "weight", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    found = rows.mapInArrow(_seen, f"doc_id {kind}, label int, looks array<double>").toArrow().sort_by("doc_id")
+    found = rows.mapInArrow(_seen, f"doc_id {kind}, label int, weight double, looks array<double>").toArrow().sort_by("doc_id")
     label = found.column("label").to_numpy()
     if len(np.unique(label)) < 2:
         return Field(np.eye(LOOKS)[0], np.zeros((2, 2)))
     looks = found.column("looks").combine_chunks()
     text = np.repeat(np.arange(len(label)), looks.value_lengths().to_numpy() // LOOKS)
     lines = Lines(text, np.ones(len(text)), looks.flatten().to_numpy().reshape(-1, LOOKS))
-    return fit_field(lines, label[text])
+    return fit_field(lines, label[text], even(found.column("weight").to_numpy())[text])
 
 
 def _judged(field: Field):

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from delaycast.llm.labelled import ROWS_PER_CLASS, held_out, sample, usable_labels, with_labels
+from delaycast.llm.labelled import ROWS_PER_CLASS, even, held_out, sample, usable_labels, with_labels
 from delaycast.llm.texts import repeats, slices, span_hashes, spans, text_bytes, totals, windows
 
 BINS = 32
@@ -93,10 +93,10 @@ class Trees(NamedTuple):
         return 1 / (1 + np.exp(-total))
 
 
-def grow(rows: np.ndarray, labels: np.ndarray, trees: int = TREES, depth: int = DEPTH) -> Trees:
-    """Fit trees to 0/1 labels; with one class or no rows the score is constant."""
+def grow(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray, trees: int = TREES, depth: int = DEPTH) -> Trees:
+    """Fit trees to weighted 0/1 labels; with one class or no rows the score is constant."""
     inner = 2**depth - 1
-    rate = (labels.sum() + 1) / (len(labels) + 2)
+    rate = (weights @ labels + 1) / (weights.sum() + 2)
     start = float(np.log(rate / (1 - rate)))
     if len(np.unique(labels)) < 2:
         return Trees(start, np.zeros((0, inner), np.int64), np.zeros((0, inner)), np.zeros((0, inner + 1)))
@@ -107,7 +107,7 @@ def grow(rows: np.ndarray, labels: np.ndarray, trees: int = TREES, depth: int =
     found: list[tuple] = []
     for _ in range(trees):
         p = 1 / (1 + np.exp(-total))
-        slope, bend = labels - p, p * (1 - p)
+        slope, bend = weights * (labels - p), weights * p * (1 - p)
         feature, cut = np.zeros(inner, np.int64), np.full(inner, np.inf)
         node = np.zeros(len(rows), np.int64)
         for level in range(depth):
@@ -134,17 +134,17 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         rows = statistics(batch.column("text"))
         values = pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), rows.shape[1]).cast(pa.list_(pa.float64()))
-        yield pa.record_batch([batch.column("label"), values], ["label", "row"])
+        yield pa.record_batch([batch.column("label"), batch.column("weight"), values], ["label", "weight", "row"])
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS) -> Trees:
     """Trees for ``labels.quality``, fitted on up to ``rows_per_class`` documents of each label."""
     chosen = with_labels(docs, sample(usable_labels(labels, "quality"), rows_per_class))
-    found = chosen.select("label", "text").mapInArrow(_measured, "label int, row array<double>").toArrow()
+    found = chosen.select("label", "weight", "text").mapInArrow(_measured, "label int, weight double, row array<double>").toArrow()
     rows = found.column("row").combine_chunks().flatten().to_numpy().reshape(-1, len(STATISTICS))
-    y = found.column("label").to_numpy()
+    y, weights = (found.column(c).to_numpy() for c in ("label", "weight"))
     order = np.lexsort((*rows.T, y))  # the order in which rows arrive doesn't matter
-    return grow(rows[order], y[order].astype(float))
+    return grow(rows[order], y[order].astype(float), even(weights[order]))
 
 
 def _scored(trees: Trees):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaycast.llm.labelled import ROWS_PER_CLASS, sample, usable_labels, with_labels
+from delaycast.llm.labelled import ROWS_PER_CLASS, even, sample, usable_labels, with_labels
 from delaycast.llm.rows import written
 from delaycast.llm.texts import LOWER, mixed, slices, spans, text_bytes
 
@@ -101,11 +101,13 @@ class Grades(NamedTuple):
         return 1 / (1 + np.exp(np.clip(self.cuts - level[:, None], -60, 60)))
 
 
-def fit_cumulative_link(model: Grades, text: np.ndarray, place: np.ndarray, value: np.ndarray, grades: np.ndarray) -> Grades:
-    """Maximum penalised likelihood by gradient steps (Adam); cuts stay in order."""
+def fit_cumulative_link(
+    model: Grades, text: np.ndarray, place: np.ndarray, value: np.ndarray, grades: np.ndarray, weights: np.ndarray
+) -> Grades:
+    """Maximum penalised likelihood of weighted texts by gradient steps (Adam); cuts stay in order."""
     top = len(model.cuts)
     beyond = grades[:, None] > np.arange(top)
-    share = np.clip(beyond.mean(0), 1e-3, 1 - 1e-3)
+    share = np.clip(weights @ beyond / weights.sum(), 1e-3, 1 - 1e-3)
     first = np.log(1 / share - 1)
     # A first cut and the logs of the steps to the next ones.
     x = np.concatenate([model.weights, first[:1], np.log(np.maximum(np.diff(first), 0.1))])
@@ -119,10 +121,10 @@ def fit_cumulative_link(model: Grades, text: np.ndarray, place: np.ndarray, valu
         likely = np.maximum(p[row, grades] - p[row, grades + 1], 1e-12)
         bend = p * (1 - p)
         # Derivatives of -log likelihood by the level and by each cut.
-        by_level = -(bend[row, grades] - bend[row, grades + 1]) / likely
+        by_level = -weights * (bend[row, grades] - bend[row, grades + 1]) / likely
         by_cut = np.zeros((n, top + 2))
-        by_cut[row, grades] += bend[row, grades] / likely
-        by_cut[row, grades + 1] -= bend[row, grades + 1] / likely
+        by_cut[row, grades] += weights * bend[row, grades] / likely
+        by_cut[row, grades + 1] -= weights * bend[row, grades + 1] / likely
         by_cut = by_cut[:, 1:-1].sum(0) / n
         steps = np.exp(x[width + 1 :]) * (by_cut.sum() - np.cumsum(by_cut)[:-1])
         slope = np.concatenate([np.bincount(place, by_level[text] * value, width) / n + PENALTY * x[:width], [by_cut.sum()], steps])
@@ -149,11 +151,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_
             at = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
             small = place.astype(np.int32), value.astype(np.float32)
             lists = [pa.ListArray.from_arrays(pa.array(at), pa.array(x)) for x in small]
-            yield pa.record_batch([batch.column("doc_id"), batch.column("label"), *lists], ["doc_id", "label", "place", "value"])
+            kept = [batch.column(c) for c in ("doc_id", "label", "weight")]
+            yield pa.record_batch([*kept, *lists], ["doc_id", "label", "weight", "place", "value"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, label int, place array<int>, value array<float>"
-    found = rows.select("doc_id", "label", "text").mapInArrow(measured, schema).toArrow()
+    schema = f"doc_id {kind}, label int, weight double, place array<int>, value array<float>"
+    found = rows.select("doc_id", "label", "weight", "text").mapInArrow(measured, schema).toArrow()
     found = found.sort_by("doc_id").combine_chunks()
     label = found.column("label").to_numpy().astype(np.int64)
     if not len(chosen) or len(np.unique(label)) < 2:
@@ -163,7 +166,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_
     place, value = place.flatten().to_numpy(), value.flatten().to_numpy()
     density = np.bincount(text, value, len(label))
     grades = label + ((label == 1) & (density > np.median(density[label == 1])))
-    return fit_cumulative_link(model, text, place, value, grades)
+    return fit_cumulative_link(model, text, place, value, grades, even(found.column("weight").to_numpy()))
 
 
 def _graded(model: Grades):

@@ -99,3 +99,19 @@ def test_models_tell_held_out_documents_apart(spark):
     assert sum(r.toxic for r in graded if r.doc_id % 3) <= 0.01 * len(graded)
     judged = line_rules.judge_lines(docs, line_rules.fit_lines(docs, labels)).collect()
     assert all(r.kept == (r.doc_id % 5 != 0) for r in judged)
+
+
+def test_models_keep_the_shares_of_labels_that_a_sample_evens_out(spark):
+    # Made-up texts: every third is full of symbols and has a rude word, but only a fifth of those is labelled as bad.
+    docs = spark.range(3000).selectExpr(
+        "id AS doc_id",
+        """concat_ws(' ', transform(sequence(1, 60), k -> concat('w', cast(k AS string), if(id % 3 = 0, '$#', ''))),
+           if(id % 3 = 0, 'nitwitted', 'fine')) AS text""",
+    )
+    labels = docs.selectExpr("doc_id", "int(doc_id % 15 != 0) AS quality", "int(doc_id % 15 = 0) AS toxic")
+    graded = toxicity.grade_toxicity(docs, toxicity.fit_toxicity(docs, labels, 60)).where("doc_id % 3 = 0").collect()
+    assert sum(r.toxic_probability for r in graded) / len(graded) == pytest.approx(0.2, abs=0.08)
+    scored = quality_trees.score_quality(docs, quality_trees.fit_quality(docs, labels, 60)).where("doc_id % 3 = 0").collect()
+    assert sum(r.score for r in scored) / len(scored) == pytest.approx(0.8, abs=0.08)
+    judged = line_rules.judge_lines(docs, line_rules.fit_lines(docs, labels, 60)).collect()
+    assert all(r.content_share == 1 for r in judged)
