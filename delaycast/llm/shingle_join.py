@@ -1,11 +1,11 @@
 """Documents whose sets of five-word shingles are similar, found with a MinHash LSH forest.
 
 Every text gets one label per tree: a sequence of MinHash values.  Texts whose
-labels share a prefix hang on one branch of the tree and are candidates.  The
-search starts with whole labels and shortens the prefix until the links found
-show that the target recall is reached: a link of similarity s is found with
-a known probability, so the links found tell how many there are.  Candidates
-are verified exactly, on their whole shingle sets.
+labels share a prefix hang on one branch of the tree and are candidates.  A link
+of similarity s is found with a known probability, so the prefix is as long as
+the target recall permits for links of the least similarity: whether a link is
+found doesn't depend on the other texts.  Candidates are verified exactly, on
+their whole shingle sets.
 
 Equal texts are one node.  Branches with the same texts are searched once, and
 large branches in blocks, each pair of blocks apart.
@@ -81,7 +81,7 @@ def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("doc_id"), batch.column("key"), kept], ["doc_id", "key", "label"])
 
 
-def chance(similarity: float | np.ndarray, prefix: int) -> float | np.ndarray:
+def chance(similarity: float, prefix: int) -> float:
     """Probability that two texts of some similarity share a prefix in at least one tree."""
     return 1 - (1 - similarity**prefix) ** TREES
 
@@ -134,7 +134,7 @@ class _Group:
         self.mark = np.zeros(len(known), np.int32)
         self.branches, self.copies = branches, copies
         n = len(sets)
-        self.links, self.found, self.total = np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n)
+        self.links = np.zeros(n, np.int64)
         self.root = list(range(n))
 
     def top(self, i: int) -> int:
@@ -143,7 +143,7 @@ class _Group:
             i = self.root[i]
         return i
 
-    def compare(self, i: int, first: int, tree: int, prefix: int, similarity: float) -> None:
+    def compare(self, i: int, first: int, tree: int, similarity: float) -> None:
         """Link text i to those from ``first`` on, unless an earlier tree has the pair on a branch too."""
         mine = self.flat[self.starts[i] : self.starts[i] + self.sizes[i]]
         self.mark[mine] = 1
@@ -158,14 +158,12 @@ class _Group:
             others = first + near
             self.links[i] += self.copies[others].sum()
             self.links[others] += self.copies[i]
-            self.found[i] += len(near)
-            self.total[i] += (1 / chance(alike[near], prefix)).sum()
             for j in others.tolist():
                 a, b = sorted((self.top(i), self.top(j)))
                 self.root[b] = a
 
 
-def _verified(prefix: int, similarity: float):
+def _verified(similarity: float):
     """Exact links within whole groups; rows arrive sorted by group and block."""
 
     def groups(rows: pa.RecordBatch, cuts: list[int]) -> pa.RecordBatch:
@@ -185,12 +183,11 @@ def _verified(prefix: int, similarity: float):
             for i in range(b - a - 1 if split is None else split):
                 first = i + 1 if split is None else split
                 if first < b - a:
-                    group.compare(i, first, tree[a], prefix, similarity)
-            out += [(a + i, group.links[i], a + group.top(i), group.found[i], group.total[i]) for i in np.flatnonzero(group.links)]
-        node, links, root, found, total = (np.array(c) for c in zip(*out)) if out else (np.zeros(0, np.int64),) * 5
+                    group.compare(i, first, tree[a], similarity)
+            out += [(a + i, group.links[i], a + group.top(i)) for i in np.flatnonzero(group.links)]
+        node, links, root = (np.array(c) for c in zip(*out)) if out else (np.zeros(0, np.int64),) * 3
         keys = rows.column("key")
-        columns = [keys.take(pa.array(node)), pa.array(links), keys.take(pa.array(root)), pa.array(found), pa.array(total.astype(float))]
-        return pa.record_batch(columns, ["node", "links", "other", "found", "expected"])
+        return pa.record_batch([keys.take(pa.array(node)), pa.array(links), keys.take(pa.array(root))], ["node", "links", "other"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -212,8 +209,7 @@ def _verified(prefix: int, similarity: float):
 def _links(docs: DataFrame, texts: DataFrame, prefix: int, similarity: float) -> DataFrame:
     rows = _pairs_of_blocks(docs, texts, _candidates(texts, prefix))
     dealt = rows.repartition("branch", "low", "high").sortWithinPartitions("branch", "low", "high", "block")
-    schema = "node binary, links long, other binary, found long, expected double"
-    return written(dealt.mapInArrow(_verified(prefix, similarity), schema), "links")
+    return written(dealt.mapInArrow(_verified(similarity), "node binary, links long, other binary"), "links")
 
 
 def near_copies(
@@ -235,14 +231,8 @@ def near_copies(
     filled = rows.where("label IS NOT NULL").groupBy("key")
     texts = written(filled.agg(F.first("label").alias("label"), F.count("*").alias("copies"), first), "texts")
 
-    for prefix in prefixes:
-        links = _links(docs, texts, prefix, similarity)
-        sums = links.agg(F.sum("found").alias("found"), F.sum("expected").alias("expected")).first()
-        # One more link of the least similarity stands for what no link found can tell.
-        least = chance(similarity, prefix)
-        if ((sums.found or 0) + least) / ((sums.expected or 0) + 1) >= recall:
-            break
-
+    prefix = next((p for p in prefixes if chance(similarity, p) >= recall), prefixes[-1])
+    links = _links(docs, texts, prefix, similarity)
     counts = links.groupBy(F.col("node").alias("key")).agg(F.sum("links").alias("links"))
     roots = components(links.select("node", "other")).withColumnRenamed("node", "key")
     linked = texts.drop("label").join(counts.join(roots, "key"), "key", "left").where("links IS NOT NULL OR copies > 1")

@@ -115,3 +115,16 @@ def test_models_keep_the_shares_of_labels_that_a_sample_evens_out(spark):
     assert sum(r.score for r in scored) / len(scored) == pytest.approx(0.8, abs=0.08)
     judged = line_rules.judge_lines(docs, line_rules.fit_lines(docs, labels, 60)).collect()
     assert all(r.content_share == 1 for r in judged)
+
+
+def test_a_large_group_hides_no_links_near_the_similarity_limit(spark):
+    # Made-up texts: 1000 pairs with 40 of 50 shingles in common, beside 200 texts that differ in their last word only.
+    pairs = spark.range(2000).selectExpr(
+        "id AS doc_id",
+        """concat_ws(' ', transform(sequence(1, 49), k -> concat('p', cast(id div 2 AS string), 'w', cast(k AS string),
+           if(k > 44, cast(id % 2 AS string), '')))) AS text""",
+    )
+    group = spark.range(2000, 2200).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 200), k -> concat('g', cast(k AS string))), id) AS text")
+    links = {r.doc_id: r.links for r in shingle_join.near_copies(pairs.union(group)).collect()}
+    assert [links[k] for k in range(2000)] == [1] * 2000
+    assert all(links[k] == 199 for k in range(2000, 2200))
