@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from delaycast.llm import exact_dedup, mixing, packing, shingle_join, toxicity
+from delaycast.llm import exact_dedup, mixing, packing, shingle_join, token_files, toxicity
 from delaycast.llm.rows import written
 from delaycast.session import table_path
 
@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Training sequences that hold all documents, each with an end mark."""
-    return packing.pack(docs.select("doc_id", (mixing.word_count() + 1).alias("size")))
+    """Training sequences that hold the tokens of all documents, each with an end mark."""
+    return packing.pack(token_files.token_counts(docs, token_files.read_tokenizer()))
 
 
 STAGES = [

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +29,9 @@ def mix_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 
-def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Training sequences of 512 to 4096 words that hold every document, each with an end mark."""
-    docs = _documents(spark, source_dir)
-    return packing.pack(docs.select("doc_id", (mixing.word_count() + 1).alias("size")))
+def pack_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Training sequences of 512 to 4096 tokens that hold every document, each with an end mark."""
+    return packing.pack(token_files.token_counts(_documents(spark, source_dir), token_files.read_tokenizer(tokenizer_dir)))
 
 
 def find_exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,9 +41,7 @@ def find_exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def write_and_read_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the token ids of all documents to binary files, and check sums of what the files hold."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as file:
-        tokenizer = file.read()
+    tokenizer = token_files.read_tokenizer(tokenizer_dir)
     folder = f"{shared_dir(spark)}/tokens-{uuid.uuid4().hex}"
     files = token_files.write_token_files(_documents(spark, source_dir), folder, tokenizer, end_id=2)
     return token_files.read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -226,6 +226,26 @@ class TextEncoder:
         return ids, np.diff(after, prepend=0)
 
 
+def read_tokenizer(folder: str | None = None) -> str:
+    """JSON text of the byte-level tokenizer in a folder, by default that named by ``TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``doc_id`` and ``size`` of every document: its number of tokens, with one for an end mark."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = None
+        for batch in slices(batches, most=TEXT_BYTES):
+            encoder = encoder or TextEncoder(tokenizer, end_id=0)
+            counts = encoder.encode(batch.column("text"))[1]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(counts, pa.int64())], ["doc_id", "size"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, size long")
+
+
 def _write(folder: str, tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = writer = None

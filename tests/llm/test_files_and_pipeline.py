@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from delaycast.llm import line_rules, quality_trees, resharding, secret_scan, token_files, toxicity
+from delaycast.llm import jobs, line_rules, quality_trees, resharding, secret_scan, token_files, toxicity
 
 
 @pytest.fixture()
@@ -64,6 +64,24 @@ def test_token_files_give_back_all_ids(odd_documents, scratch):
     assert named == sorted(named)
 
 
+def test_sequences_are_measured_in_tokens(spark, odd_documents, scratch):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # A made-up long text without white space.
+    unbroken = spark.range(1).selectExpr("100 AS doc_id", "concat_ws('-', sequence(1, 5000)) AS text")
+    docs = odd_documents.unionByName(unbroken, allowMissingColumns=True)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    expected = Counter()
+    for r in docs.collect():
+        expected[r.doc_id] += len(tokenizer.encode(r.text or "", add_special_tokens=False).ids) + 1
+    for packed in (jobs.pack_documents(spark, scratch), corpus_pipeline.pack_sequences(spark, docs, scratch)):
+        held = Counter()
+        for r in packed.collect():
+            assert r.used <= r.length <= 4096
+            for doc, size in zip(r.doc_ids, r.sizes):
+                held[doc] += size
+        assert held == expected
+
+
 def test_every_odd_row_gets_a_verdict(odd_documents, no_labels):
     ids = Counter(r.doc_id for r in odd_documents.collect())
     results = [
