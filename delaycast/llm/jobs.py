@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.llm import exact_dedup, line_rules, mixing, packing, quality_trees, resharding, secret_scan, shingle_join, token_files, toxicity
+from delaycast.llm import exact_dedup, lexical_search, line_rules, mixing, packing, quality_trees, repeated_passages, resharding
+from delaycast.llm import secret_scan, shingle_join, spelling, token_files, toxicity
 from delaycast.session import shared_dir, table_path
 
 
@@ -88,3 +89,26 @@ def reshard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def rank_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.search(_documents(spark, source_dir), spark.read.parquet(table_path(source_dir, "benchmark")), k=20)
+
+
+def group_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of six letters or more that occur at least five times, with the spelling each one is a variant of."""
+    return spelling.spelling_variants(spelling.word_counts(_documents(spark, source_dir)))
+
+
+def cut_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each document keeps once every run of 100 bytes that occurs earlier is cut."""
+    kept = repeated_passages.without_repeats(_documents(spark, source_dir), length=100)
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return kept.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

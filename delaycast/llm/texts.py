@@ -57,17 +57,27 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def spans(data: np.ndarray, bounds: np.ndarray, gap: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of bytes outside ``gap``; none crosses a text's bounds."""
-    inside = ~gap[data]
+    return runs(~gap[data], bounds)
+
+
+def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of bytes marked ``inside``; none crosses a text's bounds."""
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
-    firsts = bounds[:-1][bounds[:-1] < len(data)]
+    firsts = bounds[:-1][bounds[:-1] < len(inside)]
     lasts = bounds[1:][bounds[1:] > 0] - 1
     starts[firsts] = inside[firsts]
     ends[lasts] = inside[lasts]
     return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
+def cut_out(data: np.ndarray, inside: np.ndarray, lengths: np.ndarray) -> pa.LargeStringArray:
+    """The marked bytes as strings of the given lengths."""
+    ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(ends), pa.py_buffer(data[inside]))
+
+
 def totals(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of the values between each two neighbouring bounds."""
     out = np.zeros(len(bounds) - 1, np.float64 if values.dtype.kind == "f" else np.int64)
