@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from delaycast.llm import exact_dedup, lexical_search, line_rules, mixing, packing, quality_trees, repeated_passages, resharding
 from delaycast.llm import secret_scan, shingle_join, spelling, token_files, toxicity
+from delaycast.llm.rows import written
 from delaycast.session import shared_dir, table_path
 
 
@@ -32,7 +33,9 @@ def mix_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Training sequences of 512 to 4096 tokens that hold every document, each with an end mark."""
-    return packing.pack(token_files.token_counts(_documents(spark, source_dir), token_files.read_tokenizer(tokenizer_dir)))
+    # Written first, so that no task holds a tokenizer and a packer at once.
+    sizes = written(token_files.token_counts(_documents(spark, source_dir), token_files.read_tokenizer(tokenizer_dir)), "token-counts")
+    return packing.pack(sizes)
 
 
 def find_exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:

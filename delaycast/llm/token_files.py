@@ -42,6 +42,8 @@ OUTLIER_BITS = 48
 TEXT_BYTES = 16 << 20
 # Words tokenized as one text.
 JOINED_WORDS = 50
+# Texts given to the tokenizer at a time; what it returns is much larger than the ids in it.
+ENCODED_TEXTS = 256
 # Ids read at a time.
 READ_IDS = 1 << 20
 
@@ -180,11 +182,13 @@ class TextEncoder:
         self.id_bytes[list(sizes)] = list(sizes.values())
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        flat = array("I")
-        for ids in found:
-            flat.extend(ids)
-        return np.array(flat, np.uint32), [len(ids) for ids in found]
+        flat, counts = array("I"), []
+        for k in range(0, len(texts), ENCODED_TEXTS):
+            for found in self.tokenizer.encode_batch_fast(texts[k : k + ENCODED_TEXTS], add_special_tokens=False):
+                ids = found.ids
+                flat.extend(ids)
+                counts.append(len(ids))
+        return np.array(flat, np.uint32), counts
 
     def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all words and then the end id; and for each of these where its ids start and how many it has.
