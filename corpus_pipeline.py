@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Training sequences that hold the tokens of all documents, each with an end mark."""
-    return packing.pack(token_files.token_counts(docs, token_files.read_tokenizer()))
+    return packing.pack(written(token_files.token_counts(docs, token_files.read_tokenizer()), "token-counts"))
 
 
 STAGES = [
