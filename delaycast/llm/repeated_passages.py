@@ -417,6 +417,9 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
 
 def _checked_join(docs: DataFrame, lists: DataFrame, on: str | list[str], how: str, row_bytes) -> DataFrame:
-    """Joins documents to lists of places; the lists are broadcast only if they take few bytes."""
-    rows, size = lists.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
-    return lookup_join(docs, lists, on, how, lookup_rows=rows, broadcast_row_limit=rows if size <= BROADCAST_BYTES else 0)
+    """Joins documents to lists of places; the lists are broadcast only if they take few bytes.
+
+    A key belongs to one document, so a shuffled join meets no hot key.
+    """
+    size = lists.agg(F.coalesce(F.sum(row_bytes), F.lit(0))).first()[0]
+    return docs.join(F.broadcast(lists) if size <= BROADCAST_BYTES else lists, on, how)

@@ -141,9 +141,9 @@ def _without_repeats(texts):
     return rows
 
 
-@pytest.mark.parametrize("crowd, step, block", [(2000, 1 << 17, 4 << 20), (3, 1000, 5000)])
-def test_passages_equal_brute_force(spark, folder, monkeypatch, crowd, step, block):
-    for name, value in (("CROWD", crowd), ("STEP", step), ("BLOCK", block)):
+@pytest.mark.parametrize("crowd, step, block, broadcast", [(2000, 1 << 17, 4 << 20, 1 << 26), (3, 1000, 5000, 0)])
+def test_passages_equal_brute_force(spark, folder, monkeypatch, crowd, step, block, broadcast):
+    for name, value in (("CROWD", crowd), ("STEP", step), ("BLOCK", block), ("BROADCAST_BYTES", broadcast)):
         monkeypatch.setattr(repeated_passages, name, value)
     assert set(map(tuple, jobs.cut_repeated_passages(spark, folder).collect())) == _without_repeats(_texts())
 
