@@ -17,6 +17,7 @@ from delaycast.layout import (
     FORBIDDEN_COLUMNS,
     IDENTIFIER_COLUMNS,
     KEYS,
+    LAYOUT_NAMES,
 )
 
 
@@ -79,18 +80,18 @@ def clean_flights(
 
     Forbidden and identifier columns go first, then cancelled flights and the
     cancellation columns; a missing taxi-out becomes 0; route and total
-    departure delay are added; last, rows missing any remaining model column
-    are dropped.  Columns dropped earlier cost no rows.  Repeated rows stay
-    repeated.  Key columns are carried at the end and never filtered on;
-    ``optional`` columns (such as a label of flights still to be scored) may
-    stay NULL.
+    departure delay are added; last, rows missing any remaining column of the
+    flight layout are dropped.  Columns dropped earlier cost no rows, nor do
+    columns that aren't part of the layout.  Repeated rows stay repeated.  Key
+    columns are carried at the end and never filtered on; ``optional`` columns
+    (such as a label of flights still to be scored) may stay NULL.
     """
     df = drop_identifiers(drop_forbidden(history))
     df = keep_operated(df)
     df = impute_constant(df, "TaxiOut", 0)
     df = add_route_and_total_delay(df)
     df = move_to_end(df, list(keys))
-    required = [c for c in df.columns if c not in keys and c not in optional]
+    required = [c for c in df.columns if c in LAYOUT_NAMES and c not in keys and c not in optional]
     return complete_cases(df, required)
 
 
@@ -120,7 +121,7 @@ def complete_condition(history: DataFrame, keys: Sequence[str] = KEYS):
     dropped = set(FORBIDDEN_COLUMNS) | set(IDENTIFIER_COLUMNS) | set(CANCELLATION_COLUMNS)
     cond = F.col("Cancelled") == 0
     for c in history.columns:
-        if c in dropped or c in keys or c == "TaxiOut":
+        if c not in LAYOUT_NAMES or c in dropped or c in keys or c == "TaxiOut":
             continue
         cond = cond & F.col(c).isNotNull()
     return cond
