@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation, Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -187,3 +187,23 @@ def simple_regression(df: DataFrame, x: str, y: str, count_name: str = "flights"
         ),
         F.when(F.col("vx") > 0, F.sqrt(sse / F.col("n"))).alias("rmse"),
     )
+
+
+def ranked_values(values: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The exact ``rank``-th smallest ``value`` of each ``part``.
+
+    ``ranks`` has one row per part.  Values are counted in ever narrower
+    intervals and only the one that holds the rank is looked into, so not even
+    the largest part is sorted as a whole.  Best read ``values`` from storage.
+    """
+    wanted = ranks.select("part", "rank")
+    inside = values.join(F.broadcast(wanted), "part")
+    for width in (1.0, 1e-3, 1e-6):
+        interval = F.floor(F.col("value") / width)
+        upto = F.sum("n").over(Window.partitionBy("part").orderBy("interval"))
+        counts = inside.groupBy("part", "rank", interval.alias("interval")).agg(F.count("*").alias("n")).withColumn("upto", upto)
+        hit = counts.where((F.col("upto") >= F.col("rank")) & (F.col("upto") - F.col("n") < F.col("rank")))
+        hit = hit.select("part", (F.col("rank") - F.col("upto") + F.col("n")).alias("rank"), "interval").checkpoint(eager=True)
+        inside = values.join(F.broadcast(hit), "part").where(interval == F.col("interval")).drop("interval")
+    order = F.row_number().over(Window.partitionBy("part").orderBy("value"))
+    return inside.withColumn("order", order).where("order = rank").select("part", "value")
