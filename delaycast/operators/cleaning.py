@@ -116,9 +116,9 @@ def stage_counts(history: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     )
 
 
-def complete_condition(history: DataFrame, keys: Sequence[str] = KEYS):
+def complete_condition(history: DataFrame, keys: Sequence[str] = KEYS, optional: Sequence[str] = ()):
     """The row condition of ``clean_flights`` as one boolean expression."""
-    dropped = set(FORBIDDEN_COLUMNS) | set(IDENTIFIER_COLUMNS) | set(CANCELLATION_COLUMNS)
+    dropped = set(optional) | set(FORBIDDEN_COLUMNS) | set(IDENTIFIER_COLUMNS) | set(CANCELLATION_COLUMNS)
     cond = F.col("Cancelled") == 0
     for c in history.columns:
         if c not in LAYOUT_NAMES or c in dropped or c in keys or c == "TaxiOut":

@@ -191,7 +191,7 @@ def prepare(
     return Prepared(table, factors, counts)
 
 
-def _store(spark: SparkSession, data_dir: str) -> ArtifactStore:
+def model_store(spark: SparkSession, data_dir: str) -> ArtifactStore:
     return ArtifactStore(spark, dataset_dir(spark, data_dir, "models"))
 
 
@@ -201,7 +201,7 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepared_flights(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
     out = new_run_dir(spark, data_dir, "prepare")
-    return prepare(spark, _history(spark, data_dir), _store(spark, data_dir), out, reuse).table
+    return prepare(spark, _history(spark, data_dir), model_store(spark, data_dir), out, reuse).table
 
 
 def scaled_entries(vector: str = "features_scaled") -> list[Column]:
@@ -279,7 +279,7 @@ def fitted_flight_pca(spark: SparkSession, prepared: DataFrame, store: ArtifactS
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncentred scores of each prepared flight on the five principal axes."""
     prepared = model_flights(spark, data_dir)
-    pca = fitted_flight_pca(spark, prepared, _store(spark, data_dir))
+    pca = fitted_flight_pca(spark, prepared, model_store(spark, data_dir))
     return project(prepared, pca).select(*KEYS, *PCA_COLUMNS, LABEL)
 
 
@@ -397,7 +397,7 @@ def tune_linear(
 
 def _tuned_linear(spark: SparkSession, data_dir: str) -> Tuned:
     prepared = with_split(model_flights(spark, data_dir))
-    store = _store(spark, data_dir)
+    store = model_store(spark, data_dir)
     out = new_run_dir(spark, data_dir, "tune_linear")
     tuned = tune_linear(spark, prepared, scaled_entries(), FEATURES, store, "lr")
     write_table(tuned.holdout, f"{out}/holdout_quality")
@@ -453,7 +453,7 @@ def holdout_error_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _pca_scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ArtifactStore]:
     prepared = model_flights(spark, data_dir)
-    store = _store(spark, data_dir)
+    store = model_store(spark, data_dir)
     pca = fitted_flight_pca(spark, prepared, store)
     return with_split(project(prepared, pca)), store
 
@@ -486,7 +486,7 @@ def tune_tree_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned tree's prediction for every prepared flight."""
     prepared = with_split(model_flights(spark, data_dir))
     search = tree_search(prepared.where(~F.col("is_test")))
-    store = _store(spark, data_dir)
+    store = model_store(spark, data_dir)
     store.save("dt", search.model.save)
     preds = tree.predict(search.model, prepared, "features_scaled").select(
         *KEYS, "is_test", LABEL, "prediction", F.lit(search.depths[search.best]).cast("int").alias("max_depth")
@@ -525,7 +525,7 @@ def train_and_compare(
     Returns the comparison report and the bundle folder, which holds the
     scaler, the PCA and the three winning models.
     """
-    store = store or _store(spark, data_dir)
+    store = store or model_store(spark, data_dir)
     out = new_run_dir(spark, data_dir, "train")
     history = _history(spark, data_dir) if history is None else history
     prep = prepare(spark, history, store, f"{out}/prepare")
@@ -595,7 +595,7 @@ def saved_models(
     spark: SparkSession, data_dir: str, history: Callable[[], DataFrame | None] = lambda: None
 ) -> SavedModels:
     """The newest saved bundle; trained first, on ``history()``, when none exists yet."""
-    path = _store(spark, data_dir).latest("delay_models")
+    path = model_store(spark, data_dir).latest("delay_models")
     if path is None:
         path = train_and_compare(spark, data_dir, history())[1]
     return SavedModels.load(spark, path)

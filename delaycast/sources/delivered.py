@@ -42,7 +42,7 @@ def file_name(path: Column) -> Column:
     return F.element_at(F.split(path, "/", -1), -1)
 
 
-def _member_key(member: Column) -> Column:
+def member_key(member: Column) -> Column:
     # Join key for (delivery_id, member): plain and bz2 files have no member.
     return F.coalesce(member, F.lit("\u0000"))
 
@@ -82,10 +82,26 @@ def csv_sources(files: DataFrame, lines: DataFrame) -> DataFrame:
     for form, value in FORM_RANK.items():
         rank = F.when(F.col("form") == form, F.lit(value)).otherwise(rank)
     return plain.unionByName(zipped).withColumns(
-        {"member_key": _member_key(F.col("member")), "form_rank": rank}
+        {"member_key": member_key(F.col("member")), "form_rank": rank}
     )
 
 
+def lines_with_sources(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines of CSV sources with the base name and form of each, and whether its header is right.
+
+    ``files`` is a part of the manifest, small enough to broadcast; it may be a
+    stream.  Which source counts for a base name isn't decided here.
+    """
+    keyed = lines.withColumn("member_key", member_key(F.col("member")))
+    right = strip_one_cr(F.col("line")) == F.lit(HEADER_LINE)
+    headers = keyed.where(F.col("line_no") == 1).groupBy("delivery_id", "member_key").agg(F.max(right).alias("header_ok"))
+    headed = lookup_join(keyed, headers.checkpoint(eager=True), ["delivery_id", "member_key"]).fillna(False, ["header_ok"])
+    joined = headed.join(F.broadcast(files.select("delivery_id", "path", "form")), "delivery_id")
+    name = F.when(F.col("form") == "zip", F.col("member")).otherwise(F.col("path"))
+    is_csv = name.endswith(".csv") | name.endswith(".csv.bz2")
+    return joined.where(is_csv).withColumn("base_name", strip_suffix(file_name(name), ".bz2"))
+
+
 def choose_sources(sources: DataFrame) -> DataFrame:
     """Mark the one source per base name that counts.
 
@@ -116,7 +132,7 @@ def with_headers(sources: DataFrame, lines: DataFrame) -> DataFrame:
         lines.where(F.col("line_no") == 1)
         .select(
             "delivery_id",
-            _member_key(F.col("member")).alias("member_key"),
+            member_key(F.col("member")).alias("member_key"),
             F.col("line").alias("header_line"),
         )
         .dropDuplicates(["delivery_id", "member_key"])
@@ -176,8 +192,13 @@ def classify_lines(lines: DataFrame, sources: DataFrame) -> DataFrame:
     src = sources.select(
         "delivery_id", "member_key", "base_name", "form", "chosen", "header_ok"
     )
-    keyed = lines.withColumn("member_key", _member_key(F.col("member")))
-    joined = split_once(lookup_join(keyed, src, ["delivery_id", "member_key"], "inner"))
+    keyed = lines.withColumn("member_key", member_key(F.col("member")))
+    return classify(lookup_join(keyed, src, ["delivery_id", "member_key"], "inner"))
+
+
+def classify(lines: DataFrame) -> DataFrame:
+    """Evaluate the line rules on lines that know their source and whether its header is right."""
+    joined = split_once(lines)
     parsed = parse_fields(F.col("fields"))
     is_data = (F.col("line_no") >= 2) & (F.col("text") != "")
     reason = (
@@ -205,10 +226,10 @@ def accepted_rows(classified: DataFrame) -> DataFrame:
 def parsed_lines(classified: DataFrame) -> DataFrame:
     """What flight rows and quarantined lines need, to be written once.
 
-    Lines that are neither are left out, and the text is kept only where it
-    is quarantined.
+    Other lines are left out, but for the first of each source, which shows
+    that the source exists.  The text is kept only where it is quarantined.
     """
-    return classified.where(accepted() | F.col("reason").isNotNull()).select(
+    return classified.where(accepted() | F.col("reason").isNotNull() | (F.col("line_no") == 1)).select(
         *LAYOUT_NAMES,
         "delivery_id",
         "member",

@@ -1,56 +1,70 @@
-"""Structured Streaming over the delivery manifest.
-
-The manifest (one row per delivered file) is read as a stream; every
-micro-batch is handed to ``DeliveryState.process`` through
-``foreachBatch``.  The stream's checkpoint records which manifest rows were
-handed over; the state's own ledger makes each batch idempotent, so a
-restart after any stop -- including one between the two -- neither loses
-nor repeats a delivery.  Re-delivered files retract the rows, counts and
-predictions of the source they replace when the state is read.
+"""Structured Streaming over delivered flight files.
+
+A stream reads each file once, so a manifest that is rewritten in place would
+go unnoticed.  New manifest rows are therefore first appended to a folder of
+their own, and that folder is what the stream follows.  Every micro-batch joins
+its deliveries to their lines, parses them and appends them to a parquet table.
+The stream's checkpoint and the table's own log see to it that each delivery
+counts once, wherever the stream is stopped.
+
+Which source counts for a file name is decided when the table is read, over all
+deliveries so far: a file that is sent again retracts what it replaces.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from delaycast.operators.joins import lookup_join
+from delaycast.sources import delivered
+
+MANIFEST_SCHEMA = "delivery_id bigint, path string, form string, delivered_at timestamp, size_bytes bigint"
+# Deliveries of one micro-batch.
+DELIVERIES_PER_BATCH = 100
+
+
+@dataclass
+class DeliveryStream:
+    """Parsed deliveries below ``root``; ``enrich`` adds columns to every parsed line."""
+
+    spark: SparkSession
+    root: str
+    enrich: Callable[[DataFrame], DataFrame] = lambda parsed: parsed
+
+    def manifest(self) -> DataFrame:
+        """Manifest rows that the stream has been given."""
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/manifest")
+
+    def give(self, files: DataFrame, per_batch: int = DELIVERIES_PER_BATCH) -> None:
+        """Append manifest rows that are new, oldest first, one file for each micro-batch."""
+        columns = [F.col(c.name).cast(c.dataType) for c in self.spark.createDataFrame([], MANIFEST_SCHEMA).schema]
+        files = files.select(*columns)
+        files.limit(0).write.mode("ignore").parquet(f"{self.root}/manifest")
+        new = files.join(self.manifest().select("delivery_id"), "delivery_id", "left_anti")
+        ordered = new.orderBy("delivered_at", "delivery_id").coalesce(1)
+        ordered.write.option("maxRecordsPerFile", per_batch).mode("append").parquet(f"{self.root}/manifest")
+
+    def _parsed(self, files: DataFrame, lines: DataFrame) -> DataFrame:
+        return self.enrich(delivered.parsed_lines(delivered.classify(delivered.lines_with_sources(lines, files))))
 
-from delaycast.streaming.state import MANIFEST_SCHEMA, DeliveryState
-
-
-def manifest_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Manifest rows from parquet files landing in a folder, oldest first."""
-    return (
-        spark.readStream.schema(MANIFEST_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
-
-
-def run_delivery_stream(
-    stream: DataFrame,
-    lines_path: str,
-    state_root: str,
-    checkpoint: str,
-    deliveries_per_commit: int | None = None,
-    scorer: Callable[[DataFrame], DataFrame] | None = None,
-) -> None:
-    """Process everything available on the stream, then stop.
-
-    ``lines_path`` is the parquet table of delivered lines; each batch
-    reads only the lines of its own deliveries.
-    """
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        state = DeliveryState(session, state_root)
-        state.process(batch, session.read.parquet(lines_path), deliveries_per_commit, scorer)
-
-    query = (
-        stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    def catch_up(self, lines: DataFrame) -> DataFrame:
+        """Process all that was given and not yet processed; returns the parsed lines that count now."""
+        files = self.spark.readStream.schema(MANIFEST_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{self.root}/manifest")
+        parsed = self._parsed(files, lines)
+        query = (
+            parsed.writeStream.format("parquet")
+            .option("path", f"{self.root}/parsed")
+            .option("checkpointLocation", f"{self.root}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+        table = self.spark.read.schema(parsed.schema).parquet(f"{self.root}/parsed")
+        sources = delivered.choose_sources(delivered.csv_sources(self.manifest(), table)).where("chosen")
+        keys = sources.select("delivery_id", "member_key").checkpoint(eager=True)
+        keyed = table.withColumn("member_key", delivered.member_key(F.col("member")))
+        return lookup_join(keyed, keys, ["delivery_id", "member_key"], "left_semi")

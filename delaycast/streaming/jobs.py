@@ -1,67 +1,84 @@
 """Streaming jobs over the delivered files of an input folder.
 
-Each job streams the delivery manifest table of the folder, keeps its
-state and checkpoint in one lasting folder per input folder, runs until every
-delivery is processed and returns the current result.  A job that was stopped
-goes on with the deliveries that are still missing.
+Each job keeps its parsed deliveries in one lasting folder per input folder.  A
+run gives the stream what is new in the manifest, lets it catch up and returns
+the current result; a job that was stopped goes on where it ended.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from delaycast import functions as fn
+from delaycast.layout import FEATURES, LABEL
+from delaycast.operators import cleaning, encoding
 from delaycast.plans import modeling
+from delaycast.plans.ingest import read_deliveries
 from delaycast.plans.store import new_run_dir, write_table
-from delaycast.session import dataset_dir, table_path
-from delaycast.streaming.deliveries import manifest_stream, run_delivery_stream
-from delaycast.streaming.state import DeliveryState
+from delaycast.session import dataset_dir
+from delaycast.sources import delivered
+from delaycast.streaming.deliveries import DELIVERIES_PER_BATCH, DeliveryStream
 
-# Deliveries committed together; None commits each micro-batch as a whole,
-# the natural unit of work of a stream.
-DELIVERIES_PER_COMMIT: int | None = None
+# Deliveries that the batch-by-batch ingest takes at a time.
+SMALL_BATCH = 10
 
 
-def _run(spark: SparkSession, data_dir: str, job: str, scorer=None) -> tuple[DeliveryState, str]:
-    lasting = dataset_dir(spark, data_dir, f"{job}-state")
-    stream = manifest_stream(spark, data_dir.rstrip("/"), "delivered_files.parquet")
-    run_delivery_stream(
-        stream,
-        table_path(data_dir, "delivered_lines"),
-        f"{lasting}/state",
-        f"{lasting}/checkpoint",
-        DELIVERIES_PER_COMMIT,
-        scorer,
-    )
-    return DeliveryState(spark, f"{lasting}/state"), new_run_dir(spark, data_dir, job)
+def _current(spark: SparkSession, data_dir: str, job: str, per_batch: int = DELIVERIES_PER_BATCH, **options) -> DataFrame:
+    deliveries = read_deliveries(spark, data_dir)
+    stream = DeliveryStream(spark, dataset_dir(spark, data_dir, f"{job}-stream"), **options)
+    stream.give(deliveries.files, per_batch)
+    return stream.catch_up(deliveries.lines)
 
 
-def stream_ingest_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed flight table kept current as deliveries stream in; the current
-    table and quarantine are written once the stream has caught up."""
-    state, root = _run(spark, data_dir, "stream_ingest")
-    write_table(state.quarantine(), f"{root}/quarantine")
-    return write_table(state.flights(), f"{root}/flights")
+def _flight_table(spark: SparkSession, data_dir: str, job: str, per_batch: int) -> DataFrame:
+    out = new_run_dir(spark, data_dir, job)
+    parsed = _current(spark, data_dir, job, per_batch)
+    write_table(delivered.quarantined_lines(parsed), f"{out}/quarantine")
+    return write_table(delivered.flight_rows(parsed), f"{out}/flights")
 
 
-def streaming_cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed, operated, complete and labelled delivered flights, current."""
-    return _run(spark, data_dir, "stream_counts")[0].stage_counts()
+def incremental_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight table after taking in new deliveries a few at a time; written with its quarantine."""
+    return _flight_table(spark, data_dir, "incremental_ingest", SMALL_BATCH)
 
 
-def lr_scorer(models: modeling.SavedModels):
-    """Score accepted rows with the saved linear model (cleaning and range
-    exclusion as in batch scoring), keeping the source identity."""
+def stream_ingest_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed flight table kept current as deliveries stream in; written with its quarantine."""
+    return _flight_table(spark, data_dir, "stream_ingest", DELIVERIES_PER_BATCH)
 
-    def score(rows: DataFrame) -> DataFrame:
-        ready, _ = modeling.scorable(rows)
-        return modeling.score(models, ready, "lr", carry=("member_key",))
 
-    return score
+def streaming_cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed, operated, complete and labelled delivered flights, current."""
+    flights = delivered.flight_rows(_current(spark, data_dir, "stream_counts"))
+    complete = cleaning.complete_condition(flights, optional=[LABEL])
+    counts = {
+        "parsed": F.lit(True),
+        "operated": F.col("Cancelled") == 0,
+        "complete": complete,
+        "labelled": complete & F.col(LABEL).isNotNull(),
+    }
+    totals = flights.agg(*[F.count_if(condition).alias(stage) for stage, condition in counts.items()])
+    return totals.unpivot([], list(counts), "stage", "flights")
+
+
+def with_prediction(parsed: DataFrame, models: modeling.SavedModels) -> DataFrame:
+    """Add the linear model's prediction to flights that can be scored; cleaning and range rules are those of batch scoring."""
+    derived = {"TotalDepDelay": fn.total_departure_delay(), "DepTimePeriod": encoding.departure_period("CRSDepTime")}
+    entries = [models.factors.scaled(i, derived.get(c, F.col(c))) for i, c in enumerate(FEATURES)]
+    ready = delivered.accepted() & cleaning.complete_condition(parsed, optional=[LABEL]) & modeling.in_range()
+    return parsed.withColumn("prediction", F.when(ready, models.lr.predict(entries)))
 
 
 def stream_score_arriving_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of the saved linear model, current as files arrive."""
-    models = modeling.saved_models(spark, data_dir)
-    state, root = _run(spark, data_dir, "stream_score", lr_scorer(models))
-    return write_table(state.predictions(), f"{root}/predictions")
+    """Predictions of the saved linear model, current as files arrive.
 
+    Each saved model has a stream of its own, so after a new training all
+    deliveries are scored again.
+    """
+    models = modeling.saved_models(spark, data_dir)
+    bundle = modeling.model_store(spark, data_dir).latest("delay_models").rsplit("/", 1)[-1]
+    parsed = _current(spark, data_dir, f"stream_score-{bundle}", enrich=lambda rows: with_prediction(rows, models))
+    predictions = delivered.flight_rows(parsed, ("prediction",)).where("prediction IS NOT NULL")
+    out = new_run_dir(spark, data_dir, "stream_score")
+    return write_table(predictions.select(*modeling.DELIVERY_KEYS, LABEL, "prediction"), f"{out}/predictions")

@@ -1,132 +1,71 @@
-"""Incremental and streaming ingest end equal to a full ingest, whatever the
-batch sizes, stops and restarts."""
-
-import os
+"""Streamed deliveries end equal to a full ingest, however they arrive and wherever the stream stops."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from delaycast.plans import ingest as batch
 from delaycast.plans import modeling
-from delaycast.plans.incremental import ingest_incrementally
-from delaycast.streaming.deliveries import manifest_stream, run_delivery_stream
-from delaycast.streaming.jobs import lr_scorer
-from delaycast.streaming.state import DeliveryState
-from delaycast.session import table_path
 from delaycast.sources import delivered
-
-
-def _key(row):
-    return tuple((v is None, "" if v is None else str(v)) for v in row)
+from delaycast.streaming import jobs
+from delaycast.streaming.deliveries import DeliveryStream
 
 
 def _rows(df):
-    return sorted((tuple(r) for r in df.select(*delivered.FLIGHT_COLUMNS).collect()), key=_key)
-
-
-@pytest.fixture(scope="module")
-def full(spark, small_dir):
-    d = batch.read_deliveries(spark, small_dir)
-    return _rows(batch.ingest(d).flights)
-
-
-@pytest.mark.parametrize("batch_size", [2, 100])
-def test_batches_of_any_size_give_the_full_table(spark, small_dir, scratch, full, batch_size):
-    d = batch.read_deliveries(spark, small_dir)
-    state = ingest_incrementally(spark, d.files, d.lines, f"{scratch}/state", batch_size)
-    assert _rows(state.flights()) == full
-
-
-def test_stop_and_resume_without_loss_or_duplicates(spark, small_dir, scratch, full):
-    d = batch.read_deliveries(spark, small_dir)
-    first = d.files.orderBy("delivered_at").limit(5)
-    ingest_incrementally(spark, first, d.lines, f"{scratch}/state", 2)
-    # Resuming hands over every delivery again; committed ones are skipped.
-    state = ingest_incrementally(spark, d.files, d.lines, f"{scratch}/state", 2)
-    assert _rows(state.flights()) == full
-    ledger = spark.read.parquet(f"{scratch}/state/deliveries")
-    assert ledger.count() == ledger.select("delivery_id").distinct().count() == d.files.count()
-
-
-def test_unfinished_attempt_is_invisible(spark, small_dir, scratch, full):
-    d = batch.read_deliveries(spark, small_dir)
-    state = DeliveryState(spark, f"{scratch}/state")
-    # Rows of an attempt that never reached the ledger, as after a crash.
-    orphan = d.files.orderBy("delivered_at").limit(2)
-    chunk_lines = d.lines.join(orphan.select("delivery_id"), "delivery_id")
-    sources = delivered.with_headers(delivered.csv_sources(orphan, chunk_lines), chunk_lines)
-    classified = delivered.classify_lines(chunk_lines, sources.withColumn("chosen", F.lit(True)))
-    delivered.flight_rows(classified, ("member_key",)).withColumn("attempt", F.lit("crashed")).write.parquet(
-        f"{scratch}/state/rows"
-    )
-    assert state.flights().count() == 0
-    state.process(d.files, d.lines, 4)
-    assert _rows(state.flights()) == full
-
-
-def _land_manifest(spark, small_dir, folder, ids):
-    files = spark.read.parquet(table_path(small_dir, "delivered_files"))
-    for i, delivery in enumerate(ids):
-        files.where(F.col("delivery_id") == delivery).coalesce(1).write.parquet(f"{folder}/drop-{i:04d}")
-
-
-def test_stream_with_restart_gives_the_full_table(spark, small_dir, scratch, full):
-    files = spark.read.parquet(table_path(small_dir, "delivered_files"))
-    order = [r["delivery_id"] for r in files.orderBy("delivered_at", "delivery_id").collect()]
-    landing = f"{scratch}/landing"
-    os.makedirs(landing)
-    lines = table_path(small_dir, "delivered_lines")
-    _land_manifest(spark, small_dir, landing, order[:6])
-    stream = manifest_stream(spark, landing + "/*", files_per_batch=2)
-    run_delivery_stream(stream, lines, f"{scratch}/state", f"{scratch}/ckpt", 1)
-    for i, delivery in enumerate(order[6:], start=6):
-        files.where(F.col("delivery_id") == delivery).coalesce(1).write.parquet(f"{landing}/drop-{i:04d}")
-    stream = manifest_stream(spark, landing + "/*", files_per_batch=3)
-    run_delivery_stream(stream, lines, f"{scratch}/state", f"{scratch}/ckpt", 2)
-    state = DeliveryState(spark, f"{scratch}/state")
-    assert _rows(state.flights()) == full
-
-
-def test_stream_counts_match_the_full_table(spark, small_dir, scratch):
-    d = batch.read_deliveries(spark, small_dir)
-    state = ingest_incrementally(spark, d.files, d.lines, f"{scratch}/state", 3)
-    counts = {r["stage"]: r["flights"] for r in state.stage_counts().collect()}
-    flights = batch.ingest(d).flights
-    operated = flights.where(F.col("Cancelled") == 0)
-    complete = operated
-    for c in [
-        "Month", "DayofMonth", "DayOfWeek", "DepTime", "CRSDepTime", "CRSArrTime",
-        "UniqueCarrier", "CRSElapsedTime", "DepDelay", "Origin", "Dest", "Distance",
-    ]:
-        complete = complete.where(F.col(c).isNotNull())
-    assert counts == {
-        "parsed": flights.count(),
-        "operated": operated.count(),
-        "complete": complete.count(),
-        "labelled": complete.where(F.col("ArrDelay").isNotNull()).count(),
-    }
-
-
-def test_streamed_predictions_match_batch_scoring(spark, small_dir, scratch):
-    models = modeling.saved_models(spark, small_dir)
-    d = batch.read_deliveries(spark, small_dir)
-    state = DeliveryState(spark, f"{scratch}/state")
-    state.process(d.files, d.lines, 3, lr_scorer(models))
-    ready, _ = modeling.scorable(batch.ingest(d).flights)
-    expected = sorted((tuple(r) for r in modeling.score(models, ready, "lr").collect()), key=_key)
-    got = sorted((tuple(r) for r in state.predictions().collect()), key=_key)
-    assert len(got) == len(expected)
-    for g, e in zip(got, expected):
-        assert g[:4] == e[:4] and abs(g[4] - e[4]) < 1e-9
-
-
-def test_compaction_keeps_the_current_table_and_resumes(spark, small_dir, scratch, full):
-    d = batch.read_deliveries(spark, small_dir)
-    first = d.files.orderBy("delivered_at").limit(8)
-    state = ingest_incrementally(spark, first, d.lines, f"{scratch}/state", 3)
-    before = _rows(state.flights())
-    compacted = state.compact(f"{scratch}/compacted")
-    assert _rows(compacted.flights()) == before
-    assert sorted(map(tuple, compacted.stage_counts().collect())) == sorted(map(tuple, state.stage_counts().collect()))
-    resumed = ingest_incrementally(spark, d.files, d.lines, f"{scratch}/compacted", 3)
-    assert _rows(resumed.flights()) == full
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+@pytest.fixture()
+def growing(spark, small_dir, tmp_path):
+    """A folder whose manifest can be replaced by its first deliveries, as one file or as several."""
+    folder = str(tmp_path)
+    lines = spark.read.parquet(f"{small_dir}/delivered_lines.parquet")
+    lines.write.parquet(f"{folder}/delivered_lines.parquet")
+    files = spark.read.parquet(f"{small_dir}/delivered_files.parquet")
+    rows = files.orderBy("delivered_at", "delivery_id").collect()
+
+    def grow(upto, parts=1):
+        manifest = spark.createDataFrame(rows[:upto], files.schema)
+        manifest.repartition(parts).write.mode("overwrite").parquet(f"{folder}/delivered_files.parquet")
+        return folder
+
+    grow.size = len(rows)
+    return grow
+
+
+@pytest.mark.parametrize("job", [jobs.stream_ingest_flight_files, jobs.incremental_flight_ingest])
+def test_a_rewritten_manifest_is_followed(spark, growing, job):
+    for upto, parts in ((5, 1), (growing.size, 3), (growing.size, 1)):
+        folder = growing(upto, parts)
+        assert _rows(job(spark, folder)) == _rows(batch.ingest(batch.read_deliveries(spark, folder)).flights)
+
+
+def test_a_batch_that_fails_is_repeated_without_loss_or_duplicates(spark, growing, tmp_path):
+    folder = growing(growing.size)
+    deliveries = batch.read_deliveries(spark, folder)
+    stream = DeliveryStream(spark, f"{tmp_path}/stream")
+    stream.give(deliveries.files, per_batch=4)
+    late = deliveries.files.orderBy(F.desc("delivered_at")).first().delivery_id
+    stop = F.when(F.col("delivery_id") == late, F.raise_error(F.lit("stopped for the test"))).otherwise(F.col("line_no"))
+    stream.enrich = lambda parsed: parsed.withColumn("line_no", stop.cast("int"))
+    with pytest.raises(Exception, match="stopped for the test"):
+        stream.catch_up(deliveries.lines)
+    resumed = DeliveryStream(spark, f"{tmp_path}/stream")
+    resumed.give(deliveries.files, per_batch=2)
+    parsed = resumed.catch_up(deliveries.lines)
+    full = batch.ingest(deliveries)
+    assert _rows(delivered.flight_rows(parsed)) == _rows(full.flights)
+    assert _rows(delivered.quarantined_lines(parsed)) == _rows(full.quarantine)
+
+
+def test_predictions_are_those_of_batch_scoring_after_each_training(spark, small_dir, growing):
+    folder = growing(growing.size)
+    spark.read.parquet(f"{small_dir}/ontime_rows.parquet").write.parquet(f"{folder}/ontime_rows.parquet")
+    for _ in range(2):
+        streamed, scored = (
+            sorted(map(tuple, job(spark, folder).collect()), key=str)
+            for job in (jobs.stream_score_arriving_flights, modeling.score_flight_files)
+        )
+        assert [r[:4] for r in streamed] == [r[:4] for r in scored]
+        assert [r[4] for r in streamed] == pytest.approx([r[4] for r in scored])
+        history = spark.read.parquet(f"{folder}/ontime_rows.parquet")
+        modeling.train_and_compare(spark, folder, history.where("Month < 7"))
