@@ -14,6 +14,7 @@ from delaycast.layout import CATEGORY_COLUMNS, DISTANCE_BUCKETS, FEATURES, KEYS,
 from delaycast.operators import cleaning, encoding, linear, stats, tree
 from delaycast.operators.joins import lookup_join
 from delaycast.operators.pca import FittedPCA
+from delaycast.operators.scaling import ScaleFactors
 from delaycast.plans import modeling
 from delaycast.plans.ingest import ingest, read_deliveries
 from delaycast.plans.store import ArtifactStore, new_run_dir, write_table
@@ -76,6 +77,15 @@ def exact_cuts(df: DataFrame, column: str, buckets: int = DISTANCE_BUCKETS) -> l
     return sorted({float(v) for v in ranked.agg(*reached).first() if v is not None})
 
 
+def check_names(label: str, features: Sequence[str]) -> list[str]:
+    """Label and features, if they are distinct numeric columns of the encoded table."""
+    names = [label, *features]
+    unknown = [c for c in names if c not in modeling.CORRELATION_COLUMNS]
+    if unknown or len(set(names)) < len(names) or not features:
+        raise ValueError(f"label and features must be distinct numeric flight columns, not {names}")
+    return names
+
+
 def tune_chosen_label_model(
     spark: SparkSession, data_dir: str, label: str = "DepDelay", features: Sequence[str] = SCHEDULE_FEATURES
 ) -> DataFrame:
@@ -84,10 +94,7 @@ def tune_chosen_label_model(
     The defaults forecast the departure delay from the schedule.  Unknown or
     repeated names, and a label among the features, are errors.
     """
-    names = [label, *features]
-    unknown = [c for c in names if c not in modeling.CORRELATION_COLUMNS]
-    if unknown or len(set(names)) < len(names) or not features:
-        raise ValueError(f"label and features must be distinct numeric flight columns, not {names}")
+    names = check_names(label, features)
     flights = modeling.with_split(numeric_columns(_history(spark, data_dir), names))
     store = ArtifactStore(spark, dataset_dir(spark, data_dir, "models"))
     entries = [F.col(c) for c in features]
@@ -96,6 +103,51 @@ def tune_chosen_label_model(
     return tuned.predictions.withColumn(label, F.col(label).cast("double")).withColumnRenamed(label, "label")
 
 
+def compare_models_for_chosen_label(
+    spark: SparkSession, data_dir: str, label: str = "DepDelay", features: Sequence[str] = SCHEDULE_FEATURES
+) -> DataFrame:
+    """Predictions of a linear model, a tree and a component model, all tuned for one chosen label.
+
+    The three share one holdout.  They are saved as one unit with their label,
+    features, scaler and principal axes; their parameters and errors are written.
+    """
+    names = check_names(label, features)
+    out = new_run_dir(spark, data_dir, "compare_chosen_label")
+    chosen = numeric_columns(_history(spark, data_dir), names).withColumn(label, F.col(label).cast("double"))
+    factors = ScaleFactors.fit(chosen, features)
+    flights = write_table(
+        modeling.with_split(chosen).withColumn("features_scaled", factors.scale_columns(features)), f"{out}/flights"
+    )
+    pca = FittedPCA.fit(flights, "features_scaled", min(PCA_COMPONENTS, len(features)))
+    entries = [F.col(c) for c in features]
+    scores = pca.scores([F.col("features_scaled")[i] for i in range(len(features))])
+    axes = modeling.PCA_COLUMNS[: len(scores)]
+    lr = modeling.linear_search(flights, entries, list(features), label)
+    lr_pca = modeling.linear_search(flights, scores, axes, label)
+    dt = modeling.tree_search(flights.where("NOT is_test").select("features_scaled", label, "fold"), label)
+    for search in (lr, lr_pca):
+        search.model.params["label"] = label
+
+    models = modeling.SavedModels(factors, pca, lr.model, dt.model, lr_pca.model)
+    ArtifactStore(spark, dataset_dir(spark, data_dir, "models")).save(f"models_{label}", lambda p: models.save(spark, p))
+    predicted = tree.predict(dt.model, flights, "features_scaled").select(
+        *KEYS,
+        "is_test",
+        F.col(label).alias("label"),
+        lr.model.predict(entries).alias("lr_prediction"),
+        F.col("prediction").alias("dt_prediction"),
+        lr_pca.model.predict(scores).alias("lr_pca_prediction"),
+    )
+    quality = stats.regression_quality(predicted.where("is_test"), "label", "dt_prediction").first()
+    rows = [
+        ("lr", lr.model.params["reg_param"], lr.model.params["elastic_net"], None, None, *lr.holdout),
+        ("dt", None, None, dt.depths[dt.best], dt.max_bins, quality.r2, quality.rmse),
+        ("lr_pca", lr_pca.model.params["reg_param"], lr_pca.model.params["elastic_net"], None, None, *lr_pca.holdout),
+    ]
+    write_table(spark.createDataFrame(rows, modeling.REPORT_SCHEMA), f"{out}/report")
+    return predicted
+
+
 def select_delay_features(spark: SparkSession, data_dir: str, steps: int = 5) -> DataFrame:
     """The numeric columns that together best explain arrival delay, added one at a time.
 

@@ -470,9 +470,10 @@ def tune_pca_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- tree
 
 
-def tree_search(train: DataFrame) -> tree.TreeSearch:
+def tree_search(train: DataFrame, label: str = LABEL) -> tree.TreeSearch:
+    """Tune a tree for any label over ``features_scaled``; ``train`` carries ``fold``."""
     return tree.cross_validate_tree(
-        train, "features_scaled", LABEL, "fold", TREE_MAX_DEPTHS, TREE_MAX_BINS, NUM_FOLDS
+        train, "features_scaled", label, "fold", TREE_MAX_DEPTHS, TREE_MAX_BINS, NUM_FOLDS
     )
 
 

@@ -12,10 +12,10 @@ treated identically whatever the container.
   each split's offset.  Lines end at ``\n`` only, so a carriage return
   stays part of its line.
 * Zip archives are opened on the executors (``mapInPandas``) straight from
-  storage through Arrow's file systems; members are decompressed as
-  streams and emitted in bounded batches, so neither an archive nor a
-  member is held in memory whole.  Only paths are shuffled, one archive per
-  task.  Member names are never used as paths.
+  storage through Arrow's file systems.  Their directories are read first, then
+  each member by a task of its own, as a stream in bounded batches, so neither
+  an archive nor a member is held in memory whole.  The lines are written once.
+  Member names are never used as paths.
 * A directory is listed without reading file contents; each file gets a
   delivery id from its path.  Within a directory a file name present in
   several forms counts once: zip over bzip2 over plain.
@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import bz2
 import io
+import itertools
 import sys
 import uuid
 import zipfile
@@ -44,6 +45,7 @@ from delaycast.session import shared_dir
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINES_SCHEMA = "delivery_id bigint, member string, line_no int, line string"
+MEMBERS_SCHEMA = "delivery_id bigint, path string, place int, member string"
 _ROWS_PER_BATCH = 50_000
 
 
@@ -144,24 +146,26 @@ def _member_lines(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[s
         yield line[:-1] if line.endswith("\n") else line
 
 
-def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Lines of every member of each zip archive in the batch."""
+def _archive_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Places and names of the members in each archive's directory."""
     for batch in batches:
         for delivery_id, path in zip(batch["delivery_id"], batch["path"]):
             with _open_input(path) as handle, zipfile.ZipFile(handle) as archive:
-                for info in archive.infolist():
-                    if info.is_dir():
-                        continue
-                    chunk: list[str] = []
-                    start = 1
-                    for line in _member_lines(archive, info):
-                        chunk.append(line)
-                        if len(chunk) == _ROWS_PER_BATCH:
-                            yield _frame(delivery_id, info.filename, start, chunk)
-                            start += len(chunk)
-                            chunk = []
-                    if chunk:
-                        yield _frame(delivery_id, info.filename, start, chunk)
+                found = [(k, info.filename) for k, info in enumerate(archive.infolist()) if not info.is_dir()]
+            members = pd.DataFrame(found, columns=["place", "member"]).astype({"place": "int32"})
+            yield members.assign(delivery_id=delivery_id, path=path)[["delivery_id", "path", "place", "member"]]
+
+
+def _lines_of_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Numbered lines of the listed members."""
+    for batch in batches:
+        for delivery_id, path, place, member in batch.itertuples(index=False):
+            with _open_input(path) as handle, zipfile.ZipFile(handle) as archive:
+                lines = _member_lines(archive, archive.infolist()[place])
+                start = 1
+                while chunk := list(itertools.islice(lines, _ROWS_PER_BATCH)):
+                    yield _frame(delivery_id, member, start, chunk)
+                    start += len(chunk)
 
 
 def _frame(delivery_id: int, member: str, start: int, lines: list[str]) -> pd.DataFrame:
@@ -175,14 +179,19 @@ def _frame(delivery_id: int, member: str, start: int, lines: list[str]) -> pd.Da
     ).astype({"delivery_id": "int64", "line_no": "int32"})
 
 
-def zip_lines(spark: SparkSession, manifest: DataFrame) -> DataFrame:
-    """Numbered lines of every member of the zip files of a manifest."""
+def zip_members(spark: SparkSession, manifest: DataFrame) -> DataFrame:
+    """The members of all zip files of a manifest, each in a partition of its own."""
     archives = manifest.where(F.col("form") == "zip").select("delivery_id", "path")
-    count = archives.count()
-    if count == 0:
-        return spark.createDataFrame([], LINES_SCHEMA)
-    # One archive per task; only the paths move in this shuffle.
-    return archives.repartition(count, "delivery_id").mapInPandas(_archive_lines, LINES_SCHEMA)
+    listed = archives.repartition(max(archives.count(), 1)).mapInPandas(_archive_members, MEMBERS_SCHEMA)
+    listed = write_table(listed, f"{shared_dir(spark)}/zip-members-{uuid.uuid4().hex}")
+    # Dealt out in turn from one partition: names only, and no task gets two while another has none.
+    return listed.coalesce(1).repartition(max(listed.count(), 1))
+
+
+def zip_lines(spark: SparkSession, manifest: DataFrame) -> DataFrame:
+    """Numbered lines of every member of the zip files of a manifest; each member is unpacked once."""
+    lines = zip_members(spark, manifest).mapInPandas(_lines_of_members, LINES_SCHEMA)
+    return write_table(lines, f"{shared_dir(spark)}/zip-lines-{uuid.uuid4().hex}")
 
 
 def read_flight_files(spark: SparkSession, paths: str | Sequence[str], out_dir: str | None = None) -> IngestResult:

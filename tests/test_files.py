@@ -7,7 +7,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from delaycast.layout import HEADER_LINE
-from delaycast.sources.files import list_flight_files, read_flight_files, text_lines
+from delaycast.sources.files import list_flight_files, read_flight_files, text_lines, zip_lines, zip_members
 
 # Made-up flight lines for the test.
 GOOD = [
@@ -121,3 +121,14 @@ def test_line_numbers_hold_when_files_are_split_anew(spark, scratch):
         assert lines.where(F.concat(F.lit("line "), "line_no") == F.col("line")).count() == 100_000
     finally:
         spark.conf.unset(setting)
+
+
+def test_each_zip_member_has_a_task_of_its_own(spark, scratch):
+    with zipfile.ZipFile(os.path.join(scratch, "many.zip"), "w") as z:
+        for k in range(20):
+            z.writestr(f"2017/{k % 19}.csv", "".join(f"{k},{i}\n" for i in range(k)))
+    manifest = list_flight_files(spark, scratch)
+    spread = zip_members(spark, manifest).groupBy(F.spark_partition_id()).count().collect()
+    assert [r["count"] for r in spread] == [1] * 20
+    lines = sorted((r.line, r.line_no) for r in zip_lines(spark, manifest).collect())
+    assert lines == sorted((f"{k},{i}", i + 1) for k in range(20) for i in range(k))

@@ -8,6 +8,7 @@ from delaycast.layout import FEATURES, KEYS, LABEL
 from delaycast.operators import cleaning
 from delaycast.plans import model_reviews, modeling, raw_files
 from delaycast.sources.history import read_history
+from tests.test_modeling import _fista_elastic_net
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +110,33 @@ def test_deliveries_train_models_of_their_own(spark, mid_dir):
     scored = modeling.score_deliveries(spark, mid_dir).agg(F.count(LABEL), F.count("*")).first()
     assert {r.model for r in rows} == set(modeling.MODEL_NAMES)
     assert {(r.labelled_flights, r.labelled_flights + r.scored_flights) for r in rows} == {tuple(scored)}
+
+
+def test_all_models_can_be_tuned_for_a_chosen_label(spark, small_dir):
+    rows = model_reviews.compare_models_for_chosen_label(spark, small_dir).collect()
+    flights = modeling.clean_numeric_flights(spark, small_dir).select(*KEYS, "DepDelay").collect()
+    assert sorted((r.source_file, r.line_no, r.label) for r in rows) == sorted(map(tuple, flights))
+    own = model_reviews.tune_chosen_label_model(spark, small_dir).dropDuplicates(KEYS).collect()
+    linear = {(r.source_file, r.line_no): r.prediction for r in own}
+    assert all(r.lr_prediction == pytest.approx(linear[r.source_file, r.line_no], abs=1e-6) for r in rows)
+    known = [r.label for r in rows if not r.is_test]
+    assert all(min(known) <= r.dt_prediction <= max(known) for r in rows)
+    train = np.array([(r.label, r.lr_prediction, r.dt_prediction, r.lr_pca_prediction) for r in rows if not r.is_test])
+    errors = ((train[:, 1:] - train[:, :1]) ** 2).mean(axis=0)
+    assert (errors < train[:, 0].var()).all()
+
+
+def test_saved_component_model_is_the_elastic_net_of_its_scores(spark, small_dir):
+    features = ["DepDelay", "Distance"]
+    predicted = model_reviews.compare_models_for_chosen_label(spark, small_dir, LABEL, features).dropDuplicates(KEYS)
+    flights = modeling.clean_numeric_flights(spark, small_dir).select(*KEYS, *features).dropDuplicates(KEYS)
+    rows = predicted.join(flights, KEYS).toPandas()
+    saved = modeling.SavedModels.load(spark, modeling.model_store(spark, small_dir).latest(f"models_{LABEL}"))
+    scores = rows[features].to_numpy(float) / np.array(saved.factors.stds) @ saved.pca.axes
+    model = saved.lr_pca
+    assert np.allclose(model.intercept + scores @ model.coefficients, rows["lr_pca_prediction"])
+    train = ~rows["is_test"].to_numpy()
+    params = model.params["reg_param"], model.params["elastic_net"]
+    intercept, weights = _fista_elastic_net(scores[train], rows["label"].to_numpy()[train], *params)
+    # Rows that occur twice count once here.
+    assert np.abs(intercept + scores @ weights - rows["lr_pca_prediction"]).max() < 0.05 * rows["label"].std()
