@@ -38,10 +38,19 @@ def capacities(old: Sequence[int], shards: int, slack: float) -> list[int]:
         settled = {}  # the rest has to go somewhere
     rest, among = total - sum(settled.values()), shards - len(settled)
     cuts = [rest * k // among for k in range(among + 1)] if among else []
-    equal = iter(b - a for a, b in zip(cuts, cuts[1:]))
+    equal = iter(sorted((b - a for a, b in zip(cuts, cuts[1:])), reverse=True))
     return [settled[i] if i in settled else next(equal) for i in range(shards)]
 
 
+def heirs_first(sizes: dict[str, int]) -> list[str]:
+    """Old shards in the order of the new ones that take their places; those that are dissolved come last.
+
+    New shards are equally large, but for a byte that the first ones may have
+    more, so most bytes stay if the largest old ones live on.
+    """
+    return sorted(sizes, key=lambda name: (-sizes[name], name))
+
+
 def transfers(old: Sequence[int], new: Sequence[int]) -> list[tuple[int, int, int]]:
     """The cheapest flow from old sizes to new capacities with equal sums: (old shard, new shard, bytes).
 
@@ -107,7 +116,7 @@ def reshard(docs: DataFrame, shards: int, folder: str, slack: float = 0.01) -> R
         sized.groupBy("path", block).agg(F.sum("size").alias("bytes"), listed.alias("sizes")), "shard-blocks"
     )
     totals = {r.path: r.bytes for r in blocks.groupBy("path").agg(F.sum("bytes").alias("bytes")).collect()}
-    paths = sorted(totals)
+    paths = heirs_first(totals)
     old = [totals[p] for p in paths]
     flow = transfers(old, capacities(old, shards, slack)) if old else []
     kept = {i for i, j, size in flow if i == j and size == old[i]}
@@ -151,13 +160,15 @@ def reshard(docs: DataFrame, shards: int, folder: str, slack: float = 0.01) -> R
 def read_shards(docs: DataFrame, files: DataFrame) -> DataFrame:
     """The documents of all shards, with ``shard`` and ``slot``, their place in the shard from 0 on.
 
-    ``docs`` gives the columns.  The number of files is that of the shards.
+    ``docs`` gives the columns; its own ones of these two names are left out.
+    The number of files is that of the shards.
     """
     spark = docs.sparkSession
+    own = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
     found = {r.path: r.shard for r in files.collect()}
     if not found:
-        return docs.limit(0).select("*", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
+        return docs.limit(0).select(*own, F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
     rows = spark.read.schema(docs.schema).parquet(*found)
     named = F.create_map(*[F.lit(x) for pair in found.items() for x in pair])
     shard = F.element_at(named, F.col("_metadata.file_path")).alias("shard")
-    return rows.select("*", shard, F.col("_metadata.row_index").alias("slot"))
+    return rows.select(*own, shard, F.col("_metadata.row_index").alias("slot"))

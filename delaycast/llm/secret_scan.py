@@ -76,7 +76,7 @@ def linked_spans(text: str, plain: list[Span]) -> list[Span]:
     plain_kinds = [[p for p in plain if p[1] == k] for k in range(3)]
     weak = [w for w in weak if not any(p[0] < w[2] and w[0] < p[2] for found in plain_kinds for p in _around(found, w))]
     by_kind = {name: sorted(s for s in (*plain, *weak) if s[1] == k) for k, name in enumerate(KINDS)}
-    return [w for w in weak if any(_in_scope(text, w, o) for kind in COMPLEMENTS[KINDS[w[1]]] for o in _around(by_kind[kind], w))]
+    return [w for w in weak if any(_in_scope(text, w, o) for kind in COMPLEMENTS[KINDS[w[1]]] for o in _apart(by_kind[kind], w))]
 
 
 def _around(spans: list[Span], span: Span) -> list[Span]:
@@ -85,6 +85,13 @@ def _around(spans: list[Span], span: Span) -> list[Span]:
     return spans[max(at - 1, 0) : at + 1]
 
 
+def _apart(spans: list[Span], span: Span) -> list[Span]:
+    """The nearest spans of a sorted list that end before a span or start after it: a part can't complete itself."""
+    before = [s for s in spans[max(bisect_left(spans, span) - 2, 0) : bisect_left(spans, span)] if s[2] <= span[0]]
+    after = bisect_left(spans, (span[2],))
+    return before[-1:] + spans[after : after + 1]
+
+
 def _in_scope(text: str, a: Span, b: Span) -> bool:
     low, high = min(a[2], b[2]), max(a[0], b[0])
     return high - low <= REACH and text.find("\n\n", low, high) < 0
