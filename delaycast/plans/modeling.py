@@ -518,9 +518,13 @@ def train_and_compare(
     history: DataFrame | None = None,
     store: ArtifactStore | None = None,
     test_fraction: float = TEST_FRACTION,
+    correlations: bool = True,
 ) -> tuple[DataFrame, str]:
     """Tune lr, dt and lr_pca over one holdout; save them as one bundle.
 
+    With ``correlations`` the correlation matrices of the flight table and of
+    the component scores are written too, which takes several more passes.
+
     Flights come from the folder's history table unless ``history`` is given,
     and models go to the folder's own store unless ``store`` is.
     Returns the comparison report and the bundle folder, which holds the
@@ -531,12 +535,11 @@ def train_and_compare(
     history = _history(spark, data_dir) if history is None else history
     prep = prepare(spark, history, store, f"{out}/prepare")
     prepared = with_split(prep.table, test_fraction)
-    write_table(
-        stats.correlation_matrix(prep.table, CORRELATION_COLUMNS), f"{out}/numeric_correlation"
-    )
     pca = FittedPCA.fit(prepared, "features_scaled", PCA_COMPONENTS)
     scored = project(prepared, pca)
-    write_table(stats.correlation_matrix(scored, PCA_COLUMNS + [LABEL]), f"{out}/component_correlation")
+    if correlations:
+        write_table(stats.correlation_matrix(prep.table, CORRELATION_COLUMNS), f"{out}/numeric_correlation")
+        write_table(stats.correlation_matrix(scored, PCA_COLUMNS + [LABEL]), f"{out}/component_correlation")
 
     lr = linear_search(prepared, scaled_entries(), FEATURES)
     lr_pca = linear_search(scored, [F.col(c) for c in PCA_COLUMNS], PCA_COLUMNS)

@@ -46,7 +46,8 @@ def retrain(spark: SparkSession, data_dir: str, merged: DataFrame, known_files:
     test = write_table(cleaned.withColumn("delivery_id", F.lit(None).cast("long")), f"{out}/judged")
 
     store = ArtifactStore(spark, dataset_dir(spark, data_dir, "retrained_models"))
-    new = modeling.SavedModels.load(spark, modeling.train_and_compare(spark, data_dir, training, store, test_fraction=0.0)[1])
+    bundle = modeling.train_and_compare(spark, data_dir, training, store, test_fraction=0.0, correlations=False)[1]
+    new = modeling.SavedModels.load(spark, bundle)
     n = cleaning.clean_flights(training).count()
     rows, better = [], {}
     for name in modeling.MODEL_NAMES:
