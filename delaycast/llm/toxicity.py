@@ -1,7 +1,7 @@
 """Grades of toxicity by cumulative-link ordinal regression.
 
-One set of weights over words and beginnings of words serves all grades; the
-grades differ only in their thresholds: P(grade > k) = s(weights . x - cut[k])
+One set of weights over words, their beginnings and, where words run together,
+their characters serves all grades; the grades differ only in their thresholds: P(grade > k) = s(weights . x - cut[k])
 with ascending cuts.  The expected severity is the sum of these probabilities.
 """
 
@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from delaycast.llm.labelled import ROWS_PER_CLASS, even, sample, usable_labels, with_labels
 from delaycast.llm.rows import written
-from delaycast.llm.texts import LOWER, mixed, slices, spans, text_bytes
+from delaycast.llm.texts import LOWER, mixed, slices, span_hashes, spans, text_bytes, windows
 
 # Features are hashed into this many places.
 PLACES = 1 << 20
 # Beginnings of words, in bytes; the last also stands for whole words up to that length.
 BEGINNINGS = (4, 5, 6, 7, 8)
+# Words with more bytes than this, or in scripts that may lack spaces, are also read in runs of so many characters.
+LONG = 24
+RUNS = (2, 3, 4)
 # Features that tell toxic from other documents best, of which the weights are fitted.
 FEATURES = 3_000
 STEPS = 400
@@ -32,13 +35,34 @@ LETTERS = np.zeros(256, bool)
 LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
+def character_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all short runs of characters within words that may hold several, and the word of each."""
+    # Characters of three bytes or more begin at 0xE0: among them are all scripts written without spaces.
+    wide = np.concatenate([[0], np.cumsum(data >= 0xE0)])
+    words = np.flatnonzero((ends - starts > LONG) | (wide[ends] > wide[starts]))
+    sizes = ends[words] - starts[words]
+    word = np.repeat(np.arange(len(words)), sizes)
+    at = np.arange(len(word)) + np.repeat(starts[words] - np.cumsum(sizes) + sizes, sizes)
+    letters = data[at]
+    firsts = np.flatnonzero((letters & 0xC0) != 0x80)
+    if not len(firsts):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    place = np.arange(len(letters)) - np.repeat(firsts, np.diff([*firsts, len(letters)]))
+    characters = np.add.reduceat(letters.astype(np.uint64) << (8 * place).astype(np.uint64), firsts)
+    bounds = np.searchsorted(word[firsts], np.arange(len(words) + 1))
+    found = [windows(characters, bounds, n) for n in RUNS]
+    hashes = np.concatenate([mixed(h + np.uint64(n)) for n, (h, _) in zip(RUNS, found)])
+    return hashes, words[word[firsts]][np.concatenate([first for _, first in found])]
+
+
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Feature and text of every beginning of a word, and the number of words of each text."""
+    """Feature and text of every word, its beginnings and its runs of characters, and the number of words of each text."""
     data, bounds = text_bytes(texts)
     starts, ends = spans(data, bounds, ~LETTERS)
     text = np.searchsorted(bounds, starts, "right") - 1
     words = np.bincount(text, minlength=len(bounds) - 1)
-    padded = np.concatenate([LOWER[data], np.zeros(8, np.uint8)])
+    data = LOWER[data]
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
     letters = padded[starts[:, None] + np.arange(8)]
     letters[np.arange(8) >= (ends - starts)[:, None]] = 0
     found, of = [], []
@@ -49,6 +73,11 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         key = mixed(part[here].view(np.uint64).ravel() + np.uint64(k))
         found.append((key >> np.uint64(44)).astype(np.int64))
         of.append(text[here])
+    longer = ends - starts > 8
+    runs, word = character_runs(data, starts, ends)
+    for hashes, texts_of in ((span_hashes(data, starts[longer], ends[longer]), text[longer]), (runs, text[word])):
+        found.append((hashes >> np.uint64(44)).astype(np.int64))
+        of.append(texts_of)
     return np.concatenate(found), np.concatenate(of), words
 
 

@@ -1,9 +1,12 @@
-"""Fewest bytes moved between shards, and parts of credentials that must not complete themselves."""
+"""Fewest bytes moved between shards, parts of credentials that must not complete themselves, and words read whole."""
 
 import random
 from itertools import permutations
 
-from delaycast.llm import jobs
+import numpy as np
+import pyarrow as pa
+
+from delaycast.llm import jobs, toxicity
 from delaycast.llm.resharding import capacities, heirs_first, transfers
 from delaycast.llm.secret_scan import linked_spans, plain_spans
 
@@ -39,3 +42,20 @@ def test_only_separate_parts_complete_each_other():
     assert linked("login: MyLongUserName2024x") == []
     found = linked("go to https://example.com/Article/2021/Foo as login: someone with Zx81kQ02mmPw44Lt9aBc")
     assert any("Zx81kQ02mmPw44Lt9aBc" in part for part in found) and any("example.com" in part for part in found)
+
+
+def test_words_are_read_to_their_ends():
+    found, text, _ = toxicity.features(pa.array(["unquestionably", "unquestionable", "Unquestionably"]))
+    first, second, third = (set(found[text == k].tolist()) for k in range(3))
+    assert first == third and len(first - second) == 1
+
+
+def test_a_marked_passage_is_found_in_texts_without_spaces(spark):
+    # Made-up texts: random characters, a third of them with the same four in their midst.
+    random = np.random.default_rng(5)
+    signs = ["".join(chr(0x4E00 + c) for c in row) for row in random.integers(0, 3000, (900, 60))]
+    rows = [(k, s[:30] + "龘龙龚龛" + s[30:] if k % 3 == 0 else s) for k, s in enumerate(signs)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.where("doc_id < 600").selectExpr("doc_id", "int(doc_id % 3 = 0) AS toxic")
+    graded = toxicity.grade_toxicity(docs, toxicity.fit_toxicity(docs, labels)).where("doc_id >= 600").collect()
+    assert all(r.toxic == (r.doc_id % 3 == 0) for r in graded)
