@@ -1,5 +1,6 @@
 """Corpus operators on odd rows and against brute force."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -128,3 +129,43 @@ def test_a_large_group_hides_no_links_near_the_similarity_limit(spark):
     links = {r.doc_id: r.links for r in shingle_join.near_copies(pairs.union(group)).collect()}
     assert [links[k] for k in range(2000)] == [1] * 2000
     assert all(links[k] == 199 for k in range(2000, 2200))
+
+
+def _linked(texts, similarity):
+    """Links and class of each text, by comparing all pairs."""
+    sets = [{tuple(words[k : k + 5]) for k in range(len(words) - 4)} for words in (t.split() for t in texts)]
+    links, root = Counter(), list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            shared = len(a & sets[j])
+            if shared >= similarity * (len(a) + len(sets[j]) - shared) - 1e-9:
+                links.update((i, j))
+                old, new = max(root[i], root[j]), min(root[i], root[j])
+                root = [new if r == old else r for r in root] if old != new else root
+    return {k: (root[k], links[k]) for k in range(len(texts))}
+
+
+@pytest.mark.parametrize("similarity, edits", [(0.8, 3), (0.5, 7)])
+def test_links_equal_a_comparison_of_all_pairs(spark, similarity, edits):
+    # Made-up texts: 60 groups of 8 with a few words changed, and one of 600 that fills several blocks.
+    rng = random.Random(3)
+    texts = []
+    for group, size in enumerate([8] * 60 + [600]):
+        base = [f"g{group}w{k}" for k in range(70)]
+        for _ in range(size):
+            words = list(base)
+            for at in rng.sample(range(70), rng.randrange(edits)):
+                words[at] = f"x{rng.randrange(10**6)}"
+            texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.class_id, r.links) for r in shingle_join.near_copies(docs, similarity).collect()}
+    expected = _linked(texts, similarity)
+    missed = sum(expected[k][1] - found[k][1] for k in expected)
+    assert all(found[k][1] <= expected[k][1] for k in expected)
+    assert missed <= 0.001 * sum(n for _, n in expected.values())
+    assert sum(found[k][0] != expected[k][0] for k in expected) <= 0.001 * len(texts)
+
+
+def test_a_recall_out_of_reach_is_refused(no_documents):
+    with pytest.raises(ValueError, match="at most"):
+        shingle_join.near_copies(no_documents, similarity=0.2)
