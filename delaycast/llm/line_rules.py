@@ -2,9 +2,9 @@
 
 Counts over the whole text reject documents that are too short or repeat
 themselves.  For the others, a linear-chain conditional random field marks
-every line as content or boilerplate: a line's own looks and its neighbours'
-marks decide together, and Viterbi decoding finds the best sequence.  A
-document stays if enough of its words are in content lines.
+every line as content or boilerplate: a line's own looks, those usual in its
+text and its neighbours' marks decide together, and Viterbi decoding finds the
+best sequence.  A document stays if enough of its words are in content lines.
 """
 
 from __future__ import annotations
@@ -18,10 +18,14 @@ from pyspark.sql import DataFrame
 
 from delaycast.llm.labelled import even, sample, usable_labels, with_labels
 from delaycast.llm.quality_trees import SYMBOLS
-from delaycast.llm.texts import repeats, slices, span_hashes, spans, text_bytes, totals, windows
+from delaycast.llm.texts import mixed, repeats, slices, span_hashes, spans, text_bytes, totals, windows
 
 # Documents of each label that the field is fitted on.
 ROWS_PER_CLASS = 3_000
+# Neighbouring lines of one document that take part in fitting.
+LINES_PER_DOCUMENT = 200
+# How often lines are told apart again within their documents.
+ROUNDS = 4
 STEPS = 150
 PENALTY = 1e-3
 # Least share of words in content lines, in hundredths.
@@ -104,10 +108,15 @@ def measure(texts: pa.Array) -> tuple[Counts, Lines]:
         before,
         np.minimum(np.log1p(in_line) / 3, 2),
     ]
-    return counts, Lines(text, in_line, np.stack(looks, axis=1).astype(float))
+    own = np.stack(looks, axis=1).astype(float)
+    each = np.maximum(np.bincount(text, minlength=n), 1)
+    usual = [(np.bincount(text, look, n) / each)[text] for look in own.T[1:]]
+    return counts, Lines(text, in_line, np.column_stack([own, *usual]))
 
 
-LOOKS = 10
+# Numbers of a line: a constant, its own looks, and the means of these over its text.
+OWN_LOOKS = 10
+LOOKS = 2 * OWN_LOOKS - 1
 
 
 class Field(NamedTuple):
@@ -175,19 +184,50 @@ def fit_field(lines: Lines, labels: np.ndarray, weights: np.ndarray) -> Field:
     return Field(x[:width], x[width:].reshape(2, 2))
 
 
+def mark_lines(lines: Lines, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Labels of lines, learned from labels of whole texts.
+
+    A text's label says what most of its words are.  So lines take their text's
+    label first; then those that look like the other kind change sides, the
+    surest first, as long as more than half of the text's words stay.
+    """
+    whole = labels[lines.text]
+    alone = Lines(np.arange(len(whole)), lines.words, lines.looks[:, :OWN_LOOKS])
+    allowed = np.bincount(lines.text, lines.words, len(labels))[lines.text] / 2
+    now = whole
+    for _ in range(ROUNDS):
+        content = fit_field(alone, now, weights[lines.text]).expected(alone, np.ones(len(whole)))[0]
+        doubt = np.where(whole == 1, 1 - content, content)
+        order = np.lexsort([-doubt, lines.text])
+        words = np.cumsum(lines.words[order])
+        firsts = np.searchsorted(lines.text[order], lines.text[order])
+        used = np.empty(len(whole))
+        used[order] = words - np.concatenate([[0], words])[firsts]
+        now = np.where((doubt > 0.5) & (used < allowed), 1 - whole, whole)
+    return now
+
+
 def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         _, lines = measure(batch.column("text"))
-        at = np.searchsorted(lines.text, np.arange(batch.num_rows + 1)) * LOOKS
-        looks = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(lines.looks.ravel()))
+        bounds = np.searchsorted(lines.text, np.arange(batch.num_rows + 1))
+        spare = np.maximum(np.diff(bounds) - LINES_PER_DOCUMENT, 0)
+        skipped = (mixed(np.diff(bounds)) % (spare + 1).astype(np.uint64)).astype(np.int64)
+        place = np.arange(len(lines.text)) - (bounds[:-1] + skipped)[lines.text]
+        used = (place >= 0) & (place < LINES_PER_DOCUMENT)
+        at = np.searchsorted(lines.text[used], np.arange(batch.num_rows + 1)).astype(np.int32)
+        numbers = np.column_stack([lines.looks, lines.words])[used]
+        looks = pa.ListArray.from_arrays(pa.array(at * (LOOKS + 1)), pa.array(numbers.ravel()))
         yield pa.record_batch([*(batch.column(c) for c in ("doc_id", "label", "weight")), looks], ["doc_id", "label", "weight", "looks"])
 
 
 def fit_lines(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS) -> Field:
     """Fit the field on up to ``rows_per_class`` documents of each quality label.
 
-    Lines of documents with quality 1 are taken as content, those of the others
-    as boilerplate.  Without both labels all lines are content.
+    Quality 1 means that most words of a document are content, 0 that most are
+    boilerplate; ``mark_lines`` finds which.  Of a long document up to
+    ``LINES_PER_DOCUMENT`` neighbouring lines take part, from a place that its
+    number of lines decides.  Without both labels all lines are content.
     """
     rows = with_labels(docs, sample(usable_labels(labels, "quality"), rows_per_class)).select("doc_id", "label", "weight", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -196,9 +236,11 @@ def fit_lines(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER
     if len(np.unique(label)) < 2:
         return Field(np.eye(LOOKS)[0], np.zeros((2, 2)))
     looks = found.column("looks").combine_chunks()
-    text = np.repeat(np.arange(len(label)), looks.value_lengths().to_numpy() // LOOKS)
-    lines = Lines(text, np.ones(len(text)), looks.flatten().to_numpy().reshape(-1, LOOKS))
-    return fit_field(lines, label[text], even(found.column("weight").to_numpy())[text])
+    text = np.repeat(np.arange(len(label)), looks.value_lengths().to_numpy() // (LOOKS + 1))
+    numbers = looks.flatten().to_numpy().reshape(-1, LOOKS + 1)
+    lines = Lines(text, numbers[:, LOOKS], numbers[:, :LOOKS])
+    weights = even(found.column("weight").to_numpy())
+    return fit_field(lines, mark_lines(lines, label, weights), weights[text])
 
 
 def _judged(field: Field):

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from delaycast.llm.line_rules import Field, Lines, measure
+from delaycast.llm.line_rules import Field, Lines, fit_field, mark_lines, measure
 from delaycast.llm.packing import best_fit
 from delaycast.llm.resharding import capacities, transfers
 from delaycast.llm.secret_scan import KINDS, linked_spans, plain_spans
@@ -111,3 +111,21 @@ def test_viterbi_finds_the_best_sequence():
         ways = [[(k >> i) & 1 for i in range(len(at))] for k in range(2 ** len(at))]
         total = [sum(s * w for s, w in zip(score[at], way)) + sum(field.next[a, b] for a, b in zip(way, way[1:])) for way in ways]
         assert found[at].tolist() == ways[int(np.argmax(total))]
+
+
+def test_lines_are_marked_by_labels_of_whole_texts():
+    # Made-up texts of 12 lines: most lines of a good text are prose, most of a bad one are rows of symbols and digits.
+    rng = np.random.default_rng(6)
+    texts, labels, marks = [], [], []
+    for k in range(400):
+        label = k % 2
+        kinds = rng.permutation([label] * 9 + [1 - label] * 3)
+        prose = [" ".join(f"word{w}" for w in "abcdefghijkl"[: rng.integers(6, 12)]) + "." for _ in kinds]
+        texts.append("\n".join(p if kind else "$ 10 | % 20 | # 30" for kind, p in zip(kinds, prose)))
+        labels.append(label)
+        marks.append(kinds)
+    _, lines = measure(pa.array(texts))
+    known, weights = np.concatenate(marks), np.ones(len(texts))
+    found = mark_lines(lines, np.array(labels), weights)
+    assert (found == known).mean() > 0.99
+    assert (fit_field(lines, found, weights[lines.text]).decode(lines) == known).mean() > 0.99
