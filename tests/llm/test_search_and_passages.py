@@ -170,3 +170,9 @@ def test_odd_rows(spark, odd_documents, no_documents):
     assert lexical_search.search(odd_documents, items.limit(0)).count() == 0
     ranked = [(r.item_id, r.rank, r.doc_id) for r in lexical_search.search(odd_documents, items, k=4).collect()]
     assert sorted(ranked, key=str) == sorted([*[(1, k, d) for k, d in ((1, 4), (2, None), (3, 1), (4, 2))] * 2, (None, 1, 8)], key=str)
+
+
+def test_no_table_of_words_is_broadcast(spark, capsys):
+    spelling.spelling_variants(spark.createDataFrame([("walking", 50), ("walkng", 5)], "word string, n long")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
