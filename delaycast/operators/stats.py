@@ -6,12 +6,11 @@ results come back as DataFrames, never as driver-side matrices.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation, Summarizer
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,27 +95,46 @@ def grouped_moments(
     return out
 
 
+def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Moments and bounds of all rows of a task, as one row."""
+    total, low, high = None, None, None
+    with np.errstate(invalid="ignore"):  # an infinite value leaves its column without covariances
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = np.column_stack([c.to_numpy() for c in batch.columns])
+            mean = x.mean(0)
+            part = Moments(float(len(x)), mean, (x - mean).T @ (x - mean) / len(x))
+            if total is None:
+                total, low, high = part, x.min(0), x.max(0)
+            else:
+                total, low, high = total.combine(part), np.minimum(low, x.min(0)), np.maximum(high, x.max(0))
+    if total is not None:
+        values = [[total.n], [total.mean], [total.cov.ravel()], [low], [high]]
+        yield pa.record_batch([pa.array(v) for v in values], ["n", "mean", "cov", "low", "high"])
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, long form.
 
     ``(col_a, col_b, corr)`` with ``len(columns)**2`` rows.  The diagonal is
     1.0; a pair with a constant column, or any pair over fewer than two
     rows, is NULL.  Rows with a NULL or NaN in any listed column are left
-    out.  The vectors are kept for MLlib's passes; only the d x d matrix
-    reaches the driver.
+    out.  The rows are read once and never kept: each task sums them up,
+    and only its d x d matrix reaches the driver.
     """
     cols = list(columns)
     complete = complete_rows(df, [F.col(c) for c in cols])
-    values = F.array(*[F.col(f"v{i}") for i in range(len(cols))])
-    vectors = complete.select(array_to_vector(values).alias("v")).persist()
-    try:
-        seen = vectors.select(Summarizer.metrics("count", "min", "max").summary(F.col("v")).alias("s")).first()["s"]
-        varies = np.zeros(len(cols), bool)
-        if seen["count"] >= 2:
-            varies = seen["max"].toArray() > seen["min"].toArray()
-        corr = Correlation.corr(vectors, "v").first()[0].toArray() if varies.any() else None
-    finally:
-        vectors.unpersist()
+    schema = "n double, mean array<double>, cov array<double>, low array<double>, high array<double>"
+    total, low, high = Moments.empty(len(cols)), np.full(len(cols), np.inf), np.full(len(cols), -np.inf)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        for r in complete.drop("g").mapInArrow(_task_moments, schema).collect():
+            total = total.combine(Moments(r["n"], np.array(r["mean"]), np.array(r["cov"]).reshape(len(cols), len(cols))))
+            low, high = np.minimum(low, r["low"]), np.maximum(high, r["high"])
+        varies = high > low
+        deviation = np.sqrt(np.diag(total.cov))
+        corr = total.cov / np.outer(deviation, deviation)
+    np.fill_diagonal(corr, 1.0)
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):

@@ -199,3 +199,12 @@ def test_ranking_by_frequency_over_many_partitions(spark, monkeypatch):
         spark.conf.unset("spark.sql.exchange.reuse")
     expected = sorted(ranked, key=lambda r: (-r["flights"], r["value"]))
     assert [r["index"] for r in expected] == list(range(20_000))
+
+
+def test_correlation_reads_rows_once_and_keeps_none(spark, monkeypatch):
+    values = np.random.default_rng(1).normal(1e6, 1.0, (500, 3))
+    df = spark.createDataFrame(values.tolist(), "a double, b double, c double").repartition(3)
+    monkeypatch.setattr(type(df), "persist", None)
+    corr = {(r.col_a, r.col_b): r.corr for r in stats.correlation_matrix(df, ["a", "b", "c"]).collect()}
+    expected = np.corrcoef(values.T)
+    assert [corr[a, b] for a in "abc" for b in "abc"] == pytest.approx(list(expected.ravel()), abs=1e-9)
