@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ from delaycast.plans.store import new_run_dir, write_table
 from delaycast.session import table_path
 from delaycast.sources.history import read_history
 
+# Flights whose pairs of classes are counted at a time.
+ROWS_AT_ONCE = 1 << 20
+# Up to this many possible pairs of classes are counted in a table of all, else by sorting.
+LARGEST_TABLE = 1 << 22
+
 
 def exact_cuts(df: DataFrame, columns: Sequence[str], buckets: int = DISTANCE_BUCKETS) -> dict[str, list[int]]:
     """Distinct exact quantiles of int columns: the lowest value with at least j/buckets of the rows at or below it.
@@ -44,6 +51,38 @@ def cramers_v(squares: float, r: int, k: int, n: int) -> float | None:
     return (max(squares - 1 - (r - 1) * (k - 1) / (n - 1), 0.0) / least) ** 0.5
 
 
+def _counted_pairs(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each pair of classes occurs, one batch for each first column."""
+    columns = [np.concatenate([p.column(c).to_numpy() for p in parts]) for c in range(parts[0].num_columns)]
+    coded = [np.unique(c, return_inverse=True) for c in columns]
+    for i, (first, a) in enumerate(coded[:-1]):
+        found = []
+        for j, (second, b) in enumerate(coded[i + 1 :], i + 1):
+            both = a * len(second) + b
+            if len(first) * len(second) <= LARGEST_TABLE:
+                counts = np.bincount(both)
+                pairs = np.flatnonzero(counts)
+                counts = counts[pairs]
+            else:
+                pairs, counts = np.unique(both, return_counts=True)
+            found.append((np.full(len(pairs), i), np.full(len(pairs), j), first[pairs // len(second)], second[pairs % len(second)], counts))
+        i_, j_, a_, b_, n = (np.concatenate(x) for x in zip(*found))
+        yield pa.record_batch([i_.astype(np.int32), j_.astype(np.int32), a_, b_, n.astype(np.int64)], ["i", "j", "a", "b", "n"])
+
+
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, rows = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            waiting.append(batch)
+            rows += batch.num_rows
+        if rows >= ROWS_AT_ONCE:
+            yield from _counted_pairs(waiting)
+            waiting, rows = [], 0
+    if waiting:
+        yield from _counted_pairs(waiting)
+
+
 def dependence(df: DataFrame, out_dir: str) -> DataFrame:
     """One row per pair of columns: ``col_a``, ``col_b`` and ``dependence`` from 0 to 1.
 
@@ -61,8 +100,8 @@ def dependence(df: DataFrame, out_dir: str) -> DataFrame:
     classes = df.select(*[classed(c) for c in df.columns])
     pairs = list(combinations(range(len(df.columns)), 2))
     names = df.columns
-    both = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(names[i]).alias("a"), F.col(names[j]).alias("b")) for i, j in pairs]
-    joint = classes.select(F.explode(F.array(*both)).alias("at")).groupBy("at.i", "at.j", "at.a", "at.b").agg(F.count("*").alias("n"))
+    counted = classes.mapInArrow(_pair_counts, "i int, j int, a long, b long, n long")
+    joint = counted.groupBy("i", "j", "a", "b").agg(F.sum("n").alias("n"))
     joint = write_table(joint, f"{out_dir}/pairs_of_classes")
     # Each column's own counts follow from its pairs with the first other column.
     own = [joint.where((F.col("i") == 0)).groupBy(F.col("j").alias("column"), F.col("b").alias("value")).agg(F.sum("n").alias("total"))]

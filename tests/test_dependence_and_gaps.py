@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from delaycast.plans import dependence, history_queries, missing_values
@@ -73,3 +74,12 @@ def test_columns_without_values_and_empty_tables(spark):
     assert all(r.a is not None and r.c is not None for r in filled)
     assert sorted(r.filled for r in filled) == [0, 0, 1, 1, 2]
     assert missing_values.fill_missing(spark.createDataFrame([], "a int, b int"), ["a", "b"]).count() == 0
+
+
+@pytest.mark.parametrize("largest_table", [0, 1 << 22])
+def test_pairs_of_classes_are_counted(monkeypatch, largest_table):
+    monkeypatch.setattr(dependence, "LARGEST_TABLE", largest_table)
+    classes = np.random.default_rng(3).integers(-3, 3, (200, 3))
+    batch = pa.record_batch([pa.array(c) for c in classes.T.copy()], ["x", "y", "z"])
+    found = {(r["i"], r["j"], r["a"], r["b"]): r["n"] for b in dependence._pair_counts(iter([batch])) for r in b.to_pylist()}
+    assert found == Counter((i, j, int(r[i]), int(r[j])) for r in classes for i, j in ((0, 1), (0, 2), (1, 2)))
