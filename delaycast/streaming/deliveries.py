@@ -25,6 +25,8 @@ from delaycast.sources import delivered
 MANIFEST_SCHEMA = "delivery_id bigint, path string, form string, delivered_at timestamp, size_bytes bigint"
 # Deliveries of one micro-batch.
 DELIVERIES_PER_BATCH = 100
+# Each micro-batch looks through the delivered lines, so a backlog is taken in at most this many.
+MOST_BATCHES = 10
 
 
 @dataclass
@@ -40,11 +42,16 @@ class DeliveryStream:
         return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/manifest")
 
     def give(self, files: DataFrame, per_batch: int = DELIVERIES_PER_BATCH) -> None:
-        """Append manifest rows that are new, oldest first, one file for each micro-batch."""
+        """Append manifest rows that are new, oldest first, one file for each micro-batch.
+
+        A batch has ``per_batch`` deliveries, or more if it would take over
+        ``MOST_BATCHES`` batches to catch up.
+        """
         columns = [F.col(c.name).cast(c.dataType) for c in self.spark.createDataFrame([], MANIFEST_SCHEMA).schema]
         files = files.select(*columns)
         files.limit(0).write.mode("ignore").parquet(f"{self.root}/manifest")
         new = files.join(self.manifest().select("delivery_id"), "delivery_id", "left_anti")
+        per_batch = max(per_batch, -(-new.count() // MOST_BATCHES))
         ordered = new.orderBy("delivered_at", "delivery_id").coalesce(1)
         ordered.write.option("maxRecordsPerFile", per_batch).mode("append").parquet(f"{self.root}/manifest")
 

@@ -69,3 +69,13 @@ def test_predictions_are_those_of_batch_scoring_after_each_training(spark, small
         assert [r[4] for r in streamed] == pytest.approx([r[4] for r in scored])
         history = spark.read.parquet(f"{folder}/ontime_rows.parquet")
         modeling.train_and_compare(spark, folder, history.where("Month < 7"))
+
+
+def test_a_long_backlog_takes_few_batches(spark, small_dir, tmp_path):
+    files = spark.read.parquet(f"{small_dir}/delivered_files.parquet").limit(1)
+    backlog = files.drop("delivery_id").crossJoin(spark.range(35).withColumnRenamed("id", "delivery_id"))
+    stream = DeliveryStream(spark, f"{tmp_path}/stream")
+    stream.give(backlog, per_batch=1)
+    filled = stream.manifest().groupBy(F.input_file_name()).agg(F.count("*").alias("n")).collect()
+    assert sum(r.n for r in filled) == 35
+    assert len(filled) <= 10
