@@ -3,19 +3,23 @@
 MLlib bins every feature (approximate split candidates), then grows all
 nodes of a level in one pass over the data, so a depth-15 tree takes about
 15 passes.  Cross-validation uses a precomputed fold column, so folds are
-keyed and reproducible; the fold fits run in parallel.
+keyed and reproducible.  A tree grown to a lesser depth is the top of the
+deeper one, so each fold is fitted once, to the greatest depth.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.evaluation import RegressionEvaluator
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from delaycast.session import shared_dir
 
 VECTOR = "_features_vec"
 
@@ -66,6 +70,27 @@ class TreeSearch:
         )
 
 
+def predictions_by_depth(model: DecisionTreeRegressionModel, depths: Sequence[int], path: str) -> DataFrame:
+    """What the tree predicts for each of its leaves when cut off at each depth: ``leaf`` and ``predictions``.
+
+    Saves the model to ``path``, a new folder, and reads its nodes from there;
+    a tree of depth 15 has less than 2**16.  Leaves are numbered from left to right.
+    """
+    spark = SparkSession.active()
+    model.write().save(path)
+    nodes = {r.id: r for r in spark.read.parquet(f"{path}/data").select("id", "prediction", "leftChild", "rightChild").collect()}
+    rows, waiting = [], [(0, ())]
+    while waiting:
+        place, above = waiting.pop()
+        node = nodes[place]
+        seen = (*above, node.prediction)
+        if node.leftChild < 0:
+            rows.append((float(len(rows)), [seen[min(d, len(seen) - 1)] for d in depths]))
+        else:
+            waiting += [(node.rightChild, seen), (node.leftChild, seen)]
+    return spark.createDataFrame(rows, "leaf double, predictions array<double>")
+
+
 def cross_validate_tree(
     train: DataFrame,
     features: str,
@@ -74,26 +99,33 @@ def cross_validate_tree(
     depths: Sequence[int],
     max_bins: int,
     folds: int,
-    parallelism: int = 3,
 ) -> TreeSearch:
     """Mean held-out R2 per depth; the winner (ties: lower candidate) is
-    refitted on all training rows."""
-    est = regressor(label, depths[0], max_bins)
-    grid = ParamGridBuilder().addGrid(est.maxDepth, list(depths)).build()
-    cv = CrossValidator(
-        estimator=est,
-        estimatorParamMaps=grid,
-        evaluator=RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="r2"),
-        numFolds=folds,
-        foldCol=fold_col,
-        parallelism=parallelism,
-    )
-    data = with_vector(train, features).select(VECTOR, label, fold_col)
-    fitted = cv.fit(data)
-    scores = [float(v) for v in fitted.avgMetrics]
+    refitted on all training rows.
+
+    The rows are written to shared storage first, for the many passes over
+    them.  Folds take turns, so that memory holds the binned rows of one only.
+    """
+    out = f"{shared_dir(train.sparkSession)}/tree-search-{uuid.uuid4().hex}"
+    needed = train.select(features, label, fold_col)
+    needed.write.parquet(f"{out}/rows")
+    rows = train.sparkSession.read.schema(needed.schema).parquet(f"{out}/rows")
+    scores = np.zeros((folds, len(depths)))
+    for k in range(folds):
+        inside, held_out = rows.where(F.col(fold_col) != k), rows.where(F.col(fold_col) == k)
+        for part, name in ((inside, "training"), (held_out, "validation")):
+            if part.isEmpty():
+                raise ValueError(f"The {name} data at fold {k} is empty.")
+        model = fit_tree(inside, features, label, max(depths), max_bins).setLeafCol("leaf")
+        cut = predictions_by_depth(model, depths, f"{out}/fold-{k}")
+        found = predict(model, held_out, features).join(F.broadcast(cut), "leaf")
+        errors = [F.sum((F.col(label) - F.col("predictions")[i]) ** 2).alias(f"sse{i}") for i in range(len(depths))]
+        row = found.agg((F.var_pop(label) * F.count(label)).alias("sst"), *errors).first()
+        with np.errstate(invalid="ignore", divide="ignore"):
+            scores[k] = 1 - np.array([row[f"sse{i}"] for i in range(len(depths))]) / np.float64(row["sst"])
+    means = [float(v) for v in scores.mean(0)]
     best = 0
-    for i, s in enumerate(scores):
-        if s > scores[best]:
+    for i, s in enumerate(means):
+        if s > means[best]:
             best = i
-    # CrossValidator refits the first best candidate, the same tie rule.
-    return TreeSearch(list(depths), max_bins, scores, best, fitted.bestModel)
+    return TreeSearch(list(depths), max_bins, means, best, fit_tree(rows, features, label, depths[best], max_bins))

@@ -543,9 +543,7 @@ def train_and_compare(
 
     lr = linear_search(prepared, scaled_entries(), FEATURES)
     lr_pca = linear_search(scored, [F.col(c) for c in PCA_COLUMNS], PCA_COLUMNS)
-    train = prepared.where(~F.col("is_test")).select("features_scaled", LABEL, "fold").persist()
-    dt = tree_search(train)
-    train.unpersist()
+    dt = tree_search(prepared.where(~F.col("is_test")))
     dt_quality = stats.regression_quality(
         tree.predict(dt.model, prepared.where(F.col("is_test")), "features_scaled"), LABEL, "prediction"
     ).first()

@@ -208,3 +208,15 @@ def test_correlation_reads_rows_once_and_keeps_none(spark, monkeypatch):
     corr = {(r.col_a, r.col_b): r.corr for r in stats.correlation_matrix(df, ["a", "b", "c"]).collect()}
     expected = np.corrcoef(values.T)
     assert [corr[a, b] for a in "abc" for b in "abc"] == pytest.approx(list(expected.ravel()), abs=1e-9)
+
+
+def test_a_deep_tree_cut_off_equals_shallower_trees(spark, tmp_path):
+    points = np.random.default_rng(2).random((400, 3)).tolist()
+    df = spark.createDataFrame([(p[:2], p[2]) for p in points], "f array<double>, y double").coalesce(1)
+    deep = tree.fit_tree(df, "f", "y", 6, 32).setLeafCol("leaf")
+    cut = tree.predictions_by_depth(deep, [1, 3, 6], f"{tmp_path}/tree")
+    found = tree.predict(deep, df, "f").join(cut, "leaf").select("f", "predictions").collect()
+    assert len(found) == 400
+    for k, depth in enumerate((1, 3, 6)):
+        alone = {tuple(r.f): r.prediction for r in tree.predict(tree.fit_tree(df, "f", "y", depth, 32), df, "f").collect()}
+        assert [r.predictions[k] for r in found] == pytest.approx([alone[tuple(r.f)] for r in found])
