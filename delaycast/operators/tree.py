@@ -1,19 +1,25 @@
-"""Regression trees: MLlib's level-wise distributed trainer and its tuning.
-
-MLlib bins every feature (approximate split candidates), then grows all
-nodes of a level in one pass over the data, so a depth-15 tree takes about
-15 passes.  Cross-validation uses a precomputed fold column, so folds are
-keyed and reproducible.  A tree grown to a lesser depth is the top of the
-deeper one, so each fold is fitted once, to the greatest depth.
+"""Regression trees: binned rows, MLlib's trainer and its tuning.
+
+A tree sees of a feature only which bin it lies in, so flights whose features
+share all bins go the same way.  They are summed up first: MLlib then grows the
+tree from one row per combination of bins, weighted by its flights.  The sum of
+squares within a combination is the same for every split, so the best splits
+and the leaves' means are those of single flights.  The number of combinations
+grows far slower than the number of flights.
+
+Cross-validation uses a precomputed fold column, so folds are keyed and
+reproducible.  A tree grown to a lesser depth is the top of the deeper one, so
+each fold is fitted once, to the greatest depth.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +28,10 @@ from pyspark.sql import functions as F
 from delaycast.session import shared_dir
 
 VECTOR = "_features_vec"
+# Split points are chosen from about this many rows; MLlib itself takes 10,000.
+SPLIT_ROWS = 100_000
+# More bins than any feature has, so that MLlib splits between all of them.
+EVERY_BIN = 1024
 
 
 def with_vector(df: DataFrame, features: str) -> DataFrame:
@@ -29,22 +39,103 @@ def with_vector(df: DataFrame, features: str) -> DataFrame:
     return df.withColumn(VECTOR, array_to_vector(features))
 
 
-def regressor(label: str, max_depth: int, max_bins: int, seed: int = 0) -> DecisionTreeRegressor:
-    """Variance impurity, at least one row per leaf; a leaf predicts its mean."""
-    return DecisionTreeRegressor(
+def split_points(values: np.ndarray, max_bins: int) -> np.ndarray:
+    """Where a feature may be split, by MLlib's rule.
+
+    That is between all neighbouring values or, if there are more than
+    ``max_bins``, so that about equally many rows lie between two splits.
+    """
+    found, counts = np.unique(values, return_counts=True)
+    middles = (found[:-1] + found[1:]) / 2
+    if len(found) <= max_bins:
+        return middles
+    upto = np.cumsum(counts)
+    stride = len(values) / max_bins
+    points, target = [], stride
+    for i, middle in enumerate(middles):
+        if abs(upto[i] - target) < abs(upto[i + 1] - target):
+            points.append(middle)
+            target += stride
+    return np.array(points)
+
+
+def _bins(splits: Sequence[np.ndarray]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column("features").flatten().to_numpy().reshape(-1, len(splits))
+            # A value equal to a split lies below it; bins count from 1.
+            bins = [pa.array((np.searchsorted(s, values[:, i]) + 1).astype(np.int32)) for i, s in enumerate(splits)]
+            yield pa.record_batch([*bins, *batch.columns[1:]], [*(f"bin{i}" for i in range(len(splits))), "label", "held_out"])
+
+    return run
+
+
+def binned(rows: DataFrame, splits: Sequence[np.ndarray]) -> DataFrame:
+    """One row per combination of bins, apart for held-out rows: ``n``, mean and sum of squares about it.
+
+    ``rows`` has features, label and held_out.  The bins come as the vector that MLlib reads.
+    """
+    names = [f"bin{i}" for i in range(len(splits))]
+    schema = "".join(f"{name} int, " for name in names) + "label double, held_out boolean"
+    needed = rows.select("features", F.col("label").cast("double").alias("label"), "held_out")
+    grouped = needed.mapInArrow(_bins(splits), schema).groupBy(*names, "held_out")
+    cells = grouped.agg(
+        F.count("*").cast("double").alias("n"), F.avg("label").alias("mean"), (F.var_pop("label") * F.count("*")).alias("squares")
+    )
+    return cells.select("held_out", "n", "mean", "squares", F.array(*[F.col(c).cast("double") for c in names]).alias("bins"))
+
+
+def fit_bins(cells: DataFrame, max_depth: int) -> DecisionTreeRegressionModel:
+    """A tree over bins: variance impurity, at least one row per leaf; a leaf predicts its mean."""
+    regressor = DecisionTreeRegressor(
         featuresCol=VECTOR,
-        labelCol=label,
+        labelCol="mean",
+        weightCol="n",
         predictionCol="prediction",
         maxDepth=max_depth,
-        maxBins=max_bins,
+        maxBins=EVERY_BIN,
         minInstancesPerNode=1,
         impurity="variance",
-        seed=seed,
+        seed=0,
     )
+    return regressor.fit(with_vector(cells, "bins"))
+
+
+def on_features(model: DecisionTreeRegressionModel, splits: Sequence[np.ndarray], max_bins: int, path: str) -> DecisionTreeRegressionModel:
+    """The tree over bins as one over the features themselves; both are saved below ``path``, a new folder."""
+    spark = SparkSession.active()
+    model.set(model.maxBins, max_bins)
+    model.write().save(f"{path}/bins")
+    points = F.array(*[F.array(*[F.lit(float(x)) for x in s]).cast("array<double>") for s in splits])
+    at = F.floor(F.col("split.leftCategoriesOrThreshold")[0]).cast("int") - 1
+    threshold = F.array(F.get(F.get(points, F.col("split.featureIndex")), at))
+    split = F.when(F.col("leftChild") < 0, F.col("split")).otherwise(F.col("split").withField("leftCategoriesOrThreshold", threshold))
+    spark.read.parquet(f"{path}/bins/data").withColumn("split", split).write.parquet(f"{path}/features/data")
+    spark.read.text(f"{path}/bins/metadata").coalesce(1).write.text(f"{path}/features/metadata")
+    return DecisionTreeRegressionModel.load(f"{path}/features")
+
+
+def split_sample(rows: DataFrame, n: int) -> DataFrame:
+    """The rows that splits are chosen from: all, or about ``SPLIT_ROWS`` of them."""
+    return rows if n <= SPLIT_ROWS else rows.sample(SPLIT_ROWS / n, seed=0)
+
+
+def all_splits(features: np.ndarray, max_bins: int) -> list[np.ndarray]:
+    return [split_points(column, max_bins) for column in features.T]
 
 
 def fit_tree(df: DataFrame, features: str, label: str, max_depth: int, max_bins: int) -> DecisionTreeRegressionModel:
-    return regressor(label, max_depth, max_bins).fit(with_vector(df, features))
+    """A tree fitted on all rows; only its split points come from a sample, as MLlib's do."""
+    rows = df.select(F.col(features).alias("features"), F.col(label).alias("label"), F.lit(False).alias("held_out"))
+    sample = np.array([r.features for r in split_sample(rows.select("features"), rows.count()).collect()])
+    splits = all_splits(sample, max_bins)
+    path = f"{shared_dir(df.sparkSession)}/tree-{uuid.uuid4().hex}"
+    return on_features(fit_bins(_stored(binned(rows, splits), f"{path}/cells"), max_depth), splits, max_bins, path)
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def predict(model: DecisionTreeRegressionModel, df: DataFrame, features: str) -> DataFrame:
@@ -103,29 +194,32 @@ def cross_validate_tree(
     """Mean held-out R2 per depth; the winner (ties: lower candidate) is
     refitted on all training rows.
 
-    The rows are written to shared storage first, for the many passes over
-    them.  Folds take turns, so that memory holds the binned rows of one only.
+    The rows are written to shared storage first, and each fit reads them once.
     """
     out = f"{shared_dir(train.sparkSession)}/tree-search-{uuid.uuid4().hex}"
-    needed = train.select(features, label, fold_col)
-    needed.write.parquet(f"{out}/rows")
-    rows = train.sparkSession.read.schema(needed.schema).parquet(f"{out}/rows")
-    scores = np.zeros((folds, len(depths)))
+    needed = train.select(F.col(features).alias("features"), F.col(label).alias("label"), F.col(fold_col).alias("fold"))
+    rows = _stored(needed, f"{out}/rows")
+    totals = {r.fold: r for r in rows.groupBy("fold").agg(F.count("*").alias("n"), (F.var_pop("label") * F.count("label")).alias("sst")).collect()}
+    n = sum(r.n for r in totals.values())
     for k in range(folds):
-        inside, held_out = rows.where(F.col(fold_col) != k), rows.where(F.col(fold_col) == k)
-        for part, name in ((inside, "training"), (held_out, "validation")):
-            if part.isEmpty():
+        for part, name in ((n - totals[k].n if k in totals else n, "training"), (k in totals, "validation")):
+            if not part:
                 raise ValueError(f"The {name} data at fold {k} is empty.")
-        model = fit_tree(inside, features, label, max(depths), max_bins).setLeafCol("leaf")
+    sample = split_sample(rows.select("features", "fold"), n).collect()
+    values, fold = np.array([r.features for r in sample]), np.array([r.fold for r in sample])
+    scores = np.zeros((folds, len(depths)))
+    for k in range(folds):
+        splits = all_splits(values[fold != k], max_bins)
+        cells = _stored(binned(rows.withColumn("held_out", F.col("fold") == k), splits), f"{out}/cells-{k}")
+        model = fit_bins(cells.where("NOT held_out"), max(depths)).setLeafCol("leaf")
         cut = predictions_by_depth(model, depths, f"{out}/fold-{k}")
-        found = predict(model, held_out, features).join(F.broadcast(cut), "leaf")
-        errors = [F.sum((F.col(label) - F.col("predictions")[i]) ** 2).alias(f"sse{i}") for i in range(len(depths))]
-        row = found.agg((F.var_pop(label) * F.count(label)).alias("sst"), *errors).first()
+        found = predict(model, cells.where("held_out"), "bins").join(F.broadcast(cut), "leaf")
+        errors = [F.sum(F.col("squares") + F.col("n") * (F.col("mean") - F.col("predictions")[i]) ** 2) for i in range(len(depths))]
         with np.errstate(invalid="ignore", divide="ignore"):
-            scores[k] = 1 - np.array([row[f"sse{i}"] for i in range(len(depths))]) / np.float64(row["sst"])
+            scores[k] = 1 - np.array(found.agg(*errors).first()) / np.float64(totals[k].sst)
     means = [float(v) for v in scores.mean(0)]
     best = 0
     for i, s in enumerate(means):
         if s > means[best]:
             best = i
-    return TreeSearch(list(depths), max_bins, means, best, fit_tree(rows, features, label, depths[best], max_bins))
+    return TreeSearch(list(depths), max_bins, means, best, fit_tree(rows, "features", "label", depths[best], max_bins))

@@ -220,3 +220,24 @@ def test_a_deep_tree_cut_off_equals_shallower_trees(spark, tmp_path):
     for k, depth in enumerate((1, 3, 6)):
         alone = {tuple(r.f): r.prediction for r in tree.predict(tree.fit_tree(df, "f", "y", depth, 32), df, "f").collect()}
         assert [r.predictions[k] for r in found] == pytest.approx([alone[tuple(r.f)] for r in found])
+
+
+def test_a_tree_over_bins_is_mllibs_own_and_reads_few_rows(spark):
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    # Made-up values: a feature with few values, one with many, one constant; labels that are whole numbers.
+    draw = np.random.default_rng(5)
+    few, many = draw.integers(0, 6, 4000), draw.integers(0, 900, 4000)
+    labels = few * 3 + many // 50 + draw.integers(0, 40, 4000)
+    rows = [([float(a), float(b) / 7, 1.0], float(y)) for a, b, y in zip(few, many, labels)]
+    df = spark.createDataFrame(rows, "f array<double>, y double")
+    plain = DecisionTreeRegressor(featuresCol=tree.VECTOR, labelCol="y", maxDepth=5, maxBins=32).fit(tree.with_vector(df, "f"))
+    model = tree.fit_tree(df, "f", "y", 5, 32)
+    expected = [r.prediction for r in tree.predict(plain, df, "f").collect()]
+    assert [r.prediction for r in tree.predict(model, df, "f").collect()] == pytest.approx(expected)
+    assert model.getMaxBins() == 32
+
+    values = np.array([r[0] for r in rows])
+    named = df.selectExpr("f AS features", "y AS label", "false AS held_out")
+    cells = tree.binned(named, tree.all_splits(values, 32)).collect()
+    assert len(cells) <= 6 * 32 and sum(c.n for c in cells) == 4000
