@@ -46,16 +46,54 @@ class Moments:
         return Moments(0.0, np.zeros(k), np.zeros((k, k)))
 
 
-def complete_rows(df: DataFrame, exprs: Sequence[Column], group: Column | None = None) -> DataFrame:
-    """``g`` plus ``v0..`` (doubles), keeping rows with no NULL or NaN value."""
-    base = df.select(
-        (group if group is not None else F.lit(0)).alias("g"),
-        *[e.cast("double").alias(f"v{i}") for i, e in enumerate(exprs)],
-    )
-    cond = F.lit(True)
-    for i in range(len(exprs)):
-        cond = cond & F.col(f"v{i}").isNotNull() & ~F.isnan(F.col(f"v{i}"))
-    return base.where(cond)
+def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Moments, sums of squares and bounds of a task's complete rows: one row for each group."""
+    found: dict[object, list] = {}
+    with np.errstate(invalid="ignore"):  # an infinite value leaves its column without covariances
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[1:]])
+            groups = batch.column(0).dictionary_encode(null_encoding="encode")
+            complete, place = ~np.isnan(x).any(1), groups.indices.to_numpy()
+            for k, group in enumerate(groups.dictionary.to_pylist()):
+                rows = x[complete & (place == k)]
+                if not len(rows):
+                    continue
+                mean = rows.mean(0)
+                part = Moments(float(len(rows)), mean, (rows - mean).T @ (rows - mean) / len(rows))
+                now = [part, (rows * rows).sum(0), rows.min(0), rows.max(0)]
+                if group in found:
+                    total, squares, low, high = found[group]
+                    now = [total.combine(part), squares + now[1], np.minimum(low, now[2]), np.maximum(high, now[3])]
+                found[group] = now
+            kind = batch.schema.field(0).type
+    if found:
+        moments, squares, low, high = zip(*found.values())
+        values = [[m.n for m in moments], [m.mean for m in moments], [m.cov.ravel() for m in moments], squares, low, high]
+        yield pa.record_batch(
+            [pa.array(list(found), kind), *(pa.array(list(v)) for v in values)], ["g", "n", "mean", "cov", "squares", "low", "high"]
+        )
+
+
+def _moments(df: DataFrame, exprs: Sequence[Column], group: Column) -> dict[object, list]:
+    """Moments, sums of squares, least and greatest values of each group's rows without NULL or NaN.
+
+    Each task sums up its rows in NumPy, so the work per row is the same for
+    two columns and for twenty, and k x k numbers for each task and group
+    reach the driver.
+    """
+    rows = df.select(group.alias("g"), *[e.cast("double").alias(f"v{i}") for i, e in enumerate(exprs)])
+    arrays = "".join(f", {name} array<double>" for name in ("mean", "cov", "squares", "low", "high"))
+    schema = f"g {rows.schema['g'].dataType.simpleString()}, n double{arrays}"
+    found: dict[object, list] = {}
+    with np.errstate(invalid="ignore"):
+        for r in rows.mapInArrow(_task_moments, schema).collect():
+            part = Moments(r["n"], np.array(r["mean"]), np.array(r["cov"]).reshape(len(exprs), len(exprs)))
+            squares, low, high = (np.array(r[c]) for c in ("squares", "low", "high"))
+            if r["g"] in found:
+                total, s, a, b = found[r["g"]]
+                part, squares, low, high = total.combine(part), s + squares, np.minimum(a, low), np.maximum(b, high)
+            found[r["g"]] = [part, squares, low, high]
+    return found
 
 
 def grouped_moments(
@@ -63,57 +101,17 @@ def grouped_moments(
 ) -> dict[object, Moments]:
     """Count, means and population covariance per group, in one pass.
 
-    Plain sums of the values and of their pairwise products are aggregated:
-    one buffer slot per sum, partial aggregation before the shuffle.  This is
-    exact enough for columns whose mean is not far larger than their
-    deviation, as with scaled features; a variance below 1e-12 of the mean
-    square counts as zero.  Only (k+1)(k+2)/2 numbers per group reach the
-    driver.
+    Rows with a NULL or NaN value are left out.  A variance below 1e-12 of the
+    mean square counts as zero.
     """
-    k = len(exprs)
-    rows = complete_rows(df, exprs, group)
-    v = [F.col(f"v{i}") for i in range(k)]
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(v[i]).alias(f"s{i}") for i in range(k)]
-    for i in range(k):
-        for j in range(i, k):
-            aggs.append(F.sum(v[i] * v[j]).alias(f"p{i}_{j}"))
     out: dict[object, Moments] = {}
-    result = rows.groupBy("g").agg(*aggs) if group is not None else rows.agg(F.lit(0).alias("g"), *aggs)
-    for r in result.collect():
-        n = float(r["n"])
-        if n == 0:
-            continue
-        mean = np.array([r[f"s{i}"] / n for i in range(k)])
-        cov = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                cov[i, j] = cov[j, i] = r[f"p{i}_{j}"] / n - mean[i] * mean[j]
-        for i in range(k):
-            if cov[i, i] <= 1e-12 * r[f"p{i}_{i}"] / n:
-                cov[i, :] = cov[:, i] = 0.0
-        out[r["g"]] = Moments(n, mean, cov)
+    for g, (m, squares, _, _) in _moments(df, exprs, F.lit(0) if group is None else group).items():
+        constant = np.diag(m.cov) <= 1e-12 * squares / m.n
+        m.cov[constant, :] = m.cov[:, constant] = 0.0
+        out[g] = m
     return out
 
 
-def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Moments and bounds of all rows of a task, as one row."""
-    total, low, high = None, None, None
-    with np.errstate(invalid="ignore"):  # an infinite value leaves its column without covariances
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            x = np.column_stack([c.to_numpy() for c in batch.columns])
-            mean = x.mean(0)
-            part = Moments(float(len(x)), mean, (x - mean).T @ (x - mean) / len(x))
-            if total is None:
-                total, low, high = part, x.min(0), x.max(0)
-            else:
-                total, low, high = total.combine(part), np.minimum(low, x.min(0)), np.maximum(high, x.max(0))
-    if total is not None:
-        values = [[total.n], [total.mean], [total.cov.ravel()], [low], [high]]
-        yield pa.record_batch([pa.array(v) for v in values], ["n", "mean", "cov", "low", "high"])
-
-
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, long form.
 
@@ -124,13 +122,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     and only its d x d matrix reaches the driver.
     """
     cols = list(columns)
-    complete = complete_rows(df, [F.col(c) for c in cols])
-    schema = "n double, mean array<double>, cov array<double>, low array<double>, high array<double>"
-    total, low, high = Moments.empty(len(cols)), np.full(len(cols), np.inf), np.full(len(cols), -np.inf)
+    nothing = [Moments.empty(len(cols)), None, np.zeros(len(cols)), np.zeros(len(cols))]
+    total, _, low, high = _moments(df, [F.col(c) for c in cols], F.lit(0)).get(0, nothing)
     with np.errstate(invalid="ignore", divide="ignore"):
-        for r in complete.drop("g").mapInArrow(_task_moments, schema).collect():
-            total = total.combine(Moments(r["n"], np.array(r["mean"]), np.array(r["cov"]).reshape(len(cols), len(cols))))
-            low, high = np.minimum(low, r["low"]), np.maximum(high, r["high"])
         varies = high > low
         deviation = np.sqrt(np.diag(total.cov))
         corr = total.cov / np.outer(deviation, deviation)
