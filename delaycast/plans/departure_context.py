@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from delaycast.functions import route_key
 from delaycast.layout import CATEGORY_COLUMNS, FEATURES, KEYS, LABEL, NUM_FOLDS
 from delaycast.operators import cleaning, encoding
 from delaycast.operators.joins import lookup_join
@@ -64,6 +65,7 @@ def with_inbound_leg(flights: DataFrame, history: DataFrame) -> DataFrame:
     departure.  Legs and departures are sorted together, by aircraft and
     airport, so each departure sees the leg before it; a flight that starts
     and ends at one airport could meet itself, so legs know their forerunner.
+    Copies of a leg lie side by side in that order, and all but one are dropped.
     """
     leg = F.struct("source_file", "line_no", F.col(LABEL).alias("delay"), "landing")
     legs = (
@@ -71,22 +73,24 @@ def with_inbound_leg(flights: DataFrame, history: DataFrame) -> DataFrame:
         .where(~F.col("TailNum").isin(NO_AIRCRAFT))
         .select(F.col("TailNum").alias("aircraft"), F.col("Dest").alias("airport"), *KEYS, LABEL, landing_minute().alias("landing"))
         .dropna()
-        .distinct()
         .select("aircraft", "airport", F.col("landing").alias("at"), leg.alias("leg"))
     )
     known = F.col("aircraft").isNotNull() & F.col("departure").isNotNull()
+    # The aircraft, airport and minute are carried once.
+    rest = [c for c in flights.columns if c not in ("aircraft", "Origin", "departure")]
     departures = flights.where(known).select(
-        "aircraft", F.col("Origin").alias("airport"), F.col("departure").alias("at"), F.struct("*").alias("flight")
+        "aircraft", F.col("Origin").alias("airport"), F.col("departure").alias("at"), F.struct(*rest).alias("flight")
     )
     order = Window.partitionBy("aircraft", "airport").orderBy(
         "at", F.col("flight").isNotNull(), F.desc("leg.source_file"), F.desc("leg.line_no")
     )
+    both = legs.unionByName(departures, allowMissingColumns=True).withColumn("copied", F.lag("leg").over(order) == F.col("leg"))
     before = F.last("leg", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    both = legs.unionByName(departures, allowMissingColumns=True).withColumn("forerunner", before)
+    both = both.where("copied IS NULL OR NOT copied").drop("copied").withColumn("forerunner", before)
     latest = F.last(F.when(F.col("leg").isNotNull(), F.struct("leg", "forerunner")), ignorenulls=True)
     found = both.withColumn("latest", latest.over(order.rowsBetween(Window.unboundedPreceding, 0))).where("flight IS NOT NULL")
     itself = (F.col("latest.leg.source_file") == F.col("flight.source_file")) & (F.col("latest.leg.line_no") == F.col("flight.line_no"))
-    found = found.select("flight.*", F.when(itself, F.col("latest.forerunner")).otherwise(F.col("latest.leg")).alias("inbound"))
+    found = found.select("flight.*", "aircraft", F.col("airport").alias("Origin"), F.col("at").alias("departure"), F.when(itself, F.col("latest.forerunner")).otherwise(F.col("latest.leg")).alias("inbound"))
     found = found.unionByName(flights.where(~known), allowMissingColumns=True)
     return found.withColumns(
         {
@@ -108,7 +112,8 @@ def with_recent_delays(flights: DataFrame, history: DataFrame, hours: int = RECE
     window = 60 * hours
     lines = history.where((F.col("Cancelled") == 0) & F.col("DepDelay").isNotNull() & F.col("Origin").isNotNull())
     lines = lines.select(*KEYS, "Origin", "DepDelay", departure_minute().alias("departure")).where("departure IS NOT NULL")
-    minutes = lines.distinct().groupBy("Origin", "departure").agg(F.count("*").alias("n"), F.sum("DepDelay").alias("delay"))
+    # Copies of a line share its airport and minute, so one shuffle serves both steps.
+    minutes = lines.repartition("Origin", "departure").distinct().groupBy("Origin", "departure").agg(F.count("*").alias("n"), F.sum("DepDelay").alias("delay"))
     span = F.floor(F.col("departure") / window)
     earlier = Window.partitionBy("Origin", "span").orderBy("departure").rangeBetween(-window, -1)
     recent = (
@@ -203,8 +208,12 @@ def train_with_departure_context(spark: SparkSession, data_dir: str) -> DataFram
     store = ArtifactStore(spark, dataset_dir(spark, data_dir, "models"))
     flights = modeling.with_split(departing_flights(history)).withColumn("DepTimePeriod", encoding.departure_period("CRSDepTime"))
     codes = write_table(delay_codes(flights), f"{out}/delay_codes")
-    needed = flights.select(*KEYS, "is_test", "fold", LABEL, "aircraft", "departure", *FEATURES, *CATEGORY_COLUMNS)
-    known = with_delay_codes(with_recent_delays(with_inbound_leg(needed, history), history), codes)
+    # What follows from other columns is left out of the shuffles and found again after them.
+    derived = ("DepTimePeriod", "Route")
+    needed = flights.select(*KEYS, LABEL, "aircraft", "departure", *[c for c in (*FEATURES, *CATEGORY_COLUMNS) if c not in derived])
+    known = modeling.with_split(with_recent_delays(with_inbound_leg(needed, history), history))
+    known = known.withColumns({"DepTimePeriod": encoding.departure_period("CRSDepTime"), "Route": route_key("Origin", "Dest")})
+    known = with_delay_codes(known, codes)
     context = context_vector().alias("context_features")
     table = write_table(known.select(*KEYS, "is_test", "fold", LABEL, context), f"{out}/flights")
 
