@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaycast.functions import int_token, int_token_ok, strip_one_cr, text_token
+from delaycast.functions import int_token, strip_one_cr, text_token
 from delaycast.layout import HEADER_LINE, INT_COLUMNS, LAYOUT, LAYOUT_NAMES
 from delaycast.operators.joins import lookup_join
 
@@ -150,35 +150,47 @@ def source_table(files: DataFrame, lines: DataFrame) -> DataFrame:
     return with_headers(choose_sources(csv_sources(files, lines)), lines).checkpoint(eager=True)
 
 
-def parse_fields(fields: Column) -> dict[str, Column]:
-    """Check and type the comma-separated fields of a line.
+def with_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are worked out once for each row.
 
-    Returns expressions for ``n_fields``, ``valid`` (the line rule) and one
-    typed value per layout column.
+    They come from a one-row generator, so filters and projections that use
+    them read their values; a filter would otherwise be pushed below the
+    projection, with the whole expression in place of every reference.
     """
-    n = F.size(fields)
-    get = {name: F.try_element_at(fields, F.lit(i + 1)) for i, name in enumerate(LAYOUT_NAMES)}
-    ints_ok = F.lit(True)
-    for name in INT_COLUMNS:
-        ints_ok = ints_ok & int_token_ok(get[name])
-    out = {"n_fields": n, "valid": (n == len(LAYOUT_NAMES)) & ints_ok}
-    for name, kind in LAYOUT:
-        out[name] = int_token(get[name]) if kind == "int" else text_token(get[name])
-    return out
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
 def split_once(df: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``text`` (one trailing carriage return removed) and ``fields``.
+    """Add the parts of each line that its check and its typed columns read.
 
-    The split runs inside a one-row generator, so ``fields`` is a column of
-    its own: filters and projections that test or type individual fields
-    read it instead of re-splitting the line for every reference (a filter
-    would otherwise be pushed below the projection with the split inlined
-    into each of its ~100 references).
+    ``text`` is the line without one trailing carriage return, ``fields`` what
+    lies between its commas (NULL where nothing or ``NA`` does), ``numbers`` the
+    int value of each field, and ``ints_ok`` says whether all int fields may
+    fill their columns.  The fields are gone through in loops: one expression for each of them would make a
+    method so long that the JVM doesn't compile it.
     """
     text = strip_one_cr(F.col(line))
-    parts = F.struct(text.alias("text"), F.split(text, ",", -1).alias("fields"))
-    return df.select("*", F.inline(F.array(parts)))
+    split = with_once(df, text=text, fields=F.transform(F.split(text, ",", -1), text_token))
+    typed = with_once(split, numbers=F.transform("fields", int_token))
+    places = F.array(*[F.lit(LAYOUT_NAMES.index(name) + 1) for name in INT_COLUMNS])
+
+    def fits(place: Column) -> Column:
+        return F.try_element_at("fields", place).isNull() | F.try_element_at("numbers", place).isNotNull()
+
+    return with_once(typed, ints_ok=F.forall(places, fits))
+
+
+def parse_fields() -> dict[str, Column]:
+    """Check and type the fields that ``split_once`` found.
+
+    Returns expressions for ``n_fields``, ``valid`` (the line rule) and one
+    typed value per layout column.
+    """
+    n = F.size("fields")
+    out = {"n_fields": n, "valid": (n == len(LAYOUT_NAMES)) & F.col("ints_ok")}
+    for i, (name, kind) in enumerate(LAYOUT):
+        out[name] = F.get("numbers" if kind == "int" else "fields", F.lit(i))
+    return out
 
 
 def classify_lines(lines: DataFrame, sources: DataFrame) -> DataFrame:
@@ -199,7 +211,7 @@ def classify_lines(lines: DataFrame, sources: DataFrame) -> DataFrame:
 def classify(lines: DataFrame) -> DataFrame:
     """Evaluate the line rules on lines that know their source and whether its header is right."""
     joined = split_once(lines)
-    parsed = parse_fields(F.col("fields"))
+    parsed = parse_fields()
     is_data = (F.col("line_no") >= 2) & (F.col("text") != "")
     reason = (
         F.when((F.col("line_no") == 1) & ~F.col("header_ok"), F.lit("header"))

@@ -1,5 +1,7 @@
 """Operators on small rows built here, with hand-computed expectations."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -241,3 +243,23 @@ def test_a_tree_over_bins_is_mllibs_own_and_reads_few_rows(spark):
     named = df.selectExpr("f AS features", "y AS label", "false AS held_out")
     cells = tree.binned(named, tree.all_splits(values, 32)).collect()
     assert len(cells) <= 6 * 32 and sum(c.n for c in cells) == 4000
+
+
+def test_line_parsing_is_short_enough_for_the_jvm_to_compile(spark, capsys):
+    from delaycast.layout import INT_COLUMNS, LAYOUT_NAMES
+    from delaycast.sources import delivered
+
+    # Lines made up for this test, some of them broken on purpose.
+    good = ",".join("7" if name in INT_COLUMNS else "NA" for name in LAYOUT_NAMES)
+    texts = [good + "\r", good.replace("7", "x", 1), good + ",7", good.replace("7", "", 1), good.replace("7", "99999999999", 1), None]
+    lines = spark.createDataFrame(
+        [(1, None, k + 2, text, "f.csv", True) for k, text in enumerate(texts)],
+        "delivery_id long, member string, line_no int, line string, base_name string, header_ok boolean",
+    )
+    parsed = delivered.parsed_lines(delivered.classify(lines))
+    found = {r.line_no: (r.reason, r.Month, r.Origin) for r in parsed.collect()}
+    assert found == {2: (None, 7, None), 3: ("bad_number", 7, None), 4: ("field_count", 7, None), 5: (None, 7, None), 6: ("bad_number", 7, None)}
+    capsys.readouterr()
+    parsed.explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
