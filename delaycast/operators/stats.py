@@ -41,6 +41,10 @@ class Moments:
         )
         return Moments(n, mean, cov)
 
+    def of(self, places: Sequence[int]) -> "Moments":
+        """Moments of some of the columns."""
+        return Moments(self.n, self.mean[places], self.cov[np.ix_(places, places)])
+
     @staticmethod
     def empty(k: int) -> "Moments":
         return Moments(0.0, np.zeros(k), np.zeros((k, k)))

@@ -32,6 +32,8 @@ VECTOR = "_features_vec"
 SPLIT_ROWS = 100_000
 # More bins than any feature has, so that MLlib splits between all of them.
 EVERY_BIN = 1024
+# MLlib keeps its rows in memory and each task reads its share again for every level; a row takes about 120 bytes.
+ROWS_PER_TASK = 500_000
 
 
 def with_vector(df: DataFrame, features: str) -> DataFrame:
@@ -62,10 +64,9 @@ def split_points(values: np.ndarray, max_bins: int) -> np.ndarray:
 def _bins(splits: Sequence[np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column("features").flatten().to_numpy().reshape(-1, len(splits))
             # A value equal to a split lies below it; bins count from 1.
-            bins = [pa.array((np.searchsorted(s, values[:, i]) + 1).astype(np.int32)) for i, s in enumerate(splits)]
-            yield pa.record_batch([*bins, *batch.columns[1:]], [*(f"bin{i}" for i in range(len(splits))), "label", "held_out"])
+            bins = [pa.array((np.searchsorted(s, batch.column(i).to_numpy()) + 1).astype(np.int32)) for i, s in enumerate(splits)]
+            yield pa.record_batch([*bins, *batch.columns[len(splits) :]], [*(f"bin{i}" for i in range(len(splits))), "label", "held_out"])
 
     return run
 
@@ -77,7 +78,8 @@ def binned(rows: DataFrame, splits: Sequence[np.ndarray]) -> DataFrame:
     """
     names = [f"bin{i}" for i in range(len(splits))]
     schema = "".join(f"{name} int, " for name in names) + "label double, held_out boolean"
-    needed = rows.select("features", F.col("label").cast("double").alias("label"), "held_out")
+    values = [F.col("features")[i].alias(f"value{i}") for i in range(len(splits))]
+    needed = rows.select(*values, F.col("label").cast("double").alias("label"), "held_out")
     grouped = needed.mapInArrow(_bins(splits), schema).groupBy(*names, "held_out")
     cells = grouped.agg(
         F.count("*").cast("double").alias("n"), F.avg("label").alias("mean"), (F.var_pop("label") * F.count("*")).alias("squares")
@@ -85,8 +87,19 @@ def binned(rows: DataFrame, splits: Sequence[np.ndarray]) -> DataFrame:
     return cells.select("held_out", "n", "mean", "squares", F.array(*[F.col(c).cast("double") for c in names]).alias("bins"))
 
 
+def stored_cells(cells: DataFrame, path: str) -> DataFrame:
+    """Summed-up rows read back from a new folder, with their bins as the vector that MLlib asks for in each pass."""
+    return _stored(with_vector(cells, "bins").drop("bins"), path)
+
+
+def in_shares(cells: DataFrame) -> DataFrame:
+    """The same rows in tasks of about ``ROWS_PER_TASK`` at most, however many there are."""
+    shares = -(-cells.count() // ROWS_PER_TASK)
+    return cells.repartition(shares, VECTOR) if shares > cells.rdd.getNumPartitions() else cells
+
+
 def fit_bins(cells: DataFrame, max_depth: int) -> DecisionTreeRegressionModel:
-    """A tree over bins: variance impurity, at least one row per leaf; a leaf predicts its mean."""
+    """A tree over the bins of ``stored_cells``: variance impurity, at least one row per leaf; a leaf predicts its mean."""
     regressor = DecisionTreeRegressor(
         featuresCol=VECTOR,
         labelCol="mean",
@@ -98,7 +111,7 @@ def fit_bins(cells: DataFrame, max_depth: int) -> DecisionTreeRegressionModel:
         impurity="variance",
         seed=0,
     )
-    return regressor.fit(with_vector(cells, "bins"))
+    return regressor.fit(in_shares(cells))
 
 
 def on_features(model: DecisionTreeRegressionModel, splits: Sequence[np.ndarray], max_bins: int, path: str) -> DecisionTreeRegressionModel:
@@ -128,9 +141,12 @@ def fit_tree(df: DataFrame, features: str, label: str, max_depth: int, max_bins:
     """A tree fitted on all rows; only its split points come from a sample, as MLlib's do."""
     rows = df.select(F.col(features).alias("features"), F.col(label).alias("label"), F.lit(False).alias("held_out"))
     sample = np.array([r.features for r in split_sample(rows.select("features"), rows.count()).collect()])
-    splits = all_splits(sample, max_bins)
-    path = f"{shared_dir(df.sparkSession)}/tree-{uuid.uuid4().hex}"
-    return on_features(fit_bins(_stored(binned(rows, splits), f"{path}/cells"), max_depth), splits, max_bins, path)
+    return _fit(rows, all_splits(sample, max_bins), max_depth, max_bins)
+
+
+def _fit(rows: DataFrame, splits: Sequence[np.ndarray], max_depth: int, max_bins: int) -> DecisionTreeRegressionModel:
+    path = f"{shared_dir(rows.sparkSession)}/tree-{uuid.uuid4().hex}"
+    return on_features(fit_bins(stored_cells(binned(rows, splits), f"{path}/cells"), max_depth), splits, max_bins, path)
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
@@ -210,10 +226,10 @@ def cross_validate_tree(
     scores = np.zeros((folds, len(depths)))
     for k in range(folds):
         splits = all_splits(values[fold != k], max_bins)
-        cells = _stored(binned(rows.withColumn("held_out", F.col("fold") == k), splits), f"{out}/cells-{k}")
+        cells = stored_cells(binned(rows.withColumn("held_out", F.col("fold") == k), splits), f"{out}/cells-{k}")
         model = fit_bins(cells.where("NOT held_out"), max(depths)).setLeafCol("leaf")
         cut = predictions_by_depth(model, depths, f"{out}/fold-{k}")
-        found = predict(model, cells.where("held_out"), "bins").join(F.broadcast(cut), "leaf")
+        found = model.transform(cells.where("held_out")).join(F.broadcast(cut), "leaf")
         errors = [F.sum(F.col("squares") + F.col("n") * (F.col("mean") - F.col("predictions")[i]) ** 2) for i in range(len(depths))]
         with np.errstate(invalid="ignore", divide="ignore"):
             scores[k] = 1 - np.array(found.agg(*errors).first()) / np.float64(totals[k].sst)
@@ -222,4 +238,5 @@ def cross_validate_tree(
     for i, s in enumerate(means):
         if s > means[best]:
             best = i
-    return TreeSearch(list(depths), max_bins, means, best, fit_tree(rows, "features", "label", depths[best], max_bins))
+    model = _fit(rows.withColumn("held_out", F.lit(False)), all_splits(values, max_bins), depths[best], max_bins)
+    return TreeSearch(list(depths), max_bins, means, best, model)

@@ -352,11 +352,24 @@ def linear_search(
 
     ``df`` carries ``is_test`` and ``fold``; test rows form group -1.
     """
+    return linear_searches(df, [(entries, terms)], label)[0]
+
+
+def linear_searches(
+    df: DataFrame, inputs: list[tuple[list[Column], list[str]]], label: str = LABEL
+) -> list[linear.LinearSearch]:
+    """A ``linear_search`` for each choice of entries and terms, all from one pass over the rows."""
     part = F.when(F.col("is_test"), F.lit(-1)).otherwise(F.col("fold"))
-    moments = linear.grouped_moments(df, entries, F.col(label), part)
-    d = len(entries)
-    folds = {f: moments.get(f, linear.Moments.empty(d + 1)) for f in range(NUM_FOLDS)}
-    return linear.cross_validate(folds, terms, LINEAR_GRID, moments.get(-1, linear.Moments.empty(d + 1)))
+    together = [e for entries, _ in inputs for e in entries]
+    moments = linear.grouped_moments(df, together, F.col(label), part)
+    searches, start = [], 0
+    for entries, terms in inputs:
+        places = [*range(start, start + len(entries)), len(together)]
+        start += len(entries)
+        own = {f: moments[f].of(places) if f in moments else linear.Moments.empty(len(places)) for f in range(-1, NUM_FOLDS)}
+        test = own.pop(-1)
+        searches.append(linear.cross_validate(own, terms, LINEAR_GRID, test))
+    return searches
 
 
 @dataclass
@@ -541,8 +554,8 @@ def train_and_compare(
         write_table(stats.correlation_matrix(prep.table, CORRELATION_COLUMNS), f"{out}/numeric_correlation")
         write_table(stats.correlation_matrix(scored, PCA_COLUMNS + [LABEL]), f"{out}/component_correlation")
 
-    lr = linear_search(prepared, scaled_entries(), FEATURES)
-    lr_pca = linear_search(scored, [F.col(c) for c in PCA_COLUMNS], PCA_COLUMNS)
+    scores = [F.col(c) for c in PCA_COLUMNS]
+    lr, lr_pca = linear_searches(scored, [(scaled_entries(), FEATURES), (scores, PCA_COLUMNS)])
     dt = tree_search(prepared.where(~F.col("is_test")))
     dt_quality = stats.regression_quality(
         tree.predict(dt.model, prepared.where(F.col("is_test")), "features_scaled"), LABEL, "prediction"

@@ -245,6 +245,17 @@ def test_a_tree_over_bins_is_mllibs_own_and_reads_few_rows(spark):
     assert len(cells) <= 6 * 32 and sum(c.n for c in cells) == 4000
 
 
+def test_no_task_of_a_tree_fit_holds_more_rows_as_they_grow(spark, tmp_path, monkeypatch):
+    draw = np.random.default_rng(7).random((3000, 3)).tolist()
+    rows = spark.createDataFrame([(p[:2], p[2], False) for p in draw], "features array<double>, label double, held_out boolean")
+    # Splits between all values, so that no two rows share their bins.
+    splits = tree.all_splits(np.array(draw)[:, :2], 3000)
+    cells = tree.stored_cells(tree.binned(rows.coalesce(1), splits), f"{tmp_path}/cells")
+    monkeypatch.setattr(tree, "ROWS_PER_TASK", 100)
+    sizes = tree.in_shares(cells).rdd.glom().map(len).collect()
+    assert sum(sizes) == 3000 and max(sizes) <= 200
+
+
 def test_line_parsing_is_short_enough_for_the_jvm_to_compile(spark, capsys):
     from delaycast.layout import INT_COLUMNS, LAYOUT_NAMES
     from delaycast.sources import delivered
