@@ -115,15 +115,13 @@ def compare_models_for_chosen_label(
     out = new_run_dir(spark, data_dir, "compare_chosen_label")
     chosen = numeric_columns(_history(spark, data_dir), names).withColumn(label, F.col(label).cast("double"))
     factors = ScaleFactors.fit(chosen, features)
-    flights = write_table(
-        modeling.with_split(chosen).withColumn("features_scaled", factors.scale_columns(features)), f"{out}/flights"
-    )
+    flights = write_table(modeling.with_split(chosen), f"{out}/flights")
+    flights = flights.withColumn("features_scaled", factors.scale_columns(features))
     pca = FittedPCA.fit(flights, "features_scaled", min(PCA_COMPONENTS, len(features)))
     entries = [F.col(c) for c in features]
     scores = pca.scores([F.col("features_scaled")[i] for i in range(len(features))])
     axes = modeling.PCA_COLUMNS[: len(scores)]
-    lr = modeling.linear_search(flights, entries, list(features), label)
-    lr_pca = modeling.linear_search(flights, scores, axes, label)
+    lr, lr_pca = modeling.linear_searches(flights, [(entries, list(features)), (scores, axes)], label)
     dt = modeling.tree_search(flights.where("NOT is_test").select("features_scaled", label, "fold"), label)
     for search in (lr, lr_pca):
         search.model.params["label"] = label
