recent_origin_delay: shuffle each flight once instead of up to five times

Symptom: recent_origin_delay wrote and read 176 MB of shuffle for 0.06 GB of flights, about three times its input.
Evidence: Four exchanges carried the same departures: to drop copies, twice for two time spans, as window results, and as flights to join.
Fix: Cleaned flights now count as departures themselves, and one shuffle by airport and time span serves copies, running sums and result, without a join.
Effect: at 1 GB of input CPU 580 -> 319 s, shuffle 1.86 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.68 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 872 -> 302 MB; at 6 GB of input CPU 2678 -> 1002 s, shuffle 9.95 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 4.05 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 1208 -> 470 MB; with hot keys, at 1 GB of input CPU 613 -> 324 s, shuffle 1.86 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.67 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 872 -> 302 MB.

@@ -26,6 +26,8 @@ DAY = 1440
 # Texts that stand for a missing aircraft registration.
 NO_AIRCRAFT = ["0", "000000", "UNKNOW"]
 RECENT_HOURS = 3
+# Length of the time spans that recent departures are summed up in, as a multiple of those hours.
+SPAN_WINDOWS = 8
 # Flights with the overall mean delay that every category is given on top of its own.
 PRIOR_FLIGHTS = 20
 
@@ -105,24 +107,40 @@ def with_inbound_leg(flights: DataFrame, history: DataFrame) -> DataFrame:
 def with_recent_delays(flights: DataFrame, history: DataFrame, hours: int = RECENT_HOURS) -> DataFrame:
     """Add how many flights left the same airport in the hours before, and their mean departure delay.
 
-    Departures are summed up by airport and minute first.  Time is cut into
-    spans as long as the window, and each minute also counts in the span after
-    its own: so even the busiest airport is spread over many tasks.
+    ``flights`` are all cleaned flights of ``history``, with their ``DepDelay``.
+    They are departures themselves, so only those that cleaning dropped are
+    added to them, and one shuffle serves all steps.  Time is cut into spans of
+    several windows, so even the busiest airport is spread over many tasks;
+    departures in a span's last window also count in the span after it.
     """
     window = 60 * hours
-    lines = history.where((F.col("Cancelled") == 0) & F.col("DepDelay").isNotNull() & F.col("Origin").isNotNull())
-    lines = lines.select(*KEYS, "Origin", "DepDelay", departure_minute().alias("departure")).where("departure IS NOT NULL")
-    # Copies of a line share its airport and minute, so one shuffle serves both steps.
-    minutes = lines.repartition("Origin", "departure").distinct().groupBy("Origin", "departure").agg(F.count("*").alias("n"), F.sum("DepDelay").alias("delay"))
-    span = F.floor(F.col("departure") / window)
-    earlier = Window.partitionBy("Origin", "span").orderBy("departure").rangeBetween(-window, -1)
-    recent = (
-        minutes.withColumn("span", F.explode(F.array(span, span + 1)))
-        .withColumns({"recent_flights": F.sum("n").over(earlier), "recent_delay": F.sum("delay").over(earlier)})
-        .where(F.col("span") == span)
-    )
-    recent = recent.select("Origin", "departure", "recent_flights", (F.col("recent_delay") / F.col("recent_flights")).alias("mean_dep_delay"))
-    return flights.join(recent, ["Origin", "departure"], "left").fillna(0, ["recent_flights"])
+    operated = (F.col("Cancelled") == 0) & F.col("DepDelay").isNotNull() & F.col("Origin").isNotNull()
+    others = history.where(operated & ~cleaning.complete_condition(history))
+    others = others.select(*KEYS, "Origin", "DepDelay", departure_minute().alias("departure")).where("departure IS NOT NULL")
+    both = flights.withColumn("asked", F.lit(True)).unionByName(others, allowMissingColumns=True)
+
+    length = SPAN_WINDOWS * window
+    span = F.floor(F.col("departure") / length)
+    both = both.withColumn("span", F.explode_outer(F.sequence(span, F.floor((F.col("departure") + window) / length))))
+    both = both.withColumn("asked", F.col("asked") & F.col("span").eqNullSafe(span))
+
+    # Copies of a line tie in this order, and only the first of them has its row number as rank.
+    lines = Window.partitionBy("Origin", "span").orderBy("departure", *KEYS, "DepDelay")
+    counts = F.col("departure").isNotNull() & (F.rank().over(lines) == F.row_number().over(lines))
+    both = both.withColumn("counted_delay", F.when(counts, F.col("DepDelay")))
+    # Differences of running sums: their cost doesn't grow with the flights in a window.
+    minutes = Window.partitionBy("Origin", "span").orderBy("departure")
+    before = minutes.rangeBetween(Window.unboundedPreceding, -1)
+    too_early = minutes.rangeBetween(Window.unboundedPreceding, -window - 1)
+    number, delay = F.count("counted_delay"), F.sum("counted_delay")
+    found = both.withColumns(
+        {
+            "recent_flights": number.over(before) - number.over(too_early),
+            "recent_delay": delay.over(before) - F.coalesce(delay.over(too_early), F.lit(0)),
+        }
+    ).where("asked")
+    mean = F.try_divide("recent_delay", "recent_flights")
+    return found.withColumn("mean_dep_delay", mean).drop("asked", "span", "counted_delay", "recent_delay")
 
 
 def delay_codes(flights: DataFrame, prior: float = PRIOR_FLIGHTS) -> DataFrame:
@@ -171,7 +189,7 @@ def inbound_aircraft_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_origin_delay(spark: SparkSession, data_dir: str, hours: int = RECENT_HOURS) -> DataFrame:
     """For each cleaned flight, how late others left its airport in the hours before."""
     history = _history(spark, data_dir)
-    flights = departing_flights(history).select(*KEYS, "Origin", "departure")
+    flights = departing_flights(history).select(*KEYS, "Origin", "departure", "DepDelay")
     return with_recent_delays(flights, history, hours).select(*KEYS, "recent_flights", "mean_dep_delay")
 
 
@@ -210,7 +228,7 @@ def train_with_departure_context(spark: SparkSession, data_dir: str) -> DataFram
     codes = write_table(delay_codes(flights), f"{out}/delay_codes")
     # What follows from other columns is left out of the shuffles and found again after them.
     derived = ("DepTimePeriod", "Route")
-    needed = flights.select(*KEYS, LABEL, "aircraft", "departure", *[c for c in (*FEATURES, *CATEGORY_COLUMNS) if c not in derived])
+    needed = flights.select(*KEYS, LABEL, "aircraft", "departure", "DepDelay", *[c for c in (*FEATURES, *CATEGORY_COLUMNS) if c not in derived])
     known = modeling.with_split(with_recent_delays(with_inbound_leg(needed, history), history))
     known = known.withColumns({"DepTimePeriod": encoding.departure_period("CRSDepTime"), "Route": route_key("Origin", "Dest")})
     known = with_delay_codes(known, codes)

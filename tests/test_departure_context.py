@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from delaycast.layout import HISTORY_SCHEMA
 from delaycast.plans import departure_context as context
 from delaycast.plans import history_queries, modeling
 from delaycast.sources.history import read_history
@@ -88,6 +89,31 @@ def test_recent_delays_equal_brute_force(spark, folder):
         assert f.mean_dep_delay == (pytest.approx(np.mean(delays)) if delays else None)
 
 
+def test_recent_delays_of_copies_gaps_and_late_hours(spark, scratch):
+    # Made up: flights from one airport around midnight, some of them repeated or with gaps.
+    usual = {f.name: "AAA" if f.dataType.typeName() == "string" else 0 for f in HISTORY_SCHEMA} | {"Year": 2015, "Month": 3, "DayofMonth": 1}
+    late, dropped = {"CRSDepTime": 2330, "DepDelay": 10}, {"ArrDelay": None}
+    rows = [
+        {"line_no": 1, **late},
+        {"line_no": 1, **late},
+        {"line_no": 1, **late, **dropped},
+        {"line_no": 1, "CRSDepTime": 2330, "DepDelay": 13},
+        {"line_no": 2, "CRSDepTime": 2300, "DepDelay": 40, **dropped},
+        {"line_no": 3, **late, "Cancelled": 1},
+        {"line_no": 4, **late, "DepDelay": None},
+        {"line_no": 5, **late, "Origin": "BBB"},
+        {"line_no": 6, **late, "Month": 2, "DayofMonth": 30},
+        {"line_no": 7, **late, "Month": 2, "DayofMonth": 30},
+        {"line_no": 8, "DayofMonth": 2, "CRSDepTime": 240},
+        {"line_no": 9, "DayofMonth": 2, "CRSDepTime": 241},
+        {"line_no": 10, "DayofMonth": 2, "CRSDepTime": 544},
+    ]
+    spark.createDataFrame([usual | r for r in rows], HISTORY_SCHEMA).write.parquet(f"{scratch}/ontime_rows.parquet")
+    found = sorted((r.line_no, r.recent_flights, r.mean_dep_delay) for r in context.recent_origin_delay(spark, scratch).collect())
+    first = [(1, 0, None), (1, 0, None), (1, 2, 25.0), (5, 0, None), (6, 0, None), (7, 0, None)]
+    assert found == [*first, (8, 3, 21.0), (9, 2, 6.5), (10, 0, None)]
+
+
 def test_codes_leave_out_the_flights_own_fold(spark, folder):
     cleaned = {(r.source_file, r.line_no): r for r in history_queries.complete_case_filter(spark, folder).collect()}
     rows = context.category_delay_codes(spark, folder).collect()

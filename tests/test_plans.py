@@ -3,9 +3,10 @@ statistics stay in the JVM."""
 
 import contextlib
 import io
+import re
 
+from delaycast.plans import departure_context, ingest
 from delaycast.plans import history_queries as h
-from delaycast.plans import ingest
 
 
 def _plan(df) -> str:
@@ -37,3 +38,9 @@ def test_line_parsing_has_no_python_worker(spark, small_dir):
         assert node not in plan
     assert "BroadcastHashJoin" in plan
     assert "Generate" in plan
+
+
+def test_recent_delays_shuffle_flights_once(spark, small_dir):
+    plan = _plan(departure_context.recent_origin_delay(spark, small_dir))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+    assert "Broadcast" not in plan
